@@ -347,3 +347,13 @@ SELECT col_a, col_b, n, r FROM (
   SELECT 'MonthlyCharges', 'total_charges', count(*) FILTER (WHERE MonthlyCharges IS NOT NULL AND total_charges IS NOT NULL),
          corr(MonthlyCharges, total_charges) FROM c)
 """
+
+
+def csv_type_report(spark: SparkSession, path: str) -> DataFrame:
+    """(column_name, inferred_type, n_rows) of a header CSV read with inferred types."""
+    from quarry.sources.staged import read_csv_inferred
+
+    df = read_csv_inferred(spark, path)
+    n = df.count()
+    rows = [(f.name, f.dataType.simpleString(), n) for f in df.schema.fields]
+    return spark.createDataFrame(rows, "column_name string, inferred_type string, n_rows bigint")

@@ -27,6 +27,7 @@ from quarry.operators.ranking import (
     rank_global,
     rank_within,
 )
+from quarry.sources.staged import null_if_token
 from quarry.tables import table
 
 KEY = ["video_id", "trending_date", "country"]
@@ -107,6 +108,15 @@ def single_row_titles_of(lookup: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- clean table
 
 
+# Text columns in which the staged files' NULL tokens mean a missing value.
+TEXT_COLUMNS = ["video_id", "title", "channelid", "channeltitle"]
+
+
+def normalise_text(rows: DataFrame) -> DataFrame:
+    """Text equal to a NULL token (\\N, NULL, NUL or empty) becomes NULL, as in the staged files."""
+    return rows.withColumns({c: null_if_token(c) for c in TEXT_COLUMNS if c in rows.columns})
+
+
 def valid_rows(rows: DataFrame) -> DataFrame:
     """Rows whose video_id is neither NULL nor the spreadsheet error text."""
     return rows.filter(not_sentinel("video_id", BAD_VIDEO_ID))
@@ -125,7 +135,7 @@ def clean_trending(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     Bad ids are dropped before the join, the lookup is broadcast, and one window
     keyed by (video, day, country) keeps the most viewed row of each key.
     """
-    ranked = keep_first_per_key(enrich(valid_rows(rows), lookup), KEY, dedup_order())
+    ranked = keep_first_per_key(enrich(valid_rows(normalise_text(rows)), lookup), KEY, dedup_order())
     out = ranked.filter("_rn = 1").drop("_rn")
     return out.select(
         "video_id", "title", utc_date("publishedat").alias("publishedat"), "channelid", "channeltitle",
@@ -361,6 +371,14 @@ lk AS (
   SELECT country, categoryid, min(category_title) AS category_title
   FROM lookup WHERE categoryid IS NOT NULL GROUP BY country, categoryid
 ),
+norm AS (
+  SELECT * REPLACE (
+    CASE WHEN video_id IN ('\\N', 'NULL', 'NUL', '') THEN NULL ELSE video_id END AS video_id,
+    CASE WHEN title IN ('\\N', 'NULL', 'NUL', '') THEN NULL ELSE title END AS title,
+    CASE WHEN channelid IN ('\\N', 'NULL', 'NUL', '') THEN NULL ELSE channelid END AS channelid,
+    CASE WHEN channeltitle IN ('\\N', 'NULL', 'NUL', '') THEN NULL ELSE channeltitle END AS channeltitle)
+  FROM trending_rows
+),
 ranked AS (
   SELECT r.*, coalesce(lk.category_title, CAST(r.categoryid AS VARCHAR)) AS cat_title,
          row_number() OVER (PARTITION BY r.video_id, r.trending_date, r.country
@@ -368,7 +386,7 @@ ranked AS (
                     r.dislikes DESC NULLS LAST, r.title ASC NULLS LAST, r.channeltitle ASC NULLS LAST,
                     r.channelid ASC NULLS LAST, r.publishedat ASC NULLS LAST, r.categoryid ASC NULLS LAST,
                     r.comments_disabled ASC NULLS LAST) AS rn
-  FROM trending_rows r LEFT JOIN lk ON r.country = lk.country AND r.categoryid = lk.categoryid
+  FROM norm r LEFT JOIN lk ON r.country = lk.country AND r.categoryid = lk.categoryid
   WHERE r.video_id IS NOT NULL AND r.video_id <> '#NAME?'
 ),
 clean AS (
@@ -502,3 +520,88 @@ FROM (
   FROM trending_rows WHERE video_id IS NOT NULL AND video_id <> '#NAME?')
 WHERE rn > 1
 """
+
+
+# ---------------------------------------------------------------- the build from staged files
+
+TRENDING_FILES = "*_trending_data.csv"
+CATEGORY_FILES = "*_category_id.json"
+
+# Column types of the staged trending CSV files, in file order.
+TRENDING_CSV_TYPES = [
+    ("video_id", "string"), ("title", "string"), ("publishedat", "timestamp"), ("channelid", "string"),
+    ("channeltitle", "string"), ("categoryid", "bigint"), ("trending_date", "date"), ("view_count", "bigint"),
+    ("likes", "bigint"), ("dislikes", "bigint"), ("comment_count", "bigint"), ("comments_disabled", "boolean"),
+]
+
+FINAL_COLUMNS = [
+    "id", "video_id", "title", "publishedat", "channelid", "channeltitle", "categoryid", "category_title",
+    "trending_date", "view_count", "likes", "dislikes", "comment_count", "comments_disabled", "country",
+]
+
+
+def category_doc_schema():
+    from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+    snippet = StructType([StructField("title", StringType()), StructField("assignable", BooleanType()), StructField("channelId", StringType())])
+    item = StructType([StructField("kind", StringType()), StructField("etag", StringType()), StructField("id", StringType()), StructField("snippet", snippet)])
+    return StructType([StructField("kind", StringType()), StructField("etag", StringType()), StructField("items", ArrayType(item))])
+
+
+def staged_trending_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Typed trending rows of every staged CSV file, with country from the file name."""
+    from quarry.sources.staged import cast_columns, read_staged_csv
+
+    raw = read_staged_csv(spark, staging_dir, TRENDING_FILES)
+    typed = cast_columns(raw, TRENDING_CSV_TYPES, keep=[file_prefix("file_name").alias("country")])
+    return typed
+
+
+def staged_category_docs(spark: SparkSession, staging_dir: str) -> DataFrame:
+    from quarry.sources.staged import read_staged_json
+
+    return read_staged_json(spark, staging_dir, CATEGORY_FILES, category_doc_schema())
+
+
+def build_trending(spark: SparkSession, staging_dir: str, out_root: str) -> DataFrame:
+    """Ingest, type, enrich, clean and deduplicate the staged files into the final table.
+
+    Writes under ``out_root``: the category lookup, the duplicates removed, the
+    final table (a new version replaces the old one whole; the previous version
+    is read to report how many rows it held) and the stage row counts.
+    """
+    from quarry.sources.sinks import read_table, replace_table, table_exists
+
+    rows = staged_trending_rows(spark, staging_dir)
+    docs = staged_category_docs(spark, staging_dir)
+    lookup = replace_table(spark, category_lookup_from_docs(docs), out_root, "category_lookup")
+    dupes = duplicate_rows(valid_rows(normalise_text(rows)), KEY, dedup_order()).select(*TRENDING_COLUMNS)
+    replace_table(spark, dupes, out_root, "trending_duplicates")
+    previous = read_table(spark, out_root, "trending").count() if table_exists(spark, out_root, "trending") else None
+    final = with_surrogate_id(clean_trending(rows, lookup)).select(*FINAL_COLUMNS)
+    final = replace_table(spark, final, out_root, "trending")
+    counts = stage_counts(rows, lookup)
+    if previous is not None:
+        counts = counts.unionByName(spark.createDataFrame([("previous_final", previous)], "stage string, n_rows bigint"))
+    replace_table(spark, counts, out_root, "stage_row_counts")
+    return final
+
+
+def staged_file_manifest(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The staged files the build would read, with format, country and size."""
+    from quarry.sources.staged import list_staged_files
+
+    files = list_staged_files(spark, staging_dir, {"csv": TRENDING_FILES, "json": CATEGORY_FILES})
+    return files.select("file_name", "format", file_prefix("file_name").alias("country"), "size_bytes")
+
+
+def _build_oracle_sql() -> str:
+    return CLEAN_TRENDING_SQL + """
+SELECT md5(video_id || chr(1) || CAST(trending_date AS VARCHAR) || chr(1) || country) AS id, video_id, title, publishedat,
+       channelid, channeltitle, categoryid, category_title, trending_date, view_count, likes, dislikes, comment_count,
+       comments_disabled, country
+FROM clean
+"""
+
+
+TRENDING_LAKEHOUSE_BUILD_SQL = _build_oracle_sql()
