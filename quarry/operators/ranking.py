@@ -64,3 +64,36 @@ def top_n(df: DataFrame, metric: str, n: int, tiebreak: Sequence[Column | str] =
     """The ``n`` rows with the largest ``metric`` (``TakeOrderedAndProject``: a
     per-partition top-n, then a merge of ``n`` rows per partition)."""
     return df.orderBy(F.col(metric).desc(), *_orders(tiebreak)).limit(n)
+
+
+def expand_counts(df: DataFrame, n_col: str, chunk: int = 1_000_000) -> DataFrame:
+    """Repeat each row ``n_col`` times, spreading large counts over many tasks.
+
+    A count is cut into chunks of at most ``chunk`` copies; chunks are shuffled
+    apart before the copies are generated, so one huge count does not make one
+    huge task.
+    """
+    n = F.col(n_col)
+    parts = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)))
+    parts = parts.withColumn("_take", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    parts = parts.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    out = parts.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_take").cast("int"))))
+    return out.drop("_chunk", "_take", "_copy", n_col)
+
+
+def duplicate_rows_counted(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """All rows except the first by ``order`` within each key, copies included.
+
+    Copies collapse to (row, multiplicity) with a map-side combine; the kept row
+    of each key comes from a per-key top-1 that Spark limits before its shuffle;
+    the kept row's multiplicity drops by one (NULL-safe equality on every column)
+    and the remaining copies are regenerated in chunks.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count("*").alias("_mult"))
+    kept = dedup_keep_first(df, keys, order).withColumn("_kept", F.lit(1))
+    cond = [counted[c].eqNullSafe(kept[c]) for c in cols]
+    joined = counted.join(kept, cond, "left").select(*[counted[c] for c in cols], counted["_mult"], kept["_kept"])
+    extra = F.col("_mult") - F.coalesce(F.col("_kept"), F.lit(0))
+    rest = joined.withColumn("_extra", extra).filter(F.col("_extra") > 0).drop("_mult", "_kept")
+    return expand_counts(rest, "_extra")

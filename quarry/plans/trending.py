@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from quarry.functions.scalars import file_prefix, not_sentinel, percent_half_up, ratio_percent, utc_date
 from quarry.operators.joins import maybe_broadcast
 from quarry.operators.ranking import (
-    duplicate_rows,
+    duplicate_rows_counted,
     keep_first_per_key,
     leaders,
     rank_global,
     rank_within,
 )
-from quarry.sources.staged import null_if_token
+from quarry.sources.staged import NULL_TOKENS, null_if_token
 from quarry.tables import table
 
 KEY = ["video_id", "trending_date", "country"]
@@ -118,8 +118,12 @@ def normalise_text(rows: DataFrame) -> DataFrame:
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
-    """Rows whose video_id is neither NULL nor the spreadsheet error text."""
-    return rows.filter(not_sentinel("video_id", BAD_VIDEO_ID))
+    """Rows whose video_id is neither NULL (or a NULL token) nor the spreadsheet error text.
+
+    Written on the raw column so the predicate reaches the Parquet scan.
+    """
+    vid = F.col("video_id")
+    return rows.filter(vid.isNotNull() & ~vid.isin([BAD_VIDEO_ID, *NULL_TOKENS]))
 
 
 def enrich(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def clean_trending(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     Bad ids are dropped before the join, the lookup is broadcast, and one window
     keyed by (video, day, country) keeps the most viewed row of each key.
     """
-    ranked = keep_first_per_key(enrich(valid_rows(normalise_text(rows)), lookup), KEY, dedup_order())
+    ranked = keep_first_per_key(enrich(normalise_text(valid_rows(rows)), lookup), KEY, dedup_order())
     out = ranked.filter("_rn = 1").drop("_rn")
     return out.select(
         "video_id", "title", utc_date("publishedat").alias("publishedat"), "channelid", "channeltitle",
@@ -212,19 +216,16 @@ def title_keyword_videos(clean: DataFrame, keyword: str) -> DataFrame:
 def peak_per_month(clean: DataFrame) -> DataFrame:
     """Every row holding the maximum views of its (country, month), with its likes percentage.
 
-    One window over (country, month) replaces a self-join to the per-month maxima.
-    The window is keyed by (country, month), so it holds that group's rows; the
-    fused ``max`` needs no second scan.
+    The maxima come from a partially combined aggregate (one row per country and
+    month) joined back to the rows, so no single task has to hold a whole month.
     """
-    from pyspark.sql import Window
-
     ym = F.date_format("trending_date", "yyyy-MM-01")
     df = clean.select(
         "country", ym.alias("year_month"), "video_id", "trending_date", "title", "channeltitle",
         "category_title", "view_count", "likes",
     )
-    w = Window.partitionBy("country", "year_month")
-    top = df.withColumn("_max", F.max("view_count").over(w)).filter(F.col("view_count") == F.col("_max"))
+    peaks = df.groupBy("country", "year_month").agg(F.max("view_count").alias("view_count"))
+    top = df.join(maybe_broadcast(peaks), ["country", "year_month", "view_count"], "left_semi")
     return top.select(
         "country", "year_month", "video_id", "trending_date", "title", "channeltitle", "category_title",
         "view_count", percent_half_up("likes", "view_count").alias("likes_ratio"),
@@ -320,10 +321,19 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_counts(table(spark, base_dir, "trending_rows"), category_lookup(spark, base_dir))
 
 
+def removed_duplicates(rows: DataFrame) -> DataFrame:
+    """All rows of each key except the one kept (copies included).
+
+    Exact copies are first collapsed to (row, multiplicity) with a map-side
+    combine, and the kept row comes from the per-key top-1 (limited before its
+    shuffle), so neither a hot key nor a huge group of copies lands in one task.
+    """
+    return duplicate_rows_counted(rows.select(*TRENDING_COLUMNS), KEY, dedup_order())
+
+
 def trending_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the deduplication removes: all but one most viewed row per key."""
-    rows = valid_rows(table(spark, base_dir, "trending_rows"))
-    return duplicate_rows(rows, KEY, dedup_order()).select(*TRENDING_COLUMNS)
+    return removed_duplicates(valid_rows(table(spark, base_dir, "trending_rows")))
 
 
 def top3_sports_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -575,7 +585,7 @@ def build_trending(spark: SparkSession, staging_dir: str, out_root: str) -> Data
     rows = staged_trending_rows(spark, staging_dir)
     docs = staged_category_docs(spark, staging_dir)
     lookup = replace_table(spark, category_lookup_from_docs(docs), out_root, "category_lookup")
-    dupes = duplicate_rows(valid_rows(normalise_text(rows)), KEY, dedup_order()).select(*TRENDING_COLUMNS)
+    dupes = removed_duplicates(normalise_text(valid_rows(rows)))
     replace_table(spark, dupes, out_root, "trending_duplicates")
     previous = read_table(spark, out_root, "trending").count() if table_exists(spark, out_root, "trending") else None
     final = with_surrogate_id(clean_trending(rows, lookup)).select(*FINAL_COLUMNS)
