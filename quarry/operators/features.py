@@ -200,11 +200,44 @@ def _grow(x: np.ndarray, rng: np.random.Generator, depth: int, limit: int) -> di
     return {"f": f, "t": t, "l": _grow(x[left], rng, depth + 1, limit), "r": _grow(x[~left], rng, depth + 1, limit)}
 
 
-def _path(tree: dict, row: np.ndarray, depth: int = 0) -> float:
-    while "f" in tree:
-        tree = tree["l"] if row[tree["f"]] < tree["t"] else tree["r"]
-        depth += 1
-    return depth + _c_factor(tree["n"])
+def _flatten(tree: dict) -> tuple[np.ndarray, ...]:
+    """Arrays (feature, threshold, left, right, leaf value) of a grown tree; leaves have feature -1.
+
+    A leaf's value is its depth plus the expected remaining path length of its size.
+    """
+    feat, thr, left, right, leaf = [], [], [], [], []
+
+    def add(node, depth):
+        i = len(feat)
+        feat.append(-1)
+        thr.append(0.0)
+        left.append(i)
+        right.append(i)
+        leaf.append(0.0)
+        if "f" in node:
+            feat[i], thr[i] = node["f"], node["t"]
+            left[i] = add(node["l"], depth + 1)
+            right[i] = add(node["r"], depth + 1)
+        else:
+            leaf[i] = depth + _c_factor(node["n"])
+        return i
+
+    add(tree, 0)
+    return np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(leaf)
+
+
+def _paths(flat: tuple[np.ndarray, ...], x: np.ndarray) -> np.ndarray:
+    """Path lengths of every row of ``x`` through one tree, routed level by level in numpy."""
+    feat, thr, left, right, leaf = flat
+    node = np.zeros(len(x), dtype=int)
+    rows = np.arange(len(x))
+    while True:
+        f = feat[node]
+        inner = f >= 0
+        if not inner.any():
+            return leaf[node]
+        go_left = x[rows[inner], f[inner]] < thr[node[inner]]
+        node[inner] = np.where(go_left, left[node[inner]], right[node[inner]])
 
 
 def isolation_forest(df: DataFrame, cols: Sequence[str], key: str, trees: int = 100, sample: int = 256, seed: int = 0) -> DataFrame:
@@ -237,7 +270,7 @@ def isolation_forest(df: DataFrame, cols: Sequence[str], key: str, trees: int =
         return pd.DataFrame({"_tree": [tid], "model": [json.dumps(tree)], "size": [len(pdf)]})
 
     forest = samples.groupBy("_tree").applyInPandas(grow, "_tree int, model string, size long").collect()
-    models = [json.loads(r["model"]) for r in forest]
+    models = [_flatten(json.loads(r["model"])) for r in forest]
     sizes = [r["size"] for r in forest]
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast((models, sizes))
@@ -247,7 +280,7 @@ def isolation_forest(df: DataFrame, cols: Sequence[str], key: str, trees: int =
         ms, _ = bc.value
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
-            h = np.array([[_path(m, r) for m in ms] for r in x]).mean(axis=1) if len(x) else np.array([])
+            h = np.mean([_paths(m, x) for m in ms], axis=0) if len(x) else np.array([])
             s = np.power(2.0, -h / c_n) if c_n > 0 else np.full(len(x), 0.5)
             yield pd.DataFrame({key: pdf[key], "score": s, "label": np.where(s > 0.5, -1, 1).astype("int32")})
 
