@@ -84,12 +84,19 @@ def expand_counts(df: DataFrame, n_col: str, chunk: int = 1_000_000) -> DataFram
 def duplicate_rows_counted(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """All rows except the first by ``order`` within each key, copies included.
 
-    Copies collapse to (row, multiplicity) with a map-side combine; the kept row
+    Rows are first narrowed to keys that occur more than once.  Copies collapse
+    to (row, multiplicity) with a map-side combine; the kept row
     of each key comes from a per-key top-1 that Spark limits before its shuffle;
     the kept row's multiplicity drops by one (NULL-safe equality on every column)
     and the remaining copies are regenerated in chunks.
     """
+    from quarry.operators.joins import maybe_broadcast
+
     cols = df.columns
+    # Only keys holding more than one row can have duplicates; finding them is a
+    # partially combined count, and the semi-join keeps the work to those rows.
+    multi = df.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select(*keys)
+    df = df.join(maybe_broadcast(multi), [df[k].eqNullSafe(multi[k]) for k in keys], "left_semi")
     counted = df.groupBy(*cols).agg(F.count("*").alias("_mult"))
     kept = dedup_keep_first(df, keys, order).withColumn("_kept", F.lit(1))
     cond = [counted[c].eqNullSafe(kept[c]) for c in cols]

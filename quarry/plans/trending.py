@@ -576,13 +576,14 @@ def staged_category_docs(spark: SparkSession, staging_dir: str) -> DataFrame:
 def build_trending(spark: SparkSession, staging_dir: str, out_root: str) -> DataFrame:
     """Ingest, type, enrich, clean and deduplicate the staged files into the final table.
 
-    Writes under ``out_root``: the category lookup, the duplicates removed, the
-    final table (a new version replaces the old one whole; the previous version
+    Writes under ``out_root``: the typed raw rows, the category lookup, the
+    duplicates removed, the final table (a new version replaces the old one whole; the previous version
     is read to report how many rows it held) and the stage row counts.
     """
     from quarry.sources.sinks import read_table, replace_table, table_exists
 
-    rows = staged_trending_rows(spark, staging_dir)
+    # The staged text is parsed once into a typed raw table; every later step reads Parquet.
+    rows = replace_table(spark, staged_trending_rows(spark, staging_dir), out_root, "trending_raw")
     docs = staged_category_docs(spark, staging_dir)
     lookup = replace_table(spark, category_lookup_from_docs(docs), out_root, "category_lookup")
     dupes = removed_duplicates(normalise_text(valid_rows(rows)))
