@@ -852,3 +852,45 @@ DISCRETIZE_SQL = " UNION ALL ".join(
     f"ELSE CAST(least(greatest(floor(({c} - (SELECT min({c}) FROM employees)) / (((SELECT max({c}) FROM employees) - (SELECT min({c}) FROM employees)) / 5.0)) + 1, 1), 5) AS INTEGER) END AS bin FROM employees"
     for c in NUMERICS
 )
+
+
+def _label_encode_sql() -> str:
+    parts = []
+    for c in CATEGORICALS:
+        parts.append(
+            f"SELECT e.EmployeeNumber, '{c}' AS column_name, CAST(l.code AS INTEGER) AS code FROM employees e "
+            f"LEFT JOIN (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code FROM (SELECT DISTINCT {c} AS v FROM tr WHERE {c} IS NOT NULL)) l "
+            f"ON e.{c} = l.v"
+        )
+    return "WITH tr AS (" + _TRAIN_SQL + ")\n" + " UNION ALL ".join(parts)
+
+
+LABEL_ENCODE_SQL = _label_encode_sql()
+
+
+def _bin_sql(c: str, source: str = "employees") -> str:
+    return (
+        f"CASE WHEN (SELECT max({c}) FROM {source}) = (SELECT min({c}) FROM {source}) THEN 3 "
+        f"ELSE CAST(least(greatest(floor(({c} - (SELECT min({c}) FROM {source})) / (((SELECT max({c}) FROM {source}) - "
+        f"(SELECT min({c}) FROM {source})) / 5.0)) + 1, 1), 5) AS INTEGER) END"
+    )
+
+
+ATTRIBUTE_TRANSACTIONS_SQL = (
+    "SELECT EmployeeNumber, list_sort([" + ", ".join([f"'{c}_' || CAST({c} AS VARCHAR)" for c in CATEGORICALS] + [f"'{c}_' || CAST({_bin_sql(c)} AS VARCHAR)" for c in NUMERICS]) + "]) AS items FROM employees"
+)
+
+MUTUAL_INFORMATION_SQL = (
+    "WITH tr AS (" + _TRAIN_SQL + "), b AS (SELECT Attrition AS y, "
+    + ", ".join([f"CAST({c} AS VARCHAR) AS {c}" for c in CATEGORICALS] + [f"CAST({_bin_sql(c)} AS VARCHAR) AS {c}" for c in NUMERICS])
+    + " FROM tr),\nl AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS x, y FROM b" for c in NUMERICS + CATEGORICALS)
+    + """),
+cnt AS (SELECT feature, x, y, count(*) AS n FROM l GROUP BY ALL),
+tot AS (SELECT feature, x, y, n, sum(n) OVER (PARTITION BY feature) AS nn,
+               sum(n) OVER (PARTITION BY feature, x) AS nx, sum(n) OVER (PARTITION BY feature, y) AS ny FROM cnt)
+SELECT feature, sum(n / nn * ln((n / nn) / ((nx / nn) * (ny / nn)))) AS mi,
+       sum(n / nn * ln((n / nn) / ((nx / nn) * (ny / nn)))) < 0.01 AS dropped
+FROM tot GROUP BY feature
+"""
+)

@@ -357,3 +357,31 @@ def csv_type_report(spark: SparkSession, path: str) -> DataFrame:
     n = df.count()
     rows = [(f.name, f.dataType.simpleString(), n) for f in df.schema.fields]
     return spark.createDataFrame(rows, "column_name string, inferred_type string, n_rows bigint")
+
+
+def _dummy_sql() -> str:
+    parts = ["SELECT customerID, 'SeniorCitizen' AS feature, CAST(SeniorCitizen AS INTEGER) AS value FROM telco_customers"]
+    for c in CATEGORICALS[1:]:
+        parts.append(
+            f"SELECT customerID, '{c}_' || lv AS feature, CAST({c} = lv AS INTEGER) AS value FROM telco_customers, "
+            f"(SELECT DISTINCT {c} AS lv FROM telco_customers WHERE {c} IS NOT NULL "
+            f"AND {c} <> (SELECT max({c}) FROM telco_customers)) l"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CHURN_ONE_HOT_SQL = _dummy_sql()
+
+
+def _interaction_sql() -> str:
+    parts = []
+    for num, cat in INTERACTION_PAIRS:
+        parts.append(
+            f"SELECT customerID, '{cat}_' || lv || '_{num}' AS feature, CASE WHEN {cat} = lv THEN CAST({num} AS DOUBLE) ELSE 0.0 END AS value "
+            f"FROM telco_customers, (SELECT DISTINCT {cat} AS lv FROM telco_customers WHERE {cat} IS NOT NULL "
+            f"AND {cat} <> (SELECT max({cat}) FROM telco_customers)) l"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CHURN_INTERACTIONS_SQL = _interaction_sql()

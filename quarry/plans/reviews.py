@@ -299,3 +299,47 @@ FROM grid g LEFT JOIN p ON p.stars = g.actual AND p.predicted = g.predicted
 GROUP BY g.actual, g.predicted
 """
 )
+
+TOP_BUSINESS_MEAN_STARS_SQL = """
+SELECT business_id, avg(stars) AS mean_stars, count(*) AS n_reviews FROM business_reviews
+GROUP BY business_id ORDER BY mean_stars DESC, business_id LIMIT 10
+"""
+
+TOP_BUSINESS_MEAN_STARS_MIN_REVIEWS_SQL = """
+SELECT business_id, avg(stars) AS mean_stars, count(*) AS n_reviews FROM business_reviews
+GROUP BY business_id HAVING count(*) > 10 ORDER BY mean_stars DESC, business_id LIMIT 10
+"""
+
+TOP_USERS_USEFUL_SQL = """
+SELECT user_id, CAST(sum(useful) AS BIGINT) AS useful_total FROM business_reviews
+GROUP BY user_id ORDER BY useful_total DESC, user_id LIMIT 10
+"""
+
+STAR_CLASSIFICATION_REPORT_SQL = (
+    "WITH p AS (" + STAR_NAIVE_BAYES_SQL + """),
+cls(c) AS (VALUES (1), (2), (3), (4), (5)),
+per AS (
+  SELECT c, count(*) FILTER (WHERE p.stars = c AND p.predicted = c) AS tp,
+         count(*) FILTER (WHERE p.stars = c) AS support, count(*) FILTER (WHERE p.predicted = c) AS pp
+  FROM cls, p GROUP BY c),
+m AS (
+  SELECT CAST(c AS VARCHAR) AS label,
+         CASE WHEN pp = 0 THEN 0.0 ELSE tp / pp END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support, tp FROM per),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT label, precision, recall, f1, support FROM f
+UNION ALL SELECT 'accuracy', sum(tp) / sum(support), sum(tp) / sum(support), sum(tp) / sum(support), sum(support) FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f
+"""
+)
+
+MISCLASSIFIED_REVIEWS_SQL = (
+    "WITH p AS (" + ONE_VS_FIVE_NAIVE_BAYES_SQL + """),
+t AS (SELECT review_id, any_value(text) AS text FROM business_reviews WHERE stars IN (1, 5) GROUP BY review_id)
+SELECT p.review_id, p.stars, p.predicted,
+       CASE WHEN p.stars = 1 THEN 'false_positive' ELSE 'false_negative' END AS kind, t.text
+FROM p JOIN t ON p.review_id = t.review_id WHERE p.predicted <> p.stars
+"""
+)

@@ -52,6 +52,16 @@ CASES = {
     "min_max_scale": (attrition.min_max_scale, attrition.MIN_MAX_SCALE_SQL),
     "standardize": (attrition.standardize, attrition.STANDARDIZE_SQL),
     "discretize": (attrition.discretize, attrition.DISCRETIZE_SQL),
+    "label_encode": (attrition.label_encode, attrition.LABEL_ENCODE_SQL),
+    "attribute_transactions": (attrition.attribute_transactions, attrition.ATTRIBUTE_TRANSACTIONS_SQL),
+    "mutual_information": (attrition.mutual_information, attrition.MUTUAL_INFORMATION_SQL),
+    "churn_one_hot": (churn.churn_one_hot, churn.CHURN_ONE_HOT_SQL),
+    "churn_interactions": (churn.churn_interactions, churn.CHURN_INTERACTIONS_SQL),
+    "top_business_mean_stars": (reviews.top_business_mean_stars, reviews.TOP_BUSINESS_MEAN_STARS_SQL),
+    "top_business_mean_stars_min_reviews": (reviews.top_business_mean_stars_min_reviews, reviews.TOP_BUSINESS_MEAN_STARS_MIN_REVIEWS_SQL),
+    "top_users_useful": (reviews.top_users_useful, reviews.TOP_USERS_USEFUL_SQL),
+    "star_classification_report": (reviews.star_classification_report, reviews.STAR_CLASSIFICATION_REPORT_SQL),
+    "misclassified_reviews": (reviews.misclassified_reviews, reviews.MISCLASSIFIED_REVIEWS_SQL),
 }
 
 
