@@ -86,3 +86,41 @@ def softmax(arr: Column | str) -> Column:
     ex = F.transform(a, lambda x: F.exp(x - m))
     total = F.aggregate(ex, F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(ex, lambda x: x / total)
+
+
+def clean_text(col: Column | str, remove: str | None = None, case: str | None = None, strip_newlines: bool = False) -> Column:
+    """Lower or title case, remove a pattern, and strip leading/trailing newlines only."""
+    c = _c(col)
+    if remove:
+        c = F.regexp_replace(c, remove, "")
+    if case == "lower":
+        c = F.lower(c)
+    elif case == "title":
+        c = F.initcap(c)
+    if strip_newlines:
+        c = F.regexp_replace(c, r"^\n+|\n+$", "")
+    return c
+
+
+def compound_key(*cols: Column | str, sep: str = ",") -> Column:
+    """'state,county'-style key from parts."""
+    return F.concat_ws(sep, *[_c(c) for c in cols])
+
+
+def key_part(col: Column | str, n: int, sep: str = ",") -> Column:
+    """The n-th (1-based) part of a compound key; the text after the first separator for n = 2 keeps later separators."""
+    c = _c(col)
+    if n == 1:
+        return F.substring_index(c, sep, 1)
+    return F.regexp_extract(c, "^(?:[^" + sep + "]*" + sep + "){" + str(n - 1) + "}(.*)$", 1)
+
+
+def date_parts(col: Column | str) -> dict[str, Column]:
+    """Parsed date, month start as 'yyyy-MM-01' text and English month name."""
+    d = _c(col).try_cast("date")
+    return {"date": d, "month_start": F.date_format(d, "yyyy-MM-01"), "month_name": F.date_format(d, "MMMM")}
+
+
+def vote_margin(a: Column | str, b: Column | str, total: Column | str) -> Column:
+    """(a - b) / total, NULL when the total is 0."""
+    return F.try_divide((_c(a) - _c(b)).cast("double"), _c(total).cast("double"))

@@ -1,0 +1,83 @@
+"""Projections, filters and cleaning steps as column expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def cast_positional(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """Name and type the columns by position (``c1..cN`` of a raw scan); bad values become NULL."""
+    cols = df.columns
+    if len(spec) > len(cols):
+        raise ValueError(f"spec has {len(spec)} columns, input has {len(cols)}")
+    return df.select(*[F.col(f"`{cols[i]}`").try_cast(t).alias(name) for i, (name, t) in enumerate(spec)])
+
+
+def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Text to double after trimming; unreadable text is NULL."""
+    return df.withColumns({c: F.trim(F.col(c)).try_cast("double") for c in cols})
+
+
+def select_features(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (), rename: Mapping[str, str] | None = None) -> tuple[DataFrame, list[str], list[str]]:
+    """Select, drop and rename columns; also split the result into numeric and other columns.
+
+    Unknown column names raise instead of being ignored.
+    """
+    missing = [c for c in list(keep or []) + list(drop) if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    out = df.select(*(keep or df.columns)).drop(*drop)
+    for old, new in (rename or {}).items():
+        out = out.withColumnRenamed(old, new)
+    numeric = [f.name for f in out.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "decimal")]
+    return out, numeric, [c for c in out.columns if c not in numeric]
+
+
+def constant_columns(df: DataFrame, id_cols: Sequence[str] = ()) -> list[str]:
+    """Columns whose non-NULL values are all equal (one aggregation), plus the identifiers."""
+    row = df.agg(*[F.min(F.col(c).cast("string")).eqNullSafe(F.max(F.col(c).cast("string"))).alias(c) for c in df.columns]).first()
+    return [c for c in df.columns if row[c] or c in id_cols]
+
+
+def drop_constant_columns(df: DataFrame, id_cols: Sequence[str] = ()) -> DataFrame:
+    return df.drop(*constant_columns(df, id_cols))
+
+
+def drop_sentinel(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Delete rows whose ``col`` equals ``value``; like SQL ``!=``, NULLs go too."""
+    return df.filter(F.col(col) != F.lit(value))
+
+
+def fill_from_column(df: DataFrame, col: str, fallback: str) -> DataFrame:
+    """Missing ``col`` takes ``fallback`` as text."""
+    return df.withColumn(col, F.coalesce(F.col(col), F.col(fallback).cast("string")))
+
+
+def recode(df: DataFrame, col: str, mapping: Mapping, keep_unmapped: bool = True, out: str | None = None) -> DataFrame:
+    """Map values through ``mapping``; unmapped values are kept or become NULL."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    mapped = F.try_element_at(m, F.col(col))
+    return df.withColumn(out or col, F.coalesce(mapped, F.col(col)) if keep_unmapped else mapped)
+
+
+def with_surrogate_key(df: DataFrame, name: str = "id", cols: Sequence[str] | None = None) -> DataFrame:
+    """A text id per row: md5 of the content plus its occurrence number among equal rows.
+
+    Stable across reruns and task retries (unlike ``uuid()``), and unique even for
+    exact copies.
+    """
+    from pyspark.sql import Window
+
+    cols = list(cols or df.columns)
+    content = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]))
+    w = Window.partitionBy("_h").orderBy(F.lit(1))
+    out = df.withColumn("_h", content).withColumn("_k", F.row_number().over(w))
+    return out.select(F.concat_ws("-", "_h", F.col("_k").cast("string")).alias(name), *df.columns)
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Filter by a column predicate or a SQL expression (pushed to the scan when it can be)."""
+    return df.filter(predicate)

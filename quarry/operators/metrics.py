@@ -158,3 +158,26 @@ def information_criteria(df: DataFrame, label: str, p_yes: str, k: int) -> DataF
     ).select("s.*")
     corr = F.when(F.col("n") - k - 1 <= 0, F.lit(None)).otherwise(F.col("aic") + F.lit(2.0 * k * (k + 1)) / (F.col("n") - k - 1))
     return a.select("method", "aic", corr.alias("aicc"), F.lit(k).cast("int").alias("k"), F.col("n").cast("bigint"))
+
+
+def misclassified(df: DataFrame, actual: str, predicted: str, positive, negative) -> DataFrame:
+    """Rows predicted wrong, labelled false_positive (negative predicted positive) or false_negative."""
+    kind = F.when((F.col(actual) == negative) & (F.col(predicted) == positive), F.lit("false_positive")).when(
+        (F.col(actual) == positive) & (F.col(predicted) == negative), F.lit("false_negative")
+    )
+    return df.filter(F.col(actual) != F.col(predicted)).withColumn("kind", kind)
+
+
+def threshold_sweep(df: DataFrame, label: str, p0: str, thresholds: Sequence[float]) -> DataFrame:
+    """Confusion counts and accuracy when class 0 is predicted at P(class 0) >= t."""
+    t = df.select(F.col(label).alias("_y"), F.col(p0).alias("_p0")).withColumn("threshold", F.explode(F.array(*[F.lit(float(x)) for x in thresholds])))
+    yhat = F.when(F.col("_p0") >= F.col("threshold"), 0).otherwise(1)
+    y = F.col("_y")
+    agg = t.groupBy("threshold").agg(
+        F.count_if((y == 0) & (yhat == 0)).alias("tn"),
+        F.count_if((y == 0) & (yhat == 1)).alias("fp"),
+        F.count_if((y == 1) & (yhat == 0)).alias("fn"),
+        F.count_if((y == 1) & (yhat == 1)).alias("tp"),
+        F.count("*").alias("_n"),
+    )
+    return agg.select("threshold", "tn", "fp", "fn", "tp", ((F.col("tn") + F.col("tp")) / F.col("_n")).alias("accuracy")).orderBy("threshold")

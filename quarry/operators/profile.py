@@ -135,3 +135,60 @@ def column_extremes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         v = F.col(c).cast("string")
         aggs.append(F.struct(F.lit(c).alias("column_name"), (F.min(v).eqNullSafe(F.max(v))).alias("constant")))
     return df.agg(F.array(*aggs).alias("_a")).select(F.posexplode("_a").alias("pos", "t")).select("pos", "t.*")
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key groups holding more than one row, with their row counts."""
+    return df.groupBy(*keys).agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") > 1)
+
+
+def singleton_values(df: DataFrame, col: str) -> DataFrame:
+    """Values found in exactly one row."""
+    return df.groupBy(col).agg(F.count("*").alias("_n")).filter(F.col("_n") == 1).drop("_n")
+
+
+def reconcile_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row and column counts of several stages side by side."""
+    parts = [t.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows", F.lit(len(t.columns)).alias("n_columns")) for name, t in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def distinct_count(df: DataFrame, col: str, by: Sequence[str] = (), contains: tuple[str, str] | None = None) -> DataFrame:
+    """Exact distinct count of ``col``, globally or per group, optionally where a text column contains a keyword."""
+    if contains:
+        df = df.filter(F.col(contains[0]).contains(contains[1]))
+    agg = F.countDistinct(col).alias("n_distinct")
+    return df.groupBy(*by).agg(agg) if by else df.agg(agg)
+
+
+def calendar_mean(df: DataFrame, date: str, value: str, grain: str = "month") -> DataFrame:
+    """Mean of ``value`` by English month name (pooled over years) or by day."""
+    key = F.date_format(date, "MMMM").alias("month") if grain == "month" else F.col(date).alias("date")
+    return df.groupBy(key).agg(F.avg(value).alias("mean"), F.count("*").alias("n"))
+
+
+def distribution_by_group(df: DataFrame, value: str, by: str, points: int = 50, bandwidth: float | None = None) -> DataFrame:
+    """Gaussian kernel density of ``value`` per group on an even grid (the data of a violin plot).
+
+    The grid spans the global range; the bandwidth defaults to Scott's rule per group.
+    Each row meets every grid point, then one aggregation per (group, point) sums
+    the kernel, so memory stays per group and point, never per row.
+    """
+    import math
+
+    x = F.col(value).cast("double")
+    lo, hi = df.agg(F.min(x), F.max(x)).first()
+    if lo is None:
+        return df.sparkSession.createDataFrame([], f"`{by}` string, point double, density double")
+    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)] if hi > lo else [lo]
+    stats = df.groupBy(by).agg(F.count(x).alias("_n"), F.stddev_samp(x).alias("_sd"))
+    bw = F.lit(bandwidth) if bandwidth else F.coalesce(F.col("_sd"), F.lit(1.0)) * F.pow(F.col("_n").cast("double"), -0.2)
+    rows = df.select(F.col(by).cast("string").alias(by), x.alias("_x")).filter(F.col("_x").isNotNull())
+    rows = rows.join(F.broadcast(stats.select(F.col(by).cast("string").alias(by), "_n", bw.alias("_bw"))), by)
+    rows = rows.withColumn("point", F.explode(F.array(*[F.lit(float(g)) for g in grid])))
+    z = (F.col("point") - F.col("_x")) / F.col("_bw")
+    k = F.exp(-0.5 * z * z) / (F.col("_bw") * F.lit(math.sqrt(2 * math.pi)))
+    return rows.groupBy(by, "point").agg((F.sum(k) / F.first("_n")).alias("density"))

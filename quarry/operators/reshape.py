@@ -1,0 +1,50 @@
+"""Set operations and reshaping."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def remove_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Distinct set difference (SQL ``MINUS``); copies in ``df`` collapse."""
+    return df.subtract(other)
+
+
+def stack_rows(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Union all by column name; missing columns are NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def combine_columns(dfs: Sequence[DataFrame], key: str) -> DataFrame:
+    """Column bind on a key (positional binds need a key in a distributed table)."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.join(d, key)
+    return out
+
+
+def flatten_json(df: DataFrame, path: str, fields: dict[str, str], keep: Sequence[str] = (), drop_null: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the array at ``path``, with the named fields of each element.
+
+    ``fields`` maps output names to paths inside the element; rows with NULL in
+    any ``drop_null`` output are dropped.  Empty or NULL arrays give no rows.
+    """
+    ex = df.select(*keep, F.explode(path).alias("_el"))
+    out = ex.select(*keep, *[F.col(f"_el.{p}").alias(n) for n, p in fields.items()])
+    for c in drop_null:
+        out = out.filter(F.col(c).isNotNull())
+    return out
+
+
+def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "name", value: str = "value", split: str | None = None) -> DataFrame:
+    """Unpivot ``cols``; with ``split`` (a regex with two groups) the name splits in two, e.g. 'dem_2016'."""
+    out = df.unpivot(list(ids), list(cols), name, value)
+    if split:
+        out = out.withColumn(f"{name}_1", F.regexp_extract(name, split, 1)).withColumn(f"{name}_2", F.regexp_extract(name, split, 2))
+    return out

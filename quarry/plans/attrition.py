@@ -894,3 +894,18 @@ SELECT feature, sum(n / nn * ln((n / nn) / ((nx / nn) * (ny / nn)))) AS mi,
 FROM tot GROUP BY feature
 """
 )
+
+
+def attrition_group_densities(spark: SparkSession, base_dir: str, points: int = 50) -> DataFrame:
+    """Gaussian kernel density of each numeric feature per attrition class on a 50-point grid.
+
+    The violin-plot data of the profiling step, computed as aggregates rather than drawn.
+    """
+    from quarry.operators.profile import distribution_by_group
+
+    df = employees(spark, base_dir)
+    parts = [distribution_by_group(df, c, LABEL, points).select(F.lit(c).alias("column_name"), F.col(LABEL).alias("attrition"), "point", "density") for c in NUMERICS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_hex, hash_unit
 from quarry.operators.encoding import interactions, levels, min_max_columns, minmax_params, one_hot
-from quarry.operators.metrics import auc
+from quarry.operators.metrics import auc, threshold_sweep
 from quarry.operators.models import fit_logistic, p_one
 from quarry.operators.profile import crosstab_long, group_means, histogram
 from quarry.operators.sampling import stratified_folds
@@ -191,17 +191,7 @@ def churn_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def churn_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     pred = churn_logistic(spark, base_dir).select("churn_flag", (1 - F.col("p_churn")).alias("p0"))
-    t = pred.withColumn("threshold", F.explode(F.array(*[F.lit(x) for x in THRESHOLDS])))
-    yhat = F.when(F.col("p0") >= F.col("threshold"), 0).otherwise(1)
-    y = F.col("churn_flag")
-    agg = t.groupBy("threshold").agg(
-        F.count_if((y == 0) & (yhat == 0)).alias("tn"),
-        F.count_if((y == 0) & (yhat == 1)).alias("fp"),
-        F.count_if((y == 1) & (yhat == 0)).alias("fn"),
-        F.count_if((y == 1) & (yhat == 1)).alias("tp"),
-        F.count("*").alias("_n"),
-    )
-    return agg.select("threshold", "tn", "fp", "fn", "tp", ((F.col("tn") + F.col("tp")) / F.col("_n")).alias("accuracy")).orderBy("threshold")
+    return threshold_sweep(pred, "churn_flag", "p0", THRESHOLDS)
 
 
 def cross_validated(data: DataFrame, feats: list[str], k: int, penalty: str = "l2", C: float = 1.0) -> DataFrame:

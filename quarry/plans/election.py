@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import parse_grouped_number, title_case
+from quarry.functions.scalars import parse_grouped_number, title_case, vote_margin
 from quarry.operators.pages import select_text
 from quarry.sources.sinks import write_csv
 from quarry.session import work_dir
@@ -101,8 +101,8 @@ def margins_on_vertices(joined: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each county's (dem - gop) / total per year on its polygon vertices, long by year."""
     m = joined.select(
         "state_county",
-        F.try_divide(F.col("dem_2016") - F.col("gop_2016"), F.col("total_2016").cast("double")).alias("m2016"),
-        F.try_divide(F.col("dem_2020") - F.col("gop_2020"), F.col("total_2020")).alias("m2020"),
+        vote_margin("dem_2016", "gop_2016", "total_2016").alias("m2016"),
+        vote_margin("dem_2020", "gop_2020", "total_2020").alias("m2020"),
     )
     verts = shapes.select(F.concat_ws(",", "region", "subregion").alias("state_county"), "long", "lat", "poly_group", "point_order")
     j = m.join(verts, "state_county")

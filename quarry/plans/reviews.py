@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_unit
-from quarry.operators.metrics import classification_report, confusion_matrix
+from quarry.operators.metrics import classification_report, confusion_matrix, misclassified
 from quarry.operators.profile import null_profile, numeric_summary, trend_lines
 from quarry.operators.ranking import top_n
 from quarry.operators.text import (
@@ -157,10 +157,9 @@ def predictive_tokens(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
 
 def misclassified_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     df = subset(reviews(spark, base_dir), "one_five")
-    pred = naive_bayes_predictions(df, [1, 5]).filter(F.col("predicted") != F.col("stars"))
+    pred = misclassified(naive_bayes_predictions(df, [1, 5]), "stars", "predicted", 5, 1)
     texts = df.groupBy("review_id").agg(F.first("text").alias("text"))
-    kind = F.when(F.col("stars") == 1, F.lit("false_positive")).otherwise(F.lit("false_negative"))
-    return pred.join(texts, "review_id").select("review_id", "stars", "predicted", kind.alias("kind"), "text")
+    return pred.join(texts, "review_id").select("review_id", "stars", "predicted", "kind", "text")
 
 
 def star_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
