@@ -71,9 +71,14 @@ def boosted_trees(label: str, seed: int = 7, rounds: int = 100, depth: int = 6,
     )
 
 
-def neural_network(label: str, n_features: int, hidden: int = 100, seed: int = 7, max_iter: int = 200) -> MultilayerPerceptronClassifier:
-    """One hidden layer of sigmoid units with a softmax output over two classes."""
-    return MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=label, layers=[n_features, hidden, 2], seed=seed, maxIter=max_iter)
+def neural_network(label: str, n_features: int, hidden: int = 100, seed: int = 7, max_iter: int = 200, step: float = 1.0) -> MultilayerPerceptronClassifier:
+    """One hidden layer of sigmoid units with a softmax output over two classes, on log-loss.
+
+    Trained by full-batch gradient descent, so ``max_iter`` works as early stopping.
+    """
+    return MultilayerPerceptronClassifier(
+        featuresCol=FEATURES, labelCol=label, layers=[n_features, hidden, 2], seed=seed, maxIter=max_iter, solver="gd", stepSize=step
+    )
 
 
 def gaussian_naive_bayes(label: str) -> NaiveBayes:

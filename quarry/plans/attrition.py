@@ -493,7 +493,8 @@ def fit_member(name: str, train: DataFrame, feats: list[str], seed: int = 7, par
         model = boosted_trees("_y", seed=seed, rounds=params.get("rounds", 100), depth=params.get("depth", 6), rate=params.get("rate", 0.3)).fit(data)
         return lambda t: _scored(model, t, feats)
     if name == "neural_network":
-        model = neural_network("_y", len(feats), hidden=params.get("hidden", 100), seed=seed).fit(data)
+        iters = params.get("max_iter") or _early_stopping_iterations(train, feats, params.get("hidden", 100), seed)
+        model = neural_network("_y", len(feats), hidden=params.get("hidden", 100), seed=seed, max_iter=iters).fit(data)
         return lambda t: _scored(model, t, feats)
     if name == "gaussian_naive_bayes":
         marked = train.withColumn("_fit", F.lit(True))
@@ -506,6 +507,28 @@ def fit_member(name: str, train: DataFrame, feats: list[str], seed: int = 7, par
     raise ValueError(name)
 
 
+def _early_stopping_iterations(train: DataFrame, feats: list[str], hidden: int, seed: int, budgets=(50, 100, 200, 400)) -> int:
+    """The gradient-descent budget with the best two-fold cross-validated AUC on training rows.
+
+    The perceptron has no weight penalty, so stopping early is its regulariser;
+    the choice never looks at test rows.
+    """
+    from quarry.functions.scalars import hash_unit
+
+    fold = hash_unit("nn-validation", KEY) % 2
+    scores = {b: [] for b in budgets}
+    for f in (0, 1):
+        fit_rows = assemble(train.filter(fold != f), feats).withColumn("_y", F.col("attrition_flag").cast("double")).cache()
+        val = train.filter(fold == f).cache()
+        if fit_rows.select("_y").distinct().count() < 2 or val.select("attrition_flag").distinct().count() < 2:
+            continue
+        for b in budgets:
+            model = neural_network("_y", len(feats), hidden=hidden, seed=seed, max_iter=b).fit(fit_rows)
+            scores[b].append(auc(_scored(model, val, feats), "attrition_flag", "p_yes"))
+    means = {b: sum(v) / len(v) for b, v in scores.items() if v}
+    return max(means, key=lambda b: (means[b], -b)) if means else budgets[1]
+
+
 MEMBERS = ["logistic", "random_forest", "boosted_trees", "gaussian_naive_bayes", "neural_network"]
 
 
@@ -548,27 +571,24 @@ def information_criterion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bagged_predictions(data: DataFrame, feats: list[str], out_dir: str | None = None, weights: dict | None = None, params: dict | None = None, seed: int = 100) -> DataFrame:
-    """Every member fitted on its own bootstrap of the training rows; hard-vote ensemble."""
-    train = data.filter(~F.col("_test"))
-    test = data.filter(F.col("_test")).cache()
-    weights = weights or {m: 1.0 / len(MEMBERS) for m in MEMBERS}
+    """Every member fitted on its own bootstrap of the training rows; weighted hard vote.
+
+    With ``out_dir`` each member's test predictions are written there first.
+    """
+    from quarry.operators.ensemble import BaggedEnsemble
+
     params = params or {}
-    preds = None
-    for i, name in enumerate(MEMBERS):
-        sample = bootstrap(train, KEY, 1, seed + i).cache()
-        p = fit_member(name, sample, feats, seed=seed + i, params=params.get(name)).__call__(test)
-        if out_dir:
+    members = {name: (lambda n: lambda rows, s: fit_member(n, rows, feats, seed=s, params=params.get(n)))(name) for name in MEMBERS}
+    model = BaggedEnsemble(members, KEY, "attrition_flag", weights, seed).fit(data.filter(~F.col("_test")))
+    test = data.filter(F.col("_test")).cache()
+    preds = model.member_predictions(test)
+    if out_dir:
+        stored = {}
+        for name, p in preds.items():
             p.write.parquet(f"{out_dir}/members/{name}")
-            p = data.sparkSession.read.parquet(f"{out_dir}/members/{name}")
-        p = p.select(KEY, "attrition_flag", F.col("p_yes").alias(f"p_{name}"), F.col("predicted").alias(f"y_{name}"))
-        preds = p if preds is None else preds.join(p.drop("attrition_flag"), KEY)
-    votes = sum((F.col(f"y_{m}") for m in MEMBERS[1:]), F.col(f"y_{MEMBERS[0]}"))
-    weighted = sum((F.col(f"y_{m}") * F.lit(weights[m]) for m in MEMBERS[1:]), F.col(f"y_{MEMBERS[0]}") * F.lit(weights[MEMBERS[0]]))
-    pooled = sum((F.col(f"p_{m}") for m in MEMBERS[1:]), F.col(f"p_{MEMBERS[0]}")) / len(MEMBERS)
-    return preds.select(
-        KEY, "attrition_flag", votes.cast("int").alias("n_votes"), pooled.alias("p_pooled"),
-        (weighted > 0.5).cast("int").alias("predicted"),
-    )
+            stored[name] = data.sparkSession.read.parquet(f"{out_dir}/members/{name}")
+        preds = stored
+    return model.combine(preds).select(KEY, "attrition_flag", "n_votes", "p_pooled", "predicted")
 
 
 def bagged_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
