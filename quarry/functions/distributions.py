@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -183,4 +182,4 @@ def corr_p(r: Column, n: Column) -> Column:
     return F.when(r.isNull(), F.lit(None)).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(t_p(t, n - 2))
 
 
-__all__ = ["beta_i", "gamma_q", "chi2_sf", "f_sf", "t_two_sided", "chi2_p", "f_p", "t_p", "corr_p", "np"]
+__all__ = ["beta_i", "gamma_q", "chi2_sf", "f_sf", "t_two_sided", "chi2_p", "f_p", "t_p", "corr_p"]

@@ -81,10 +81,6 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
 # ---------------------------------------------------------------- contingency tables
 
 
-def _levels_long(df: DataFrame, cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).cast("string") for c in cols]
-
-
 def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(col_a, col_b, la, lb, n) for every pair of columns, in one pass.
 

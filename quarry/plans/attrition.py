@@ -23,7 +23,6 @@ from quarry.operators.features import (
     isolation_forest,
     kmeans,
     lda_direction,
-    moment_matrices,
     nearest_centroid,
     nystrom_components,
     pca_fit,
@@ -34,7 +33,7 @@ from quarry.operators.metrics import auc, information_criteria, precision_recall
 from quarry.operators.models import assemble, boosted_trees, fit_logistic, neural_network, p_one, random_forest
 from quarry.operators.profile import column_extremes, numeric_summary, value_counts
 from quarry.operators.sampling import bootstrap, contiguous_folds, upsample_minority
-from quarry.operators.stats import burt_inertias, chi_square_vs, levene_pairs, pair_counts, spearman_pairs
+from quarry.operators.stats import chi_square_vs, levene_pairs, pair_counts, spearman_pairs
 from quarry.session import work_dir
 from quarry.tables import table
 

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.features import fit_yeo_johnson, isolation_forest, kmeans, lda_direction, pca_fit, total_sum_of_squares
 from quarry.operators.models import fit_logistic, p_one
