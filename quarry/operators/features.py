@@ -69,6 +69,31 @@ def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -6.0, hi: fl
     return best
 
 
+def yeo_johnson_passes(df: DataFrame, cols: Sequence[str], fit_rows: Column, passes: int = 2) -> tuple[DataFrame, list[dict[str, float]]]:
+    """Apply the maximum-likelihood Yeo-Johnson transform ``passes`` times, then
+    rescale each column to the unit interval.
+
+    Each pass fits one lambda per column on the rows where ``fit_rows`` holds
+    (the transformed values of the previous pass) and applies it to every row
+    as a column expression, so no pass gathers rows.  The final min-max range
+    also comes from the fitting rows.  Returns the frame and the lambdas of
+    each pass.
+    """
+    from quarry.operators.encoding import min_max_columns, minmax_params
+
+    cols = list(cols)
+    out = df.withColumn("_fit", fit_rows)
+    lambdas: list[dict[str, float]] = []
+    for _ in range(passes):
+        best = fit_yeo_johnson(out.filter("_fit"), cols)
+        lam = {c: best[c][0] for c in cols if c in best}
+        out = out.withColumns({c: yeo_johnson_expr(F.col(c).cast("double"), v) for c, v in lam.items()})
+        lambdas.append(lam)
+    params = minmax_params(out.filter("_fit"), cols)
+    rescaled = dict(zip(cols, min_max_columns(params)))
+    return out.withColumns(rescaled).drop("_fit"), lambdas
+
+
 # ---------------------------------------------------------------- moments, PCA, LDA
 
 

@@ -28,6 +28,7 @@ from quarry.operators.features import (
     pca_fit,
     dot,
     total_sum_of_squares,
+    yeo_johnson_passes,
 )
 from quarry.operators.metrics import auc, information_criteria, precision_recall_curve, roc_curve
 from quarry.operators.models import assemble, boosted_trees, fit_logistic, neural_network, p_one, random_forest
@@ -232,6 +233,33 @@ def isolation_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return isolation_forest(employees(spark, base_dir), NUMERICS, KEY, trees=100, sample=256, seed=0)
 
 
+def isolation_outlier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees per attrition class and isolation label (-1 outlier, 1 inlier).
+
+    The analysis counts outliers rather than removing them; this is that count,
+    split by class so a reader sees whether flagged rows lean to one class.
+    """
+    emp = employees(spark, base_dir)
+    labels = isolation_forest(emp, NUMERICS, KEY, trees=100, sample=256, seed=0)
+    joined = emp.select(KEY, LABEL).join(labels.select(KEY, "label"), KEY)
+    return joined.groupBy(LABEL, "label").agg(F.count("*").alias("employees")).orderBy(LABEL, "label")
+
+
+def yeo_johnson_values(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
+    """Numeric features brought toward equal variance: min-max scaled, Yeo-Johnson
+    transformed twice, then min-max rescaled, one row per (employee, column).
+
+    Every fit (scaling ranges and each pass's lambdas) uses training rows only
+    and is applied to all employees, so held-out rows never shape the transform.
+    Each column is transformed on its own values.
+    """
+    emp = employees(spark, base_dir)
+    base = scaled(emp).select(KEY, is_test().alias("_test"), *NUMERICS)
+    out, _ = yeo_johnson_passes(base, NUMERICS, ~F.col("_test"), passes=passes)
+    wide = out.select(KEY, F.when(F.col("_test"), "test").otherwise("train").alias("split"), *NUMERICS)
+    return wide.unpivot([KEY, "split"], NUMERICS, "column_name", "value")
+
+
 def kmeans_elbow(spark: SparkSession, base_dir: str, k_max: int = 49) -> DataFrame:
     s = scaled(employees(spark, base_dir))
     train = s.join(training(employees(spark, base_dir)).select(KEY), KEY, "left_semi").cache()

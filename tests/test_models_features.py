@@ -6,8 +6,17 @@ import math
 
 import numpy as np
 import pytest
-
-from quarry.operators.features import fit_yeo_johnson, isolation_forest, kmeans, lda_direction, pca_fit, total_sum_of_squares
+from pyspark.sql import functions as F
+
+from quarry.operators.features import (
+    fit_yeo_johnson,
+    isolation_forest,
+    kmeans,
+    lda_direction,
+    pca_fit,
+    total_sum_of_squares,
+    yeo_johnson_passes,
+)
 from quarry.operators.models import fit_logistic, p_one
 
 
@@ -93,6 +102,42 @@ def test_yeo_johnson_maximises_likelihood(spark):
     assert ll >= best - 1e-6 * abs(best)
 
 
+def _yj(x, l):
+    out = np.empty_like(x)
+    pos, neg = x >= 0, x < 0
+    out[pos] = np.log1p(x[pos]) if abs(l) < 1e-12 else ((x[pos] + 1) ** l - 1) / l
+    out[neg] = -np.log1p(-x[neg]) if abs(l - 2) < 1e-12 else -((1 - x[neg]) ** (2 - l) - 1) / (2 - l)
+    return out
+
+
+def test_yeo_johnson_passes_fit_on_chosen_rows_then_rescale(spark):
+    rng = np.random.default_rng(9)
+    x = np.exp(rng.normal(size=120)) - 0.3
+    fit = rng.random(120) < 0.7
+    rows = [(i, float(v), bool(f)) for i, (v, f) in enumerate(zip(x, fit))]
+    rows += [(120, None, True), (121, 50.0, False)]  # a missing value, and an unseen extreme outside the fit rows
+    df = spark.createDataFrame(rows, "k int, x double, f boolean")
+    out, lambdas = yeo_johnson_passes(df, ["x"], F.col("f"), passes=2)
+    got = {r["k"]: r["x"] for r in out.collect()}
+    assert len(lambdas) == 2
+    assert got[120] is None
+    # Each pass's lambda is the single-pass fit on the fitting rows' current values.
+    cur = np.append(x, 50.0)
+    fit_mask = np.append(fit, False)
+    for lam in lambdas:
+        sub = spark.createDataFrame([(float(v),) for v in cur[fit_mask]], "x double")
+        assert lam["x"] == pytest.approx(fit_yeo_johnson(sub, ["x"])["x"][0], abs=1e-9)
+        cur = _yj(cur, lam["x"])
+    lo, hi = cur[fit_mask].min(), cur[fit_mask].max()
+    expect = (cur - lo) / (hi - lo)
+    for k in range(122):
+        if k != 120:
+            assert got[k] == pytest.approx(expect[k if k < 120 else 120], rel=1e-9, abs=1e-12)
+    assert min(got[k] for k in range(120) if fit[k]) == pytest.approx(0.0, abs=1e-12)
+    assert max(got[k] for k in range(120) if fit[k]) == pytest.approx(1.0)
+    assert got[121] > 1.0
+
+
 def test_isolation_forest_finds_planted_outlier(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3)).tolist() + [[12.0, -12.0, 12.0]]
