@@ -95,6 +95,29 @@ def category_duplicate_groups_of(lookup: DataFrame) -> DataFrame:
     )
 
 
+def title_key(title: Column) -> Column:
+    """A category title compared without case and with runs of blanks read as one space."""
+    return F.lower(F.trim(F.regexp_replace(title, r"[ \t\r\n]+", " ")))
+
+
+def title_spelling_groups_of(lookup: DataFrame) -> DataFrame:
+    """Spellings of one category title within a country that differ only in case or spacing.
+
+    One row per spelling (with its lookup rows and distinct ids) of every
+    (country, title_key) group holding more than one spelling.  Such groups
+    would split one category across report rows, so they are audited before
+    the reports run.  The lookup is a small dimension; the window runs on its
+    per-spelling counts.
+    """
+    from pyspark.sql import Window
+
+    spell = lookup.groupBy("country", title_key(F.col("category_title")).alias("title_key"), "category_title").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("categoryid").alias("n_ids")
+    )
+    w = Window.partitionBy("country", "title_key")
+    return spell.withColumn("n_spellings", F.count("*").over(w)).filter(F.col("n_spellings") > 1)
+
+
 def single_row_titles_of(lookup: DataFrame) -> DataFrame:
     """Titles found in exactly one lookup row, with that row's country and id."""
     return (
@@ -305,6 +328,10 @@ def category_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_duplicate_groups_of(category_lookup(spark, base_dir))
 
 
+def category_title_case_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return title_spelling_groups_of(category_lookup(spark, base_dir))
+
+
 def single_country_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return single_row_titles_of(category_lookup(spark, base_dir))
 
@@ -492,6 +519,18 @@ SELECT country, category_title, count(*) AS n_rows, count(DISTINCT categoryid) A
 FROM lookup GROUP BY country, category_title HAVING count(*) > 1
 """
 
+# Title spellings that differ only in case or blank runs, per country.
+CATEGORY_TITLE_CASE_GROUPS_SQL = """
+WITH lookup AS (""" + CATEGORY_LOOKUP_SQL + """),
+spell AS (
+  SELECT country, lower(trim(regexp_replace(category_title, '[ \t\r\n]+', ' ', 'g'))) AS title_key, category_title,
+         count(*) AS n_rows, count(DISTINCT categoryid) AS n_ids
+  FROM lookup GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY country, title_key) AS n_spellings FROM spell
+QUALIFY n_spellings > 1
+"""
+
 SINGLE_COUNTRY_TITLES_SQL = """
 WITH lookup AS (""" + CATEGORY_LOOKUP_SQL + """)
 SELECT category_title, min(country) AS country, min(categoryid) AS categoryid

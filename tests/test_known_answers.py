@@ -119,3 +119,28 @@ def test_tail_probabilities_against_closed_forms():
     for t in (0.3, 1.0, 7.0):
         assert t_two_sided(t, 1) == pytest.approx(1 - 2 * math.atan(t) / math.pi, rel=1e-10)
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
+
+
+def test_title_spellings_grouped_by_case_and_blanks(spark):
+    from quarry.plans.trending import title_spelling_groups_of
+
+    rows = [
+        ("US", 1, "Film & Animation"),
+        ("US", 1, "Film & Animation"),
+        ("US", 30, "film &  animation"),
+        ("US", 31, " FILM & ANIMATION\t"),
+        ("US", 10, "Music"),
+        ("GB", 10, "music"),
+        ("GB", None, "Comedy"),
+        ("GB", 23, "comedy"),
+        ("CA", 2, None),
+    ]
+    lookup = spark.createDataFrame(rows, "country string, categoryid long, category_title string")
+    got = {(r["country"], r["category_title"]): (r["title_key"], r["n_rows"], r["n_ids"], r["n_spellings"]) for r in title_spelling_groups_of(lookup).collect()}
+    assert got == {
+        ("US", "Film & Animation"): ("film & animation", 2, 1, 3),
+        ("US", "film &  animation"): ("film & animation", 1, 1, 3),
+        ("US", " FILM & ANIMATION\t"): ("film & animation", 1, 1, 3),
+        ("GB", "Comedy"): ("comedy", 1, 0, 2),
+        ("GB", "comedy"): ("comedy", 1, 1, 2),
+    }

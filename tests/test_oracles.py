@@ -16,6 +16,7 @@ CASES = {
     "trending_duplicates": (trending.trending_duplicates, trending.TRENDING_DUPLICATES_SQL),
     "category_duplicate_groups": (trending.category_duplicate_groups, trending.CATEGORY_DUPLICATE_GROUPS_SQL),
     "single_country_titles": (trending.single_country_titles, trending.SINGLE_COUNTRY_TITLES_SQL),
+    "category_title_case_groups": (trending.category_title_case_groups, trending.CATEGORY_TITLE_CASE_GROUPS_SQL),
     "unmatched_category_ids": (trending.unmatched_category_ids, trending.UNMATCHED_CATEGORY_IDS_SQL),
     "stage_row_counts": (trending.stage_row_counts, trending.STAGE_ROW_COUNTS_SQL),
     "top3_sports_views": (trending.top3_sports_views, trending.TOP3_SPORTS_VIEWS_SQL),
