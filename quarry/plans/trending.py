@@ -7,7 +7,7 @@ Catalyst prunes columns down to what each report needs and pushes filters to
 the Parquet scan.
 
 Scale notes: the category lookup is a small, fixed dimension (countries x
-categories) and is broadcast after a bounded row-count check; the deduplication
+categories) and is broadcast after a bounded row and byte check; the deduplication
 window shuffles once on the high-cardinality key (video, day, country), which a
 hot channel cannot skew; report aggregations combine partially before their
 shuffles, and ranks run on the reduced per-group tables only.

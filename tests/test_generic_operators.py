@@ -78,3 +78,21 @@ def test_scalars(spark):
     assert r["mn"] == "March"
     half = spark.createDataFrame([(1, 8), (1, 3)], "a long, b long").select(percent_half_up("a", "b").alias("p")).collect()
     assert [float(x["p"]) for x in half] == [12.5, 33.33]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from quarry.operators.joins import bounded_size, maybe_broadcast
+
+    # 8 bytes of key plus 100 of text per row.
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, s string")
+    assert bounded_size(df, max_rows=50, max_bytes=50 * 108)
+    assert not bounded_size(df, max_rows=49, max_bytes=10**9)
+    assert not bounded_size(df, max_rows=50, max_bytes=50 * 108 - 1)
+    # Nested values are measured by their JSON text.
+    nested = spark.createDataFrame([({"a": 1},)], "m map<string,int>")
+    assert bounded_size(nested, max_rows=1, max_bytes=len('{"m":{"a":1}}'))
+    assert not bounded_size(nested, max_rows=1, max_bytes=len('{"m":{"a":1}}') - 1)
+    assert maybe_broadcast(df, max_rows=10) is df
+    small = maybe_broadcast(df)
+    assert small is not df
+    assert spark.range(100).withColumnRenamed("id", "k").join(small, "k").count() == 50
