@@ -573,7 +573,11 @@ WHERE rn > 1
 
 # ---------------------------------------------------------------- the build from staged files
 
-TRENDING_FILES = "*_trending_data.csv"
+# A country lands as one CSV file (US_trending_data.csv) or as numbered parts
+# (US_trending_data-00001.csv, ...).  Quoted titles may hold line breaks, so each
+# file is parsed whole by one task; large countries are landed as many parts so
+# the scan spreads over as many tasks.
+TRENDING_FILES = "*_trending_data*.csv"
 CATEGORY_FILES = "*_category_id.json"
 
 # Column types of the staged trending CSV files, in file order.
