@@ -90,13 +90,13 @@ def duplicate_rows_counted(df: DataFrame, keys: Sequence[str], order: Sequence[C
     the kept row's multiplicity drops by one (NULL-safe equality on every column)
     and the remaining copies are regenerated in chunks.
     """
-    from quarry.operators.joins import maybe_broadcast
-
     cols = df.columns
     # Only keys holding more than one row can have duplicates; finding them is a
     # partially combined count, and the semi-join keeps the work to those rows.
+    # Adaptive execution broadcasts the repeated keys when their measured size is
+    # small and otherwise joins by shuffle.
     multi = df.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select(*keys)
-    df = df.join(maybe_broadcast(multi), [df[k].eqNullSafe(multi[k]) for k in keys], "left_semi")
+    df = df.join(multi, [df[k].eqNullSafe(multi[k]) for k in keys], "left_semi")
     counted = df.groupBy(*cols).agg(F.count("*").alias("_mult"))
     kept = dedup_keep_first(df, keys, order).withColumn("_kept", F.lit(1))
     cond = [counted[c].eqNullSafe(kept[c]) for c in cols]

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_p, corr_p, f_p
-from quarry.operators.joins import maybe_broadcast
 
 
 def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -60,7 +59,9 @@ def average_ranks(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """(key, rank of each column) with tied values sharing their average rank.
 
     Ranks come from cumulative value counts per column (a table sized by distinct
-    values), joined back to the rows; no window runs over raw rows.
+    values), joined back to the rows; no window runs over raw rows.  The join
+    side is derived in the same query, so adaptive execution broadcasts it when
+    its measured size is small.
     """
     out = df.select(key, *cols)
     for c in cols:
@@ -68,7 +69,7 @@ def average_ranks(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
         w = Window.partitionBy(F.lit(1)).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
         ranks = vc.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
         ranks = ranks.select(F.col("_v"), (F.col("_below") + (F.col("_n") + 1) / 2.0).alias(f"_r_{c}"))
-        out = out.join(maybe_broadcast(ranks), out[c] == ranks["_v"], "left").drop("_v")
+        out = out.join(ranks, out[c] == ranks["_v"], "left").drop("_v")
     return out.select(key, *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 

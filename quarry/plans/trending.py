@@ -241,6 +241,9 @@ def peak_per_month(clean: DataFrame) -> DataFrame:
 
     The maxima come from a partially combined aggregate (one row per country and
     month) joined back to the rows, so no single task has to hold a whole month.
+    The maxima are computed inside the same query, so adaptive execution measures
+    them at run time and broadcasts them when they fit its threshold; a separate
+    size check would compute the deduplication twice.
     """
     ym = F.date_format("trending_date", "yyyy-MM-01")
     df = clean.select(
@@ -248,7 +251,7 @@ def peak_per_month(clean: DataFrame) -> DataFrame:
         "category_title", "view_count", "likes",
     )
     peaks = df.groupBy("country", "year_month").agg(F.max("view_count").alias("view_count"))
-    top = df.join(maybe_broadcast(peaks), ["country", "year_month", "view_count"], "left_semi")
+    top = df.join(peaks, ["country", "year_month", "view_count"], "left_semi")
     return top.select(
         "country", "year_month", "video_id", "trending_date", "title", "channeltitle", "category_title",
         "view_count", percent_half_up("likes", "view_count").alias("likes_ratio"),
