@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -78,37 +78,48 @@ def classification_report(df: DataFrame, actual: str, predicted: str, classes: S
 
 
 def _score_groups(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct score, with cumulative counts from the top."""
+    """Positives and negatives per distinct score, with cumulative counts from the top.
+
+    There is one row per distinct score (about one per scored row for continuous
+    scores), so the cumulative counts are distributed running sums and the
+    totals a one-row aggregate, never a window over all scores in one task.
+    """
+    from quarry.operators.sampling import group_running_sums
+
     g = df.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    w = Window.partitionBy(F.lit(1)).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-    tot = Window.partitionBy(F.lit(1))
-    return g.withColumn("P", F.sum("pos").over(tot)).withColumn("N", F.sum("neg").over(tot))
+    g = group_running_sums(g, [], [F.col("threshold").desc()], ["pos", "neg"])
+    g = g.withColumn("tp", F.col("pos_before") + F.col("pos")).withColumn("fp", F.col("neg_before") + F.col("neg"))
+    totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return g.drop("pos_before", "neg_before").crossJoin(F.broadcast(totals))
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """(threshold, fpr, tpr, auc): one row per distinct score plus +infinity.
 
     auc is the trapezoid area, equal to P(random positive outranks random
-    negative) with ties counting half.
+    negative) with ties counting half.  Each score's segment starts at the
+    point of the next higher score, whose counts are this score's counts less
+    its own positives and negatives, so no window is needed.
     """
     g = _score_groups(df, label, score)
-    start = g.limit(1).select(
-        F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"), "P", "N"
-    )
-    pts = g.select("threshold", "tp", "fp", "P", "N").unionByName(start)
-    pts = pts.select(
-        "threshold",
-        F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
-        F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
+    fpr = F.try_divide(F.col("fp").cast("double"), F.col("N"))
+    tpr = F.try_divide(F.col("tp").cast("double"), F.col("P"))
+    prev_fpr = F.try_divide((F.col("fp") - F.col("neg")).cast("double"), F.col("N"))
+    prev_tpr = F.try_divide((F.col("tp") - F.col("pos")).cast("double"), F.col("P"))
+    area = F.coalesce((fpr - prev_fpr) * (tpr + prev_tpr) / 2, F.lit(0.0))
+    pts = g.select("threshold", fpr.alias("fpr"), tpr.alias("tpr"), area.alias("_area"))
+    totals = g.limit(1).select("P", "N")
+    start = totals.select(
+        F.lit(float("inf")).alias("threshold"),
+        F.try_divide(F.lit(0.0), F.col("N")).alias("fpr"),
+        F.try_divide(F.lit(0.0), F.col("P")).alias("tpr"),
+        F.lit(0.0).alias("_area"),
     )
-    w = Window.partitionBy(F.lit(1)).orderBy(F.col("threshold").desc())
-    seg = pts.withColumn("_pf", F.lag("fpr").over(w)).withColumn("_pt", F.lag("tpr").over(w))
-    seg = seg.withColumn("_area", F.coalesce((F.col("fpr") - F.col("_pf")) * (F.col("tpr") + F.col("_pt")) / 2, F.lit(0.0)))
-    seg = seg.withColumn("auc", F.sum("_area").over(Window.partitionBy(F.lit(1))))
-    return seg.select("threshold", "fpr", "tpr", "auc").orderBy(F.col("threshold").desc())
+    pts = pts.unionByName(start)
+    total_area = pts.agg(F.sum("_area").alias("auc"))
+    return pts.crossJoin(F.broadcast(total_area)).select("threshold", "fpr", "tpr", "auc").orderBy(F.col("threshold").desc())
 
 
 def precision_recall_curve(df: DataFrame, label: str, score: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_uniform, hash_unit
@@ -56,6 +56,41 @@ def group_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return joined.select(*df.columns, pos.alias(name))
 
 
+def group_running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], suffix: str = "_before") -> DataFrame:
+    """Add ``<weight><suffix>``: the sum of each weight over the rows before a row
+    within its group, following ``order`` (which should leave no ties in a group).
+
+    Rows are range-sorted by (groups, order) and checkpointed once.  Per-partition
+    totals (one row per partition and group) give each partition its offsets; the
+    sums inside a partition come from a window over that partition's rows alone,
+    so no task ever holds more than one sorted partition.
+    """
+    checkpoint_root(df.sparkSession)
+    groups, weights = list(groups), list(weights)
+    ordered = df.sort(*groups, *order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = ordered.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    totals = ordered.groupBy("_pid", *groups).agg(*[F.sum(w).alias(f"_t{i}") for i, w in enumerate(weights)]).collect()
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    zero = [0.0 if types[w] in ("double", "float") else 0 for w in weights]
+    running: dict[tuple, list] = {}
+    offsets = []
+    for r in sorted(totals, key=lambda r: r["_pid"]):
+        g = tuple(r[c] for c in groups)
+        before = running.get(g, zero)
+        offsets.append((r["_pid"], *g, *before))
+        running[g] = [b + (r[f"_t{i}"] or z) for i, (b, z) in enumerate(zip(before, zero))]
+    schema = ", ".join(["_pid long"] + [f"`{g}` {types[g]}" for g in groups] + [f"_o{i} {types[w]}" for i, w in enumerate(weights)])
+    off_df = df.sparkSession.createDataFrame(offsets, schema)
+    inside = Window.partitionBy("_pid", *groups).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    off = F.broadcast(off_df)
+    cond = [ordered["_pid"] == off["_pid"]] + [ordered[g].eqNullSafe(off[g]) for g in groups]
+    joined = ordered.join(off, cond, "left").select(ordered["*"], *[off[f"_o{i}"] for i in range(len(weights))])
+    sums = {
+        f"{w}{suffix}": (F.col(f"_o{i}") + F.coalesce(F.sum(w).over(inside), F.lit(0))).cast(types[w]) for i, w in enumerate(weights)
+    }
+    return joined.withColumns(sums).select(*df.columns, *sums)
+
+
 def stratified_folds(df: DataFrame, label: str, order: Sequence[Column | str], k: int, name: str = "fold") -> DataFrame:
     """Fold = position within the label class (by ``order``) mod k."""
     p = group_positions(df, [label], order, "_pos")

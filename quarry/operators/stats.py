@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_p, corr_p, f_p
@@ -58,18 +58,24 @@ def flag_correlations(df: DataFrame, flags: dict[str, Column], nums: Sequence[st
 def average_ranks(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """(key, rank of each column) with tied values sharing their average rank.
 
-    Ranks come from cumulative value counts per column (a table sized by distinct
-    values), joined back to the rows; no window runs over raw rows.  The join
-    side is derived in the same query, so adaptive execution broadcasts it when
-    its measured size is small.
+    Values of every column are counted in one aggregation (a table sized by
+    distinct values), the counts of smaller values are summed with distributed
+    running sums (no task holds more than one sorted partition), and each
+    column's ranks are joined back to the rows.  No window runs over raw rows.
+    The rank tables come from the same query, so adaptive execution broadcasts
+    them when their measured size is small.
     """
+    from quarry.operators.sampling import group_running_sums
+
+    cols = list(cols)
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "_c", "_v")
+    counts = long.filter(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count("*").alias("_n"))
+    below = group_running_sums(counts, ["_c"], ["_v"], ["_n"])
+    ranks = below.select("_c", "_v", (F.col("_n_before") + (F.col("_n") + 1) / 2.0).alias("_r"))
     out = df.select(key, *cols)
     for c in cols:
-        vc = df.groupBy(F.col(c).alias("_v")).agg(F.count("*").alias("_n")).filter(F.col("_v").isNotNull())
-        w = Window.partitionBy(F.lit(1)).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-        ranks = vc.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-        ranks = ranks.select(F.col("_v"), (F.col("_below") + (F.col("_n") + 1) / 2.0).alias(f"_r_{c}"))
-        out = out.join(ranks, out[c] == ranks["_v"], "left").drop("_v")
+        rc = ranks.filter(F.col("_c") == c).select(F.col("_v").alias(f"_v_{c}"), F.col("_r").alias(f"_r_{c}"))
+        out = out.join(rc, F.col(c).cast("double") == F.col(f"_v_{c}"), "left")
     return out.select(key, *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_unit
@@ -67,3 +69,26 @@ def test_bootstrap_size_and_reproducibility(spark):
     a = sorted(r["key"] for r in bootstrap(df, "key", 1, 5).collect())
     b = sorted(r["key"] for r in bootstrap(df.repartition(2), "key", 1, 5).collect())
     assert a == b
+
+
+def test_running_sums_match_brute_force_across_partitions(spark):
+    from quarry.operators.sampling import group_running_sums
+
+    rng = np.random.default_rng(3)
+    n = 1200
+    rows = [(["a", "b", None][i % 3], int(v), int(w), float(x)) for i, (v, w, x) in enumerate(zip(rng.permutation(n), rng.integers(0, 5, n), rng.random(n)))]
+    df = spark.createDataFrame(rows, "g string, v long, w long, x double").repartition(7)
+    # Keep the sort's partitions apart so offsets between partitions are exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = group_running_sums(df, ["g"], [F.col("v").desc()], ["w", "x"])
+        parts = out.select(F.spark_partition_id().alias("p")).distinct().count()
+        got = {(r["g"], r["v"]): (r["w_before"], r["x_before"]) for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
+    assert len(got) == n
+    for g, v, _, _ in rows:
+        before = [(w, x) for g2, v2, w, x in rows if g2 == g and v2 > v]
+        assert got[(g, v)][0] == sum(w for w, _ in before)
+        assert got[(g, v)][1] == pytest.approx(sum(x for _, x in before))
