@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.decontaminate import mark_leaks
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeats
 from quarry.tables import table
@@ -19,3 +20,13 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints (4-word shingles) are linked by at most 4 differing bits."""
     return near_duplicate_groups(table(spark, base_dir, "documents"), shingle=4, bits=4)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with the words and benchmark items that 10-word phrases of the benchmark hit in them."""
+    out = mark_leaks(table(spark, base_dir, "documents").select("doc_id", "text"), table(spark, base_dir, "benchmark"))
+    found = F.col("leaks.items")
+    return out.select(
+        "doc_id", "leaks.n_words", "leaks.n_hit", F.size(found).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", found), 256).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"),
+    )
