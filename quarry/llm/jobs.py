@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import mark_leaks
+from quarry.llm.mixing import mix, word_count
+from quarry.llm.sharding import shard
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeats
+from quarry.llm.token_count import read_vocabulary, token_counts
+from quarry.session import work_dir
 from quarry.tables import table
 
 
@@ -30,3 +36,28 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "leaks.n_words", "leaks.n_hit", F.size(found).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", found), 256).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and tokens of every document by greedy longest match.
+
+    ``vocabulary`` is the path of a rank file; by default the byte-level one in the folder TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts(table(spark, base_dir, "documents"), read_vocabulary(path))
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of 1.5 times the corpus takes of each document, with sources weighted 5, 2, 1 in turn."""
+    sized = table(spark, base_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    path = work_dir(spark, "document-sizes")
+    sized.write.parquet(path)
+    return mix(spark.read.parquet(path)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents in 16 even shards along a Hilbert curve over language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
+    out = shard(rows, by=["lang", "source", "size"], within=["text_crc32", "doc_id"])
+    return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
