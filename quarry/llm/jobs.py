@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import mark_leaks
+from quarry.llm.language_model import score_texts
 from quarry.llm.mixing import mix, word_count
+from quarry.llm.quality import fit_quality, with_quality
 from quarry.llm.sharding import shard
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeats
 from quarry.llm.token_count import read_vocabulary, token_counts
+from quarry.llm.warc import look_up, read_records, write_archive
 from quarry.session import work_dir
 from quarry.tables import table
 
@@ -61,3 +64,29 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
     out = shard(rows, by=["lang", "source", "size"], within=["text_crc32", "doc_id"])
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(divisor: int, remainder: int = 2) -> Column:
+    """Rows whose checksum of the document id leaves ``remainder``: no model learns from them."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor == remainder
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, from a network fitted on labelled documents that are not held out."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    network = fit_quality(docs, table(spark, base_dir, "labels").where(~held_out(4)))
+    return with_quality(docs, network).select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC records, look every URL up in the capture index, and read the records back."""
+    pages = table(spark, base_dir, "pages")
+    found = read_records(look_up(write_archive(pages), pages))
+    number = pages.schema["page_id"].dataType
+    return found.select(F.col("page").cast(number).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(number).alias("refers_to"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a Pitman-Yor model of the documents that are not held out."""
+    scored = score_texts(table(spark, base_dir, "documents"), learn=~held_out(7))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
