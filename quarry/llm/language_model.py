@@ -11,7 +11,7 @@ distinct (word, context) once, with its count, and get its probability back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +29,15 @@ CONTEXTS = 256
 GROUP_BYTES = 8 << 20
 SWEEPS, BURN_IN = 8, 3
 _END = np.uint64(0x5DEECE66D1234567)
+#: 48 bits tell the words of a group apart, at any size of the corpus; the zeros take no room when packed.
+_KEPT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and context of every token of a block, and the number of the first of each text; texts end with a token."""
     data = LOWER[data]
     starts, ends, first = word_bounds(data, at)
-    words = np.insert(word_hashes(data, starts, ends), first[1:], _END)
+    words = np.insert(word_hashes(data, starts, ends), first[1:], _END) & _KEPT
     first = first + np.arange(len(first))
     before = np.zeros(len(words), np.int64)
     before[1:] = (words[:-1] >> np.uint64(40)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
@@ -123,6 +125,20 @@ def _predict(word: np.ndarray, context: np.ndarray, count: np.ndarray, seating:
     return total / (SWEEPS - BURN_IN), kept / (SWEEPS - BURN_IN)
 
 
+def _coarse(x: np.ndarray) -> np.ndarray:
+    """Single-precision numbers rounded to 16 of their 24 digits: an error below 0.00001 of the value."""
+    return ((x.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
+def _planes(x: np.ndarray) -> bytes:
+    """Four-byte numbers with their first bytes together, then their second ones, and so on, which compresses well."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).ravel()
+
+
 def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``learn`` is true.
 
@@ -158,11 +174,28 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
 
     kinds = [("grp", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("words", "sizes", "contexts", "counts"))]
     sent_schema = pa.schema(kinds)
-    path = work_dir(spark, "model-counts")
-    asked = blocks.select("block", "learned", "starts", "body").mapInArrow(send, "grp long, block long, words binary, sizes binary, contexts binary, counts binary")
-    asked.write.option("compression", "zstd").parquet(path)
+    sent = "block long, words binary, sizes binary, contexts binary, counts binary"
+
+    def together(table: pa.Table) -> pa.Table:
+        """All that blocks ask of a group, as one row."""
+        lists = [pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()), c.combine_chunks()) for c in table.columns[1:]]
+        return pa.table([table["grp"][:1], *lists], names=table.column_names)
+
+    path = work_dir(spark, "model-groups")
+    asked = blocks.select("block", "learned", "starts", "body").mapInArrow(send, f"grp long, {sent}")
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in map(str.split, sent.split(", ")))
+    asked.groupBy("grp").applyInArrow(together, f"grp long, {lists}").write.option("compression", "zstd").parquet(path)
     asked = spark.read.parquet(path)
 
+    def by_group(work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    parts = {c: batch[c].slice(row, 1).flatten() for c in batch.schema.names[1:]}
+                    yield from work(pa.table({"grp": pa.array([batch["grp"][row].as_py()] * len(parts["block"]), pa.int64()), **parts})).to_batches()
+
+        return asked.mapInArrow(run, schema)
+
     def gathered(table: pa.Table) -> tuple[np.ndarray, ...]:
         """Of all blocks: the pair of each entry; and of the distinct pairs: number of the word, context and count."""
         words = np.concatenate([np.repeat(unpacked(w), np.frombuffer(s, np.uint16)) for w, s in zip(table["words"].to_pylist(), table["sizes"].to_pylist())])
@@ -188,24 +221,24 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     def discount(once: float, twice: float) -> float:
         return min(0.95, max(0.05, once / max(1.0, once + 2 * twice)))
 
-    sums = asked.groupBy("grp").applyInArrow(totals, "context int, n long, once long, twice long").groupBy("context").agg(*[F.sum(c) for c in ("n", "once", "twice")])
+    sums = by_group(totals, "context int, n long, once long, twice long").groupBy("context").agg(*[F.sum(c) for c in ("n", "once", "twice")])
     found = np.zeros((CONTEXTS + 1, 3))
     for context, *values in sums.collect():  # one row for each context
         found[context] = values
     customers = found[:-1, 0]
     seating = Seating(discount(*found[:-1, 1:].sum(0)), discount(*found[-1, 1:]), customers, np.zeros(CONTEXTS), int(customers.sum()), int(found[-1, 0]))
     tables = np.zeros(CONTEXTS)
-    for context, value in asked.groupBy("grp").applyInArrow(seats, "context int, tables double").groupBy("context").agg(F.sum("tables")).collect():
+    for context, value in by_group(seats, "context int, tables double").groupBy("context").agg(F.sum("tables")).collect():
         tables[context] = value
     seating = Seating(seating.discount, seating.root_discount, customers, tables, seating.tokens, seating.words)
 
     def answer(table: pa.Table) -> pa.Table:
         entry, word, context, count = gathered(table)
-        chance = np.log10(_predict(word, context, count, seating, int(table["grp"][0].as_py()))[0]).astype(np.float32)
+        chance = _coarse(np.log10(_predict(word, context, count, seating, int(table["grp"][0].as_py()))[0]))
         seen = np.bincount(word, count)[word]
         cuts = np.cumsum([len(x) for x in table["contexts"].to_pylist()])[:-1]
         return pa.table(
-            [table["grp"], table["block"], pa.array([x.tobytes() for x in np.split(chance[entry], cuts)], pa.binary()), pa.array([x.tobytes() for x in np.split(seen[entry].astype(np.uint32), cuts)], pa.binary())],
+            [table["grp"], table["block"], pa.array([_planes(x) for x in np.split(chance[entry], cuts)], pa.binary()), pa.array([_planes(x) for x in np.split(seen[entry].astype(np.uint32), cuts)], pa.binary())],
             names=["grp", "block", "chance", "seen"],
         )
 
@@ -213,7 +246,7 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
         words, before, first = _tokens(*unpack(block["starts"][0], block["body"][0]))
         pair = _Asked.of(words, before, groups).pair
         answers = answers.sort_by("grp")
-        chance, seen = (np.concatenate([np.frombuffer(x, kind) for x in answers[c].to_pylist()])[pair].astype(np.float64) for c, kind in (("chance", np.float32), ("seen", np.uint32)))
+        chance, seen = (np.concatenate([_from_planes(x).view(kind) for x in answers[c].to_pylist()])[pair].astype(np.float64) for c, kind in (("chance", np.float32), ("seen", np.uint32)))
         base = np.log10((seen + 1) / (seating.tokens + 1 + seating.words))
         n = len(first) - 1
         sums = [np.add.reduceat(x, first[:-1]) for x in (seen > 0, base, chance)]
@@ -223,5 +256,5 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
         )
 
     schema = T.StructType([T.StructField("id", marked.schema["id"].dataType), T.StructField("learned", T.BooleanType()), *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")), *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
-    answers = asked.groupBy("grp").applyInArrow(answer, "grp long, block long, chance binary, seen binary")
+    answers = by_group(answer, "grp long, block long, chance binary, seen binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(total, schema).withColumnRenamed("id", id)
