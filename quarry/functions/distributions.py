@@ -178,7 +178,7 @@ def corr_p(r: Column, n: Column) -> Column:
 
     |r| = 1 gives 0; NULL r gives NULL.
     """
-    t = r * F.sqrt((n - 2).cast("double") / (1 - r * r))
+    t = r * F.sqrt(F.try_divide((n - 2).cast("double"), 1 - r * r))
     return F.when(r.isNull(), F.lit(None)).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(t_p(t, n - 2))
 
 

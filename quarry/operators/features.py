@@ -38,7 +38,7 @@ def _psi(x: Column, lam: Column) -> Column:
 
 
 def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -6.0, hi: float = 6.0, step: float = 0.5, rounds: int = 7, points: int = 9) -> dict[str, tuple[float, float]]:
-    """Maximum-likelihood lambda per column: a coarse grid, then shrinking local grids.
+    """Maximum-likelihood lambda per column: a coarse grid, widened until it holds the maximum, then shrinking local grids.
 
     loglik(l) = -n/2 log(var_pop(psi(x, l))) + (l - 1) sum sign(x) log(|x| + 1).
     Values are unpivoted once and crossed with each column's grid, so one
@@ -49,23 +49,33 @@ def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -6.0, hi: fl
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols])).alias("e")).select("e.*")
     long = long.filter(F.col("x").isNotNull())
     base = {r["c"]: (r["n"], r["s"]) for r in long.groupBy("c").agg(F.count("*").alias("n"), F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s")).collect()}
-    grid = {c: [float(v) for v in np.arange(lo, hi + 1e-9, step)] for c in cols}
     best: dict[str, tuple[float, float]] = {}
-    width = step
-    for _ in range(rounds + 1):
-        gmap = F.create_map(*[x for c in cols for x in (F.lit(c), F.array(*[F.lit(v) for v in grid[c]]))])
-        crossed = long.withColumn("lam", F.explode(F.element_at(gmap, F.col("c"))))
-        var = crossed.groupBy("c", "lam").agg(F.var_pop(_psi(F.col("x"), F.col("lam"))).alias("v")).collect()
-        for r in var:
-            c, lam, v = r["c"], r["lam"], r["v"]
+
+    def search(grid: dict[str, list[float]]) -> None:
+        gmap = F.create_map(*[x for c in grid for x in (F.lit(c), F.array(*[F.lit(v) for v in grid[c]]))])
+        crossed = long.filter(F.col("c").isin(list(grid))).withColumn("lam", F.explode(F.element_at(gmap, F.col("c"))))
+        for c, lam, v in crossed.groupBy("c", "lam").agg(F.var_pop(_psi(F.col("x"), F.col("lam"))).alias("v")).collect():
             if c not in base or v is None or not v > 0 or math.isinf(v) or math.isnan(v):
                 continue
             n, s = base[c]
             ll = -n / 2.0 * math.log(v) + (lam - 1.0) * (s or 0.0)
             if c not in best or ll > best[c][1]:
                 best[c] = (float(lam), float(ll))
-        width = width * 2.0 / (points - 1)
-        grid = {c: [best.get(c, (0.0, 0.0))[0] + width * (j - (points - 1) / 2) for j in range(points)] for c in cols}
+
+    # A maximum at the edge of the grid may lie beyond it: go on from there, twice as far each time.
+    width = dict.fromkeys(cols, step)
+    grid = {c: [float(v) for v in np.arange(lo, hi + 1e-9, step)] for c in cols}
+    ends = {c: (g[0], g[-1]) for c, g in grid.items()}
+    while grid:
+        search(grid)
+        # Beyond a step of 1000 the likelihood has no maximum that matters, as for a nearly constant column.
+        on = [c for c in grid if c in best and best[c][0] in ends[c] and width[c] < 1e3]
+        width |= {c: 2 * width[c] for c in on}
+        grid = {c: [best[c][0] + math.copysign(width[c] * j, best[c][0]) for j in range(points)] for c in on}
+        ends = {c: g[-1:] for c, g in grid.items()}
+    while max(width.values(), default=0) > step * (2.0 / (points - 1)) ** rounds:
+        width = {c: w * 2.0 / (points - 1) for c, w in width.items()}
+        search({c: [best.get(c, (0.0, 0.0))[0] + width[c] * (j - (points - 1) / 2) for j in range(points)] for c in cols})
     return best
 
 

@@ -114,7 +114,7 @@ def fit_text_logistic(train: DataFrame, label: str, text: str, reg: float = 1.0,
 
     n = train.count()
     prepared = train.withColumn("_tokens", tokens(text)).withColumn("_label", F.col(label).cast("double"))
-    cv = CountVectorizer(inputCol="_tokens", outputCol="_features", minDF=1.0, vocabSize=1 << 24)
+    cv = CountVectorizer(inputCol="_tokens", outputCol="_features", minDF=1.0, vocabSize=(1 << 31) - 1)
     lr = LogisticRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_pred", probabilityCol="_prob",
         rawPredictionCol="_raw", family="multinomial", regParam=reg / n, elasticNetParam=0.0,
@@ -132,6 +132,7 @@ def class_token_ratios(train: DataFrame, label: str, text: str, a, b) -> DataFra
     """Per token: (count in class ``a`` rows + 1) / rows of ``a``, and the same for ``b``.
 
     Divides by documents, not tokens.  Tokens are those of the training rows.
+    A class without rows has NULL ratios.
     """
     n = train.groupBy(label).count().collect()
     docs = {r[label]: r["count"] for r in n}
@@ -140,6 +141,6 @@ def class_token_ratios(train: DataFrame, label: str, text: str, a, b) -> DataFra
     )
     return per.select(
         "token",
-        ((F.col("_na") + 1) / F.lit(float(docs.get(a, 0)))).alias("a"),
-        ((F.col("_nb") + 1) / F.lit(float(docs.get(b, 0)))).alias("b"),
+        F.try_divide(F.col("_na") + 1, F.lit(float(docs.get(a, 0)))).alias("a"),
+        F.try_divide(F.col("_nb") + 1, F.lit(float(docs.get(b, 0)))).alias("b"),
     )

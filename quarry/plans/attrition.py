@@ -385,10 +385,12 @@ def associated_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combine_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     df = employees(spark, base_dir)
-    g = associated_groups(spark, base_dir).filter(F.col("variable").isin(NUMERICS) & F.col("partner").isin(NUMERICS)).collect()
+    g = associated_groups(spark, base_dir).filter(F.col("variable").isin(NUMERICS)).collect()
     groups: dict[str, list[str]] = {}
     for r in g:
-        groups.setdefault(r["variable"], [r["variable"]]).append(r["partner"])
+        group = groups.setdefault(r["variable"], [r["variable"]])  # alone if all its partners are categorical
+        if r["partner"] in NUMERICS:
+            group.append(r["partner"])
     s = scaled(df)
     if not groups:
         return s.select(KEY, F.lit(None).cast("string").alias("group_name"), F.lit(None).cast("double").alias("total"), F.lit(None).cast("double").alias("product")).limit(0)
@@ -449,7 +451,7 @@ def categorical_pca(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame
     for comp in range(len(order)):
         for col in cols:
             m = F.create_map(*[x for (cc, level), i in index.items() if cc == col for x in (F.lit(level), F.lit(float(quant[i, comp])))])
-            loading_aggs.append(F.corr(F.try_element_at(m, F.col(col)), F.col(f"s{comp + 1}")).alias(f"l_{comp}_{col}"))
+            loading_aggs.append(_correlation(F.try_element_at(m, F.col(col)), F.col(f"s{comp + 1}")).alias(f"l_{comp}_{col}"))
     lrow = scores.agg(*loading_aggs).first()
     for comp in range(len(order)):
         for col in cols:
@@ -534,6 +536,12 @@ def fit_member(name: str, train: DataFrame, feats: list[str], seed: int = 7, par
     raise ValueError(name)
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation; NULL if either side is constant."""
+    y = F.when(x.isNotNull(), y)
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def _early_stopping_iterations(train: DataFrame, feats: list[str], hidden: int, seed: int, budgets=(50, 100, 200, 400)) -> int:
     """The gradient-descent budget with the best two-fold cross-validated AUC on training rows.
 
@@ -816,7 +824,8 @@ def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int =
     """Bayesian optimisation of member settings and softmax ensemble weights.
 
     Each trial fits the bagged ensemble on k - 1 folds and scores the held-out
-    fold (accuracy); the next trial maximises expected improvement under a
+    one, for every fold in turn (mean accuracy); the network's training budget is
+    chosen once, on training rows, and shared by all fits.  The next trial maximises expected improvement under a
     Gaussian-process surrogate fitted to the trial table (a trials x parameters
     problem).  The best trial is refitted on all training rows and reported last.
     """
@@ -825,21 +834,22 @@ def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int =
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
     train = data.filter(~F.col("_test"))
-    folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).withColumn("_test", F.col("fold") == 0).cache()
+    folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
+    budget = _early_stopping_iterations(train, feats, 100, seed)
     bounds = np.array([[10, 80], [2, 8], [0.05, 0.5], [-2, 2], [-2, 2], [-2, 2], [-2, 2], [-2, 2]], dtype=float)
     rng = np.random.default_rng(seed)
     xs, ys = [], []
 
     def settings(x):
-        params = {"random_forest": {"trees": int(round(x[0])), "depth": 10}, "boosted_trees": {"rounds": 20, "depth": int(round(x[1])), "rate": float(x[2])}}
+        params = {"random_forest": {"trees": int(round(x[0])), "depth": 10}, "boosted_trees": {"rounds": 20, "depth": int(round(x[1])), "rate": float(x[2])}, "neural_network": {"max_iter": budget}}
         return params, softmax_weights(x[3:], MEMBERS)
 
     for t in range(trials):
         x = bounds[:, 0] + rng.random(len(bounds)) * (bounds[:, 1] - bounds[:, 0]) if t < 2 else expected_improvement_next(np.array(xs), np.array(ys), bounds, rng)
         params, weights = settings(x)
-        pred = bagged_predictions(folded, feats, None, weights, params, seed=200 + t)
+        scores = [_accuracy(bagged_predictions(folded.withColumn("_test", F.col("fold") == f), feats, None, weights, params, seed=200 + t)) for f in range(k)]
         xs.append(list(x))
-        ys.append(_accuracy(pred))
+        ys.append(float(np.mean(scores)))
     best = int(np.argmax(ys))
     params, weights = settings(np.array(xs[best]))
     final = bagged_predictions(data, feats, None, weights, params, seed=300)

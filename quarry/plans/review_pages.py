@@ -81,7 +81,7 @@ def manifest(pages: DataFrame, per_page: int = REVIEWS_PER_PAGE) -> DataFrame:
     """
     first = pages.filter(F.col("url").endswith("pageNumber=1"))
     lists = select_text(first, {"banner": REVIEW_SELECTORS["banner"]}, keep=("page_id", "url"))
-    toks = F.transform(F.split(F.trim(F.coalesce(F.element_at("banner", 1), F.lit(""))), r"\s+"), lambda t: F.replace(t, F.lit(","), F.lit("")))
+    toks = F.transform(F.split(F.trim(F.coalesce(F.try_element_at("banner", F.lit(1)), F.lit(""))), r"\s+"), lambda t: F.replace(t, F.lit(","), F.lit("")))
     digits = F.filter(toks, lambda t: t.rlike(r"^[0-9]+$"))
     n = F.when(F.size(digits) > 0, F.element_at(digits, -1).cast("long"))
     base = lists.select(F.substring_index("url", "?", 1).alias("product_url"), n.alias("n")).filter(F.col("n").isNotNull())

@@ -363,7 +363,7 @@ def removed_duplicates(rows: DataFrame) -> DataFrame:
 
 def trending_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the deduplication removes: all but one most viewed row per key."""
-    return removed_duplicates(valid_rows(table(spark, base_dir, "trending_rows")))
+    return removed_duplicates(table(spark, base_dir, "trending_rows").filter(not_sentinel("video_id", "#NAME?")))
 
 
 def top3_sports_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -580,7 +580,7 @@ WHERE rn > 1
 # (US_trending_data-00001.csv, ...).  Quoted titles may hold line breaks, so each
 # file is parsed whole by one task; large countries are landed as many parts so
 # the scan spreads over as many tasks.
-TRENDING_FILES = "*_trending_data*.csv"
+TRENDING_FILES = "*_trending_data{,-[0-9]*}.csv"
 CATEGORY_FILES = "*_category_id.json"
 
 # Column types of the staged trending CSV files, in file order.
