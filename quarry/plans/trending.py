@@ -26,7 +26,9 @@ from quarry.operators.ranking import (
     leaders,
     rank_global,
     rank_within,
+    top_per_group,
 )
+from quarry.session import work_dir
 from quarry.sources.staged import NULL_TOKENS, null_if_token
 from quarry.tables import table
 
@@ -239,42 +241,48 @@ def title_keyword_videos(clean: DataFrame, keyword: str) -> DataFrame:
 def peak_per_month(clean: DataFrame) -> DataFrame:
     """Every row holding the maximum views of its (country, month), with its likes percentage.
 
-    The maxima come from a partially combined aggregate (one row per country and
-    month) joined back to the rows, so no single task has to hold a whole month.
-    The maxima are computed inside the same query, so adaptive execution measures
-    them at run time and broadcasts them when they fit its threshold; a separate
-    size check would compute the deduplication twice.
+    Spark keeps only each partition's leading rows of a month before the shuffle
+    (``WindowGroupLimit``), so no task has to hold a whole month.
     """
-    ym = F.date_format("trending_date", "yyyy-MM-01")
-    df = clean.select(
-        "country", ym.alias("year_month"), "video_id", "trending_date", "title", "channeltitle",
-        "category_title", "view_count", "likes",
-    )
-    peaks = df.groupBy("country", "year_month").agg(F.max("view_count").alias("view_count"))
-    top = df.join(peaks, ["country", "year_month", "view_count"], "left_semi")
-    return top.select(
+    rows = clean.filter(F.col("view_count").isNotNull()).withColumn("year_month", F.date_format("trending_date", "yyyy-MM-01"))
+    return top_per_group(rows, ["country", "year_month"], "view_count", 1).select(
         "country", "year_month", "video_id", "trending_date", "title", "channeltitle", "category_title",
         "view_count", percent_half_up("likes", "view_count").alias("likes_ratio"),
     ).orderBy("country", "year_month", "video_id", "trending_date")
 
 
-def leader_share(clean: DataFrame) -> DataFrame:
-    """Share of each country's distinct videos held by the globally leading category (ties all lead)."""
-    per_title = clean.groupBy("category_title").agg(F.countDistinct("video_id").alias("_n"))
-    lead = leaders(per_title, "_n").select("category_title")
-    cat = (
-        clean.join(F.broadcast(lead), "category_title", "left_semi")
-        .groupBy("country", "category_title")
-        .agg(F.countDistinct("video_id").alias("total_category_video"))
-    )
-    country = clean.groupBy("country").agg(F.countDistinct("video_id").alias("total_country_video"))
-    out = cat.join(country, "country")
-    return out.select(
+def category_videos(clean: DataFrame) -> DataFrame:
+    """Distinct (country, category_title, video_id), stored once so that reports on it do not repeat the deduplication."""
+    out = work_dir(clean.sparkSession, "category-videos")
+    clean.select("country", "category_title", "video_id").distinct().write.parquet(out)
+    return clean.sparkSession.read.parquet(out)
+
+
+def category_shares(videos: DataFrame) -> DataFrame:
+    """Distinct videos of each category in each country and their share of the country's videos."""
+    cat = videos.groupBy("country", "category_title").agg(F.countDistinct("video_id").alias("total_category_video"))
+    country = videos.groupBy("country").agg(F.countDistinct("video_id").alias("total_country_video"))
+    return cat.join(country, "country").select(
         "country", "category_title", "total_category_video", "total_country_video",
         percent_half_up("total_category_video", "total_country_video").alias("percentage"),
+    )
+
+
+def leader_share(videos: DataFrame) -> DataFrame:
+    """Share of each country's distinct videos held by the globally leading category (ties all lead)."""
+    per_title = videos.groupBy("category_title").agg(F.countDistinct("video_id").alias("_n"))
+    lead = leaders(per_title, "_n").select("category_title")
+    return category_shares(videos).join(F.broadcast(lead), "category_title", "left_semi").select(
+        "country", "category_title", "total_category_video", "total_country_video", "percentage"
     ).orderBy("country", "category_title")
 
 
+def own_leader_share(videos: DataFrame) -> DataFrame:
+    """Share of each country's distinct videos held by the country's own leading category (ties all lead)."""
+    titled = category_shares(videos).filter(F.col("category_title").isNotNull())
+    return top_per_group(titled, ["country"], "total_category_video", 1).drop("rk").orderBy("country", "category_title")
+
+
 def top_channels(clean: DataFrame) -> DataFrame:
     """Channel titles tied for the most distinct videos (NULL titles form one group)."""
     per = clean.groupBy("channeltitle").agg(F.countDistinct("video_id").alias("total_distinct_video"))
@@ -379,7 +387,12 @@ def monthly_top_video(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_category_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return leader_share(load_clean(spark, base_dir))
+    return leader_share(category_videos(load_clean(spark, base_dir)))
+
+
+def country_leading_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's own leading category with its share of the country's distinct videos."""
+    return own_leader_share(category_videos(load_clean(spark, base_dir)))
 
 
 def top_channel_by_videos(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -504,6 +517,17 @@ SELECT cat.country, category_title, total_category_video, total_country_video,
 FROM cat JOIN ctry ON cat.country = ctry.country
 """
 
+COUNTRY_LEADING_CATEGORY_SQL = CLEAN_TRENDING_SQL + """
+, cat AS (SELECT country, category_title, count(DISTINCT video_id) AS total_category_video FROM clean GROUP BY ALL),
+ctry AS (SELECT country, count(DISTINCT video_id) AS total_country_video FROM clean GROUP BY country)
+SELECT cat.country, category_title, total_category_video, total_country_video,
+       CAST(CAST((2 * total_category_video * 10000 + total_country_video) // (2 * total_country_video) AS DECIMAL(9, 0))
+            / 100 AS DECIMAL(7, 2)) AS percentage
+FROM cat JOIN ctry ON cat.country = ctry.country
+WHERE category_title IS NOT NULL AND total_category_video =
+      (SELECT max(total_category_video) FROM cat c WHERE c.country = cat.country AND c.category_title IS NOT NULL)
+"""
+
 TOP_CHANNEL_BY_VIDEOS_SQL = CLEAN_TRENDING_SQL + """
 , per AS (SELECT channeltitle, count(DISTINCT video_id) AS total_distinct_video FROM clean GROUP BY channeltitle)
 SELECT * FROM per WHERE total_distinct_video = (SELECT max(total_distinct_video) FROM per)

@@ -23,6 +23,7 @@ CASES = {
     "bts_title_videos": (trending.bts_title_videos, trending.BTS_TITLE_VIDEOS_SQL),
     "monthly_top_video": (trending.monthly_top_video, trending.MONTHLY_TOP_VIDEO_SQL),
     "top_category_share": (trending.top_category_share, trending.TOP_CATEGORY_SHARE_SQL),
+    "country_leading_category": (trending.country_leading_category, trending.COUNTRY_LEADING_CATEGORY_SQL),
     "top_channel_by_videos": (trending.top_channel_by_videos, trending.TOP_CHANNEL_BY_VIDEOS_SQL),
     "category_row_ranks": (trending.category_row_ranks, trending.CATEGORY_ROW_RANKS_SQL),
     "category_video_ranks": (trending.category_video_ranks, trending.CATEGORY_VIDEO_RANKS_SQL),
