@@ -7,8 +7,11 @@ the JVM.  Probabilities come back as plain double columns via
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -18,10 +21,23 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = "_features"
+T = TypeVar("T")
+
+
+def concurrently(fits: Sequence[Callable[[], T]], parallelism: int = 8) -> list[T]:
+    """Results of independent fits, up to ``parallelism`` at a time.
+
+    A fit is a long chain of short Spark jobs; running several at once lets the
+    executors work on one while another is between jobs.
+    """
+    in_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPool(max(1, min(parallelism, len(fits)))) as pool:
+        waiting = [pool.apply_async(in_session(f)) for f in fits]
+        return [w.get() for w in waiting]
 
 
 def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:

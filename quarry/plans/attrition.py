@@ -10,7 +10,9 @@ Bayes, which is a per-class moment table computed with one aggregation.
 
 from __future__ import annotations
 
+import json
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_hex, hash_unit
 from quarry.operators.encoding import equal_width_bin, label_codes, levels, min_max_columns, minmax_params, one_hot, zscore_columns, zscore_params
+from quarry.operators.ensemble import BaggedEnsemble, BaggedEnsembleModel, with_member_scores
 from quarry.operators.features import (
     fit_yeo_johnson,
     isolation_forest,
@@ -31,10 +34,11 @@ from quarry.operators.features import (
     yeo_johnson_passes,
 )
 from quarry.operators.metrics import auc, information_criteria, precision_recall_curve, roc_curve
-from quarry.operators.models import assemble, boosted_trees, fit_logistic, neural_network, p_one, random_forest
+from quarry.operators.models import assemble, boosted_trees, concurrently, fit_logistic, neural_network, p_one, random_forest
 from quarry.operators.profile import column_extremes, numeric_summary, value_counts
 from quarry.operators.sampling import bootstrap, contiguous_folds, upsample_minority
 from quarry.operators.stats import chi_square_vs, levene_pairs, pair_counts, spearman_pairs
+from quarry.operators.tuning import expected_improvement_next, softmax_weights
 from quarry.session import work_dir
 from quarry.tables import table
 
@@ -262,7 +266,7 @@ def yeo_johnson_values(spark: SparkSession, base_dir: str, passes: int = 2) -> D
 
 def kmeans_elbow(spark: SparkSession, base_dir: str, k_max: int = 49) -> DataFrame:
     s = scaled(employees(spark, base_dir))
-    train = s.join(training(employees(spark, base_dir)).select(KEY), KEY, "left_semi").cache()
+    train = training(s).cache()
     distinct = train.select(*NUMERICS).distinct().count()
     rows = [(1, total_sum_of_squares(train, NUMERICS))]
     for k in range(2, min(k_max, distinct) + 1):
@@ -277,7 +281,7 @@ def kmeans_elbow(spark: SparkSession, base_dir: str, k_max: int = 49) -> DataFra
 def cluster_features(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     df = employees(spark, base_dir)
     s = scaled(df)
-    train = s.join(training(df).select(KEY), KEY, "left_semi")
+    train = training(s)
     model = kmeans(train, NUMERICS, k)
     idx, dist = nearest_centroid(NUMERICS, [list(c) for c in model.clusterCenters()])
     return s.select(KEY, idx.alias("cluster"), dist.alias("distance"))
@@ -286,7 +290,7 @@ def cluster_features(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
 def pca_scores(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
     df = employees(spark, base_dir)
     s = scaled(df)
-    train = s.join(training(df).select(KEY), KEY, "left_semi")
+    train = training(s)
     mean, vals, comps = pca_fit(train, NUMERICS)
     total = float(vals.sum())
     entries = [
@@ -311,7 +315,7 @@ def chi_weighted_score(spark: SparkSession, base_dir: str) -> DataFrame:
     df = employees(spark, base_dir)
     w = chi_weights(df)
     s = scaled(df).withColumn("_raw", dot(NUMERICS, [w[c] for c in NUMERICS]))
-    lo, hi = s.join(training(df).select(KEY), KEY, "left_semi").agg(F.min("_raw"), F.max("_raw")).first()
+    lo, hi = training(s).agg(F.min("_raw"), F.max("_raw")).first()
     score = F.lit(0.0) if hi == lo else (F.col("_raw") - F.lit(lo)) / F.lit(hi - lo)
     return s.select(KEY, score.alias("score"))
 
@@ -319,7 +323,7 @@ def chi_weighted_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def lda_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     df = employees(spark, base_dir)
     s = scaled(df)
-    train = s.join(training(df).select(KEY), KEY, "left_semi")
+    train = training(s)
     mean, w = lda_direction(train, NUMERICS, LABEL, POSITIVE)
     return s.select(KEY, dot(NUMERICS, w, mean).alias("ld1"))
 
@@ -466,74 +470,60 @@ def categorical_pca(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame
 # ---------------------------------------------------------------- models
 
 
-def gaussian_nb_predictions(data: DataFrame, feats: list[str], train_filter: Column, test_filter: Column) -> DataFrame:
-    """Gaussian naive Bayes from per-class means and population variances.
+def fit_gaussian_nb(train: DataFrame, feats: list[str]):
+    """Gaussian naive Bayes from per-class means and population variances; returns a scorer of rows.
 
     Each variance is increased by 1e-9 x the largest feature variance over all
-    training rows, so constant features stay finite.  Features are unpivoted
-    once; the per-(class, feature) parameter table (sized by classes x features)
-    is broadcast and each test row's log density is summed by a grouped
-    aggregation.
+    training rows, so constant features stay finite.  The moments (classes x
+    features) are the model; scoring is one expression per row without a shuffle.
+    Missing feature values are left out of both.
     """
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in feats])
-    marked = data.select(KEY, "attrition_flag", train_filter.alias("_fit"), test_filter.alias("_score"), F.explode(entries).alias("e"))
-    marked = marked.select(KEY, "attrition_flag", "_fit", "_score", "e.feature", "e.x")
-    train = marked.filter("_fit")
-    params = train.groupBy("attrition_flag", "feature").agg(F.avg("x").alias("mu"), F.var_pop("x").alias("var"))
-    eps = 1e-9 * (train.groupBy("feature").agg(F.var_pop("x").alias("v")).agg(F.max("v")).first()[0] or 0.0)
-    priors = {r["attrition_flag"]: r["count"] for r in data.filter(train_filter).groupBy("attrition_flag").count().collect()}
-    total = sum(priors.values())
-    classes = sorted(priors)
-    params = params.select(
-        F.col("attrition_flag").alias("_cls"), "feature", "mu", (F.col("var") + F.lit(eps)).alias("var")
-    )
-    test = marked.filter("_score")
-    dens = test.join(F.broadcast(params), "feature").select(
-        KEY, "attrition_flag", "_cls",
-        (F.lit(-0.5) * F.log(F.lit(2 * math.pi) * F.col("var")) - (F.col("x") - F.col("mu")) ** 2 / (2 * F.col("var"))).alias("_ld"),
-    )
-    prior_map = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(math.log(priors[c] / total)))])
-    per = dens.groupBy(KEY, "attrition_flag").agg(
-        *[F.sum(F.when(F.col("_cls") == c, F.col("_ld"))).alias(f"_s{c}") for c in classes]
-    )
-    s0 = (F.col("_s0") + F.element_at(prior_map, F.lit(0))) if 0 in classes else F.lit(float("-inf"))
-    s1 = (F.col("_s1") + F.element_at(prior_map, F.lit(1))) if 1 in classes else F.lit(float("-inf"))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(s0 - s1))
-    out = per.select(KEY, "attrition_flag", p.alias("p_yes"))
-    return out.withColumn("predicted", (F.col("p_yes") > 0.5).cast("int"))
+    moments = [f(F.col(c).cast("double")).alias(f"{n}{i}") for i, c in enumerate(feats) for n, f in (("mu", F.avg), ("var", F.var_pop))]
+    per_class = {r["attrition_flag"]: r for r in train.groupBy("attrition_flag").agg(F.count("*").alias("n"), *moments).collect()}
+    spread = train.agg(*[F.var_pop(F.col(c).cast("double")) for c in feats]).first()
+    eps = 1e-9 * max((v for v in spread if v is not None), default=0.0)
+    total = sum(r["n"] for r in per_class.values())
 
+    def log_joint(cls: int) -> Column:
+        if cls not in per_class:
+            return F.lit(float("-inf"))
+        r = per_class[cls]
+        known = [(c, r[f"mu{i}"], r[f"var{i}"] + eps) for i, c in enumerate(feats) if r[f"mu{i}"] is not None]
+        known = [(c, mu, var) for c, mu, var in known if var > 0]
+        prior = math.log(r["n"] / total) - 0.5 * sum(math.log(2 * math.pi * var) for _, _, var in known)
+        x = F.array(*[F.col(c).cast("double") for c, _, _ in known])
+        mu, scale = F.lit([m for _, m, _ in known]), F.lit([math.sqrt(2 * v) for _, _, v in known])
+        z = F.zip_with(F.zip_with(x, mu, lambda v, m: v - m), scale, lambda d, w: d / w)
+        return F.aggregate(z, F.lit(prior), lambda acc, v: acc - F.coalesce(v * v, F.lit(0.0)))
 
-def _scored(model, test: DataFrame, feats: list[str]) -> DataFrame:
-    out = p_one(model, test, feats, "p_yes").select(KEY, "attrition_flag", "p_yes")
-    return out.withColumn("predicted", (F.col("p_yes") > 0.5).cast("int"))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(log_joint(0) - log_joint(1)))
+    return lambda rows: _decided(rows.withColumn("p_yes", p))
+
+
+def _decided(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted", (F.col("p_yes") > 0.5).cast("int"))
 
 
 def fit_member(name: str, train: DataFrame, feats: list[str], seed: int = 7, params: dict | None = None):
-    """Fit one ensemble member on ``train`` and return a scorer of test rows."""
+    """Fit one ensemble member on ``train``; the scorer it returns adds ``p_yes`` and ``predicted`` to rows."""
     params = params or {}
-    data = assemble(train, feats).withColumn("_y", F.col("attrition_flag").cast("double"))
+    if name == "gaussian_naive_bayes":
+        return fit_gaussian_nb(train, feats)
     if name == "logistic":
         model = fit_logistic(train, feats, "attrition_flag", "l2", params.get("C", 1.0))
-        return lambda t: _scored(model, t, feats)
-    if name == "random_forest":
-        model = random_forest("_y", seed=seed, trees=params.get("trees", 100), depth=params.get("depth", 30)).fit(data)
-        return lambda t: _scored(model, t, feats)
-    if name == "boosted_trees":
-        model = boosted_trees("_y", seed=seed, rounds=params.get("rounds", 100), depth=params.get("depth", 6), rate=params.get("rate", 0.3)).fit(data)
-        return lambda t: _scored(model, t, feats)
-    if name == "neural_network":
-        iters = params.get("max_iter") or _early_stopping_iterations(train, feats, params.get("hidden", 100), seed)
-        model = neural_network("_y", len(feats), hidden=params.get("hidden", 100), seed=seed, max_iter=iters).fit(data)
-        return lambda t: _scored(model, t, feats)
-    if name == "gaussian_naive_bayes":
-        marked = train.withColumn("_fit", F.lit(True))
-
-        def score(t):
-            both = marked.unionByName(t.withColumn("_fit", F.lit(False)), allowMissingColumns=True)
-            return gaussian_nb_predictions(both, feats, F.col("_fit"), ~F.col("_fit"))
-
-        return score
-    raise ValueError(name)
+    else:
+        if name == "random_forest":
+            learner = random_forest("_y", seed=seed, trees=params.get("trees", 100), depth=params.get("depth", 30))
+        elif name == "boosted_trees":
+            learner = boosted_trees("_y", seed=seed, rounds=params.get("rounds", 100), depth=params.get("depth", 6), rate=params.get("rate", 0.3))
+        elif name == "neural_network":
+            hidden = params.get("hidden", 100)
+            budget = params.get("max_iter") or early_stopping_budget(train, feats, hidden, seed)
+            learner = neural_network("_y", len(feats), hidden=hidden, seed=seed, max_iter=budget)
+        else:
+            raise ValueError(name)
+        model = learner.fit(assemble(train, feats).select("_features", F.col("attrition_flag").cast("double").alias("_y")))
+    return lambda rows: _decided(p_one(model, rows, feats, "p_yes"))
 
 
 def _correlation(x: Column, y: Column) -> Column:
@@ -542,36 +532,40 @@ def _correlation(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
-def _early_stopping_iterations(train: DataFrame, feats: list[str], hidden: int, seed: int, budgets=(50, 100, 200, 400)) -> int:
+def early_stopping_budget(train: DataFrame, feats: list[str], hidden: int, seed: int, budgets=(50, 100, 200, 400)) -> int:
     """The gradient-descent budget with the best two-fold cross-validated AUC on training rows.
 
     The perceptron has no weight penalty, so stopping early is its regulariser;
     the choice never looks at test rows.
     """
-    from quarry.functions.scalars import hash_unit
-
-    fold = hash_unit("nn-validation", KEY) % 2
-    scores = {b: [] for b in budgets}
-    for f in (0, 1):
-        fit_rows = assemble(train.filter(fold != f), feats).withColumn("_y", F.col("attrition_flag").cast("double")).cache()
-        val = train.filter(fold == f).cache()
-        if fit_rows.select("_y").distinct().count() < 2 or val.select("attrition_flag").distinct().count() < 2:
-            continue
-        for b in budgets:
-            model = neural_network("_y", len(feats), hidden=hidden, seed=seed, max_iter=b).fit(fit_rows)
-            scores[b].append(auc(_scored(model, val, feats), "attrition_flag", "p_yes"))
-    means = {b: sum(v) / len(v) for b, v in scores.items() if v}
-    return max(means, key=lambda b: (means[b], -b)) if means else budgets[1]
+    rows = train.withColumn("_half", hash_unit("nn-validation", KEY) % 2).cache()
+    classes = rows.groupBy("_half").agg(F.countDistinct("attrition_flag").alias("n")).collect()
+    if sorted(r["n"] for r in classes) != [2, 2]:
+        rows.unpersist()
+        return budgets[1]
+
+    def score(budget: int, half: int) -> float:
+        fitted = fit_member("neural_network", rows.filter(F.col("_half") != half), feats, seed, {"hidden": hidden, "max_iter": budget})
+        return auc(fitted(rows.filter(F.col("_half") == half)), "attrition_flag", "p_yes")
+
+    trials = [(b, half) for b in budgets for half in (0, 1)]
+    scores = concurrently([partial(score, *t) for t in trials])
+    rows.unpersist()
+    means = {b: float(np.mean([v for (t, _), v in zip(trials, scores) if t == b])) for b in budgets}
+    return max(means, key=lambda b: (means[b], -b))
 
 
 MEMBERS = ["logistic", "random_forest", "boosted_trees", "gaussian_naive_bayes", "neural_network"]
 
 
+PREDICTION = [KEY, "attrition_flag", "p_yes", "predicted"]
+
+
 def _member_predictions(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
     scorer = fit_member(name, data.filter(~F.col("_test")), feats)
-    return scorer(data.filter(F.col("_test")))
+    return scorer(data.filter(F.col("_test"))).select(*PREDICTION)
 
 
 def random_forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -587,8 +581,7 @@ def neural_network_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gaussian_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
-    data, feats = model_table(employees(spark, base_dir))
-    return gaussian_nb_predictions(data, feats, ~F.col("_test"), F.col("_test"))
+    return _member_predictions(spark, base_dir, "gaussian_naive_bayes")
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -601,29 +594,23 @@ def precision_recall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def information_criterion(spark: SparkSession, base_dir: str) -> DataFrame:
     data, feats = model_table(employees(spark, base_dir))
-    pred = gaussian_nb_predictions(data, feats, ~F.col("_test"), F.col("_test"))
+    pred = fit_member("gaussian_naive_bayes", data.filter(~F.col("_test")), feats)(data.filter(F.col("_test")))
     return information_criteria(pred, "attrition_flag", "p_yes", len(feats))
 
 
-def bagged_predictions(data: DataFrame, feats: list[str], out_dir: str | None = None, weights: dict | None = None, params: dict | None = None, seed: int = 100) -> DataFrame:
-    """Every member fitted on its own bootstrap of the training rows; weighted hard vote.
+def bagged_model(train: DataFrame, feats: list[str], weights: dict | None = None, params: dict | None = None, seed: int = 100) -> BaggedEnsembleModel:
+    """Every member fitted on its own bootstrap of ``train``; their weighted hard votes decide."""
+    params = params or {}
+    members = {m: (lambda rows, s, m=m: fit_member(m, rows, feats, s, params.get(m))) for m in MEMBERS}
+    return BaggedEnsemble(members, KEY, "attrition_flag", weights, seed).fit(train)
 
-    With ``out_dir`` each member's test predictions are written there first.
-    """
-    from quarry.operators.ensemble import BaggedEnsemble
 
-    params = params or {}
-    members = {name: (lambda n: lambda rows, s: fit_member(n, rows, feats, seed=s, params=params.get(n)))(name) for name in MEMBERS}
-    model = BaggedEnsemble(members, KEY, "attrition_flag", weights, seed).fit(data.filter(~F.col("_test")))
-    test = data.filter(F.col("_test")).cache()
-    preds = model.member_predictions(test)
-    if out_dir:
-        stored = {}
-        for name, p in preds.items():
-            p.write.parquet(f"{out_dir}/members/{name}")
-            stored[name] = data.sparkSession.read.parquet(f"{out_dir}/members/{name}")
-        preds = stored
-    return model.combine(preds).select(KEY, "attrition_flag", "n_votes", "p_pooled", "predicted")
+def bagged_predictions(data: DataFrame, feats: list[str], out_dir: str, **settings) -> DataFrame:
+    """The ensemble's test predictions; those of each member are kept in ``out_dir``/members."""
+    model = bagged_model(data.filter(~F.col("_test")), feats, **settings)
+    model.member_predictions(data.filter(F.col("_test"))).write.parquet(f"{out_dir}/members")
+    kept = data.sparkSession.read.parquet(f"{out_dir}/members")
+    return model.combine(kept).select(KEY, "attrition_flag", "n_votes", "p_pooled", "predicted")
 
 
 def bagged_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -754,46 +741,52 @@ def _accuracy(df: DataFrame, pred: str = "predicted") -> float:
     return float(v) if v is not None else float("nan")
 
 
-def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    """Five members and four ensembles: k-fold CV accuracy, test accuracy and AUC."""
+def ensemble_rules() -> dict[str, tuple[Column, Column]]:
+    """(probability, decision) of each way to pool the members' ``p_`` and ``y_`` columns."""
+    n = len(MEMBERS)
+    votes = sum((F.col(f"y_{m}") for m in MEMBERS), F.lit(0))
+    pooled = sum((F.col(f"p_{m}") for m in MEMBERS), F.lit(0.0)) / n
+    odds = sum((F.log(F.col(f"p_{m}") + 1e-9) - F.log(1 - F.col(f"p_{m}") + 1e-9) for m in MEMBERS), F.lit(0.0))
+    return {
+        "hard_vote": (votes / n, votes > n / 2),
+        "mean_probability": (pooled, pooled > 0.5),
+        "log_probability_sum": (1 / (1 + F.exp(-odds)), odds > 0),
+        "log_probability_mean": (1 / (1 + F.exp(-odds / n)), odds / n > 0),
+    }
+
+
+def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Five members and four ensembles: k-fold CV accuracy, test accuracy and AUC.
+
+    The network's training budget is chosen once, on training rows, and shared by its fits.
+    """
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
     train = data.filter(~F.col("_test"))
-    test = data.filter(F.col("_test"))
     folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
+    params = {"neural_network": {"max_iter": early_stopping_budget(train, feats, 100, 7)}}
+    # Part k is the held-out test set, scored by members fitted on all training rows.
+    parts = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)) for f in range(k)]
+    parts.append((train, data.filter(F.col("_test"))))
+    fits = [partial(fit_member, m, rows, feats, params=params.get(m)) for rows, _ in parts for m in MEMBERS]
+    scorers = concurrently(fits)
+    scored = None
+    for f, (_, held_out) in enumerate(parts):
+        mine = dict(zip(MEMBERS, scorers[f * len(MEMBERS):]))
+        part = with_member_scores(held_out, mine).select(F.lit(f).alias("part"), "attrition_flag", *[f"{c}_{m}" for m in MEMBERS for c in ("p", "y")])
+        scored = part if scored is None else scored.unionByName(part)
+    out = work_dir(spark, "attrition-comparison")
+    scored.write.parquet(out)
+    scored = spark.read.parquet(out)
+
+    models = {m: (F.col(f"p_{m}"), F.col(f"y_{m}") == 1) for m in MEMBERS} | ensemble_rules()
+    hits = [F.avg((decision.cast("int") == F.col("attrition_flag")).cast("double")).alias(m) for m, (_, decision) in models.items()]
+    accuracy = {r["part"]: r for r in scored.groupBy("part").agg(*hits).collect()}
     rows = []
-    member_test = {}
-    for name in MEMBERS:
-        cv_parts = []
-        for f in range(k):
-            scorer = fit_member(name, folded.filter(F.col("fold") != f), feats)
-            cv_parts.append(_accuracy(scorer(folded.filter(F.col("fold") == f))))
-        scored = fit_member(name, train, feats)(test).cache()
-        member_test[name] = scored
-        rows.append((name, float(np.mean(cv_parts)), _accuracy(scored), auc(scored, "attrition_flag", "p_yes")))
-    joined = None
-    for name, s in member_test.items():
-        s = s.select(KEY, "attrition_flag", F.col("p_yes").alias(f"p_{name}"), F.col("predicted").alias(f"y_{name}"))
-        joined = s if joined is None else joined.join(s.drop("attrition_flag"), KEY)
-    votes = sum((F.col(f"y_{m}") for m in MEMBERS), F.lit(0))
-    pooled = sum((F.col(f"p_{m}") for m in MEMBERS), F.lit(0.0)) / len(MEMBERS)
-    logsum = sum((F.log(F.col(f"p_{m}") + 1e-9) for m in MEMBERS), F.lit(0.0))
-    logsum0 = sum((F.log(1 - F.col(f"p_{m}") + 1e-9) for m in MEMBERS), F.lit(0.0))
-    ens = {
-        "hard_vote": (votes >= 3).cast("int"),
-        "mean_probability": (pooled > 0.5).cast("int"),
-        "log_probability_sum": (logsum > logsum0).cast("int"),
-        "log_probability_mean": (logsum / len(MEMBERS) > logsum0 / len(MEMBERS)).cast("int"),
-    }
-    scores = {
-        "hard_vote": votes / len(MEMBERS),
-        "mean_probability": pooled,
-        "log_probability_sum": F.lit(1.0) / (1 + F.exp(logsum0 - logsum)),
-        "log_probability_mean": F.lit(1.0) / (1 + F.exp((logsum0 - logsum) / len(MEMBERS))),
-    }
-    for name, pred in ens.items():
-        e = joined.select("attrition_flag", pred.alias("predicted"), scores[name].alias("p_yes")).cache()
-        rows.append((name, None, _accuracy(e), auc(e, "attrition_flag", "p_yes")))
+    for m, (p, _) in models.items():
+        cv = float(np.mean([accuracy[f][m] for f in range(k) if f in accuracy]))
+        test = scored.filter(F.col("part") == k).select("attrition_flag", p.alias("p_yes"))
+        rows.append((m, cv, accuracy[k][m], auc(test, "attrition_flag", "p_yes")))
     return spark.createDataFrame(rows, "model string, cv_accuracy double, test_accuracy double, auc double")
 
 
@@ -820,41 +813,66 @@ def attrition_modelling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step string, value double")
 
 
-def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, seed: int = 0) -> DataFrame:
+# Tuned settings with their ranges; the ensemble weights are the softmax of one score per member.
+TUNED = {
+    ("logistic", "log10_C"): (-2, 2),
+    ("random_forest", "trees"): (10, 100),
+    ("boosted_trees", "depth"): (2, 6),
+    ("boosted_trees", "rate"): (0.05, 0.5),
+    ("neural_network", "hidden"): (20, 150),
+} | {(m, "weight"): (-2, 2) for m in MEMBERS}
+
+
+def tuned_settings(x: np.ndarray, budget: int, rounds: int) -> tuple[dict, dict]:
+    """Member parameters and ensemble weights of one point in the ranges of ``TUNED``."""
+    v = dict(zip(TUNED, map(float, x)))
+    params = {
+        "logistic": {"C": 10 ** v["logistic", "log10_C"]},
+        "random_forest": {"trees": round(v["random_forest", "trees"])},
+        "boosted_trees": {"rounds": rounds, "depth": round(v["boosted_trees", "depth"]), "rate": v["boosted_trees", "rate"]},
+        "neural_network": {"hidden": round(v["neural_network", "hidden"]), "max_iter": budget},
+    }
+    return params, softmax_weights([v[m, "weight"] for m in MEMBERS], MEMBERS)
+
+
+def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, batch: int = 3, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
     """Bayesian optimisation of member settings and softmax ensemble weights.
 
     Each trial fits the bagged ensemble on k - 1 folds and scores the held-out
-    one, for every fold in turn (mean accuracy); the network's training budget is
-    chosen once, on training rows, and shared by all fits.  The next trial maximises expected improvement under a
+    one, for every fold (mean accuracy); the network's training budget is
+    chosen once, on training rows, and shared by all fits.  Trials run in batches:
+    the first batch is random; each later trial maximises expected improvement under a
     Gaussian-process surrogate fitted to the trial table (a trials x parameters
-    problem).  The best trial is refitted on all training rows and reported last.
+    problem).  The best trial is refitted on all training rows and reported last,
+    with its accuracy on the test rows.
     """
-    from quarry.operators.tuning import expected_improvement_next, softmax_weights
-
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
     train = data.filter(~F.col("_test"))
     folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
-    budget = _early_stopping_iterations(train, feats, 100, seed)
-    bounds = np.array([[10, 80], [2, 8], [0.05, 0.5], [-2, 2], [-2, 2], [-2, 2], [-2, 2], [-2, 2]], dtype=float)
+    budget = early_stopping_budget(train, feats, 100, seed)
+    bounds = np.array(list(TUNED.values()), dtype=float)
     rng = np.random.default_rng(seed)
-    xs, ys = [], []
 
-    def settings(x):
-        params = {"random_forest": {"trees": int(round(x[0])), "depth": 10}, "boosted_trees": {"rounds": 20, "depth": int(round(x[1])), "rate": float(x[2])}, "neural_network": {"max_iter": budget}}
-        return params, softmax_weights(x[3:], MEMBERS)
+    def accuracy(x: np.ndarray, fit_rows: DataFrame, held_out: DataFrame, fit_seed: int) -> float:
+        params, weights = tuned_settings(x, budget, rounds)
+        return _accuracy(bagged_model(fit_rows, feats, weights, params, fit_seed).transform(held_out))
 
-    for t in range(trials):
-        x = bounds[:, 0] + rng.random(len(bounds)) * (bounds[:, 1] - bounds[:, 0]) if t < 2 else expected_improvement_next(np.array(xs), np.array(ys), bounds, rng)
-        params, weights = settings(x)
-        scores = [_accuracy(bagged_predictions(folded.withColumn("_test", F.col("fold") == f), feats, None, weights, params, seed=200 + t)) for f in range(k)]
-        xs.append(list(x))
-        ys.append(float(np.mean(scores)))
+    def trial(x: np.ndarray, t: int) -> float:
+        folds = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)) for f in range(k)]
+        return float(np.mean(concurrently([partial(accuracy, x, a, b, 200 + t) for a, b in folds])))
+
+    xs, ys = [], []
+    while len(ys) < trials:
+        # Trials still to be scored count as the worst seen, which keeps a batch's points apart.
+        for _ in range(min(batch, trials - len(ys))):
+            guesses = np.array(ys + [min(ys, default=0.0)] * (len(xs) - len(ys)))
+            xs.append(expected_improvement_next(np.array(xs), guesses, bounds, rng) if ys else rng.uniform(bounds[:, 0], bounds[:, 1]))
+        ys += concurrently([partial(trial, xs[t], t) for t in range(len(ys), len(xs))])
     best = int(np.argmax(ys))
-    params, weights = settings(np.array(xs[best]))
-    final = bagged_predictions(data, feats, None, weights, params, seed=300)
-    rows = [(i, "trial", float(ys[i]), str([round(v, 4) for v in xs[i]])) for i in range(len(ys))]
-    rows.append((len(ys), "refit_best", _accuracy(final), str([round(v, 4) for v in xs[best]])))
+    final = accuracy(xs[best], train, data.filter(F.col("_test")), 300)
+    tried = [(i, "trial", y, x) for i, (x, y) in enumerate(zip(xs, ys))] + [(trials, "refit_best", final, xs[best])]
+    rows = [(i, kind, y, json.dumps({" ".join(name): round(float(v), 4) for name, v in zip(TUNED, x)})) for i, kind, y, x in tried]
     return spark.createDataFrame(rows, "trial int, kind string, accuracy double, settings string")
 
 
