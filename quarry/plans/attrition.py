@@ -755,7 +755,7 @@ def ensemble_rules() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Five members and four ensembles: k-fold CV accuracy, test accuracy and AUC.
 
     The network's training budget is chosen once, on training rows, and shared by its fits.
@@ -835,13 +835,13 @@ def tuned_settings(x: np.ndarray, budget: int, rounds: int) -> tuple[dict, dict]
     return params, softmax_weights([v[m, "weight"] for m in MEMBERS], MEMBERS)
 
 
-def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, batch: int = 3, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
+def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
     """Bayesian optimisation of member settings and softmax ensemble weights.
 
     Each trial fits the bagged ensemble on k - 1 folds and scores the held-out
     one, for every fold (mean accuracy); the network's training budget is
-    chosen once, on training rows, and shared by all fits.  Trials run in batches:
-    the first batch is random; each later trial maximises expected improvement under a
+    chosen once, on training rows, and shared by all fits.  The first two trials
+    are random; each later one maximises expected improvement under a
     Gaussian-process surrogate fitted to the trial table (a trials x parameters
     problem).  The best trial is refitted on all training rows and reported last,
     with its accuracy on the test rows.
@@ -862,13 +862,11 @@ def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, batch: in
         folds = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)) for f in range(k)]
         return float(np.mean(concurrently([partial(accuracy, x, a, b, 200 + t) for a, b in folds])))
 
-    xs, ys = [], []
-    while len(ys) < trials:
-        # Trials still to be scored count as the worst seen, which keeps a batch's points apart.
-        for _ in range(min(batch, trials - len(ys))):
-            guesses = np.array(ys + [min(ys, default=0.0)] * (len(xs) - len(ys)))
-            xs.append(expected_improvement_next(np.array(xs), guesses, bounds, rng) if ys else rng.uniform(bounds[:, 0], bounds[:, 1]))
-        ys += concurrently([partial(trial, xs[t], t) for t in range(len(ys), len(xs))])
+    xs = [rng.uniform(bounds[:, 0], bounds[:, 1]) for _ in range(min(2, trials))]
+    ys = concurrently([partial(trial, x, t) for t, x in enumerate(xs)])
+    for t in range(len(xs), trials):
+        xs.append(expected_improvement_next(np.array(xs), np.array(ys), bounds, rng))
+        ys.append(trial(xs[-1], t))
     best = int(np.argmax(ys))
     final = accuracy(xs[best], train, data.filter(F.col("_test")), 300)
     tried = [(i, "trial", y, x) for i, (x, y) in enumerate(zip(xs, ys))] + [(trials, "refit_best", final, xs[best])]
