@@ -1,21 +1,23 @@
 """Score texts with a hierarchical Pitman-Yor language model learned from the whole corpus.
 
-A restaurant for each context seats the words that follow it, and each of its tables sends one customer to the parent
-restaurant, which all contexts share.  Contexts are classes of the word before, so their number is fixed while
-the words, and with them all counts, grow with the corpus.  Seating is sampled by Gibbs sweeps, and the
-predictive probabilities of several sweeps are averaged.
+Every word has a restaurant that seats the words following it, and each of its tables sends one customer to the parent
+restaurant, which all words share.  Restaurants, words and counts all grow with the corpus.  Seating is sampled by
+Gibbs sweeps, and the number of tables is averaged over several sweeps.
 
-A word lives in one group with all its counts, since the hash of a word picks its group.  Blocks of texts send each
-distinct (word, context) once, with its count, and get its probability back.
+Blocks of texts send each distinct pair (word before, word) once, with its count.  Pairs are dealt out on a grid of
+cells, rows by the word before and columns by the word, so that even the pairs of a very frequent word are spread over
+many cells.  The totals of a word are summed at one place, and blocks get the numbers of their pairs and words back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,105 +26,124 @@ from quarry.llm.blocks import packed, unpack, unpacked, write_blocks
 from quarry.llm.words import LOWER, word_bounds, word_hashes
 from quarry.session import work_dir
 
-CONTEXTS = 256
-#: Bytes of packed text whose words make a group.
-GROUP_BYTES = 8 << 20
+#: Bytes of packed text whose pairs make a cell.
+CELL_BYTES = 8 << 20
 SWEEPS, BURN_IN = 8, 3
-_END = np.uint64(0x5DEECE66D1234567)
-#: 48 bits tell the words of a group apart, at any size of the corpus; the zeros take no room when packed.
+STRENGTH = 1.0
+#: 48 bits tell words apart: of a billion words, four in a million share theirs.  The zeros take no room when packed.
 _KEPT = np.uint64(0xFFFFFFFFFFFF0000)
+#: The end of a text, which is also what comes before the next one.
+_END = np.uint64(0x5DEECE66D1234567) & _KEPT
 
 
-def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of every token of a block, and the number of the first of each text; texts end with a token."""
+def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every token of a block, and the number of the first of each text; texts end with a token."""
     data = LOWER[data]
     starts, ends, first = word_bounds(data, at)
-    words = np.insert(word_hashes(data, starts, ends), first[1:], _END) & _KEPT
-    first = first + np.arange(len(first))
-    before = np.zeros(len(words), np.int64)
-    before[1:] = (words[:-1] >> np.uint64(40)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
-    before[first[:-1]] = 0  # the start of a text is a context of its own
-    return words, before, first
+    return np.insert(word_hashes(data, starts, ends) & _KEPT, first[1:], _END), first + np.arange(len(first))
+
+
+def _place(words: np.ndarray, places: int) -> np.ndarray:
+    return ((words >> np.uint64(20)) % np.uint64(places)).astype(np.int64)
 
 
 @dataclass
-class _Asked:
-    """The distinct (word, context) pairs of a block, sorted by group, word and context."""
+class _Pairs:
+    """The distinct (word before, word) pairs of a block, sorted by cell, word before and word."""
 
-    pair: np.ndarray  # of each token, the number of its pair
+    number: np.ndarray  # of each token, the number of its pair
+    before: np.ndarray
     word: np.ndarray
-    context: np.ndarray
-    group: np.ndarray
+    cell: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, before: np.ndarray, groups: int) -> _Asked:
-        group = ((words >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((before, words, group))
-        w, c = words[order], before[order]
+    def of(cls, words: np.ndarray, grid: tuple[int, int]) -> _Pairs:
+        before = np.append(_END, words[:-1])
+        cell = _place(before, grid[0]) * grid[1] + _place(words, grid[1])
+        order = np.lexsort((words, before, cell))
+        b, w = before[order], words[order]
         new = np.ones(len(w), bool)
-        new[1:] = (w[1:] != w[:-1]) | (c[1:] != c[:-1])
-        pair = np.empty(len(w), np.int64)
-        pair[order] = np.cumsum(new) - 1
-        return cls(pair, w[new], c[new], group[order][new])
+        new[1:] = (w[1:] != w[:-1]) | (b[1:] != b[:-1])
+        number = np.empty(len(w), np.int64)
+        number[order] = np.cumsum(new) - 1
+        return cls(number, b[new], w[new], cell[order][new])
 
 
-@dataclass
-class Seating:
-    """What all groups share: discounts and strengths of both levels, and the totals of every restaurant."""
+def _distinct(words: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, sorted by place and word; their places; and the number of each token's word."""
+    found, number = np.unique(words, return_inverse=True)
+    place = _place(found, places)
+    order = np.argsort(place, kind="stable")
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], place[order], rank[number]
 
-    discount: float
-    root_discount: float
-    customers: np.ndarray  # by context
-    tables: np.ndarray
-    tokens: int = 0
-    words: int = 0
-    strength: float = 1.0
+
+def _cuts(place: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal places."""
+    cuts = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place)).tolist()
+    return zip(cuts[:-1], cuts[1:])
 
 
-def _sample_tables(count: np.ndarray, base: np.ndarray, context: np.ndarray, seating: Seating, tables: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Seat the customers of every (word, context) anew, given the parent's probabilities: how many tables they take.
+def _discount(once: float, twice: float) -> float:
+    return min(0.95, max(0.05, once / max(1.0, once + 2 * twice)))
+
+
+def _sample_tables(count: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Seat the customers of every pair anew, given the weight of a new table: how many tables they take.
 
     All pairs are seated side by side.  The first customers come one by one; later ones in growing parties that see
     the same tables, since one table more hardly changes the odds of the next.
     """
     out = np.minimum(count, 1)
-    new = (seating.strength + seating.discount * tables[context]) * base
     at, seated = np.flatnonzero(count > 1), 1
     while len(at):
         party = np.minimum(max(1, seated // 8), count[at] - seated)
-        old = np.maximum(seated - seating.discount * out[at], 1e-9)
+        old = np.maximum(seated - discount * out[at], 1e-9)
         out[at] += rng.binomial(party, new[at] / (new[at] + old))
         seated += max(1, seated // 8)
         at = at[count[at] > seated]
     return out
 
 
-def _predict(word: np.ndarray, context: np.ndarray, count: np.ndarray, seating: Seating, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Average probability of each (word, context) pair of a group over Gibbs sweeps, and the tables of each context.
+def _seat(before: np.ndarray, word: np.ndarray, count: np.ndarray, columns: int, seed: int) -> np.ndarray:
+    """Average number of tables of each pair of a cell over Gibbs sweeps.
 
-    ``word`` numbers the group's words.  Words without a count share one probability: that of any new word.
+    A cell has one of ``columns`` parts of its restaurants, and its tables stand for all tables: a restaurant has
+    ``columns`` times the tables seen here, and a word that many times less of the parent than of the cell.
     """
     rng = np.random.default_rng(seed)
-    n_words = int(word.max()) + 1 if len(word) else 0
-    own = np.bincount(context, count, CONTEXTS)
-    scale = seating.customers / np.maximum(own, 1)  # the group's part of a restaurant stands for the whole
-    known = np.bincount(word, count, n_words) > 0
-    total, kept = np.zeros(len(word)), np.zeros(CONTEXTS)
-    tables, parent_total = seating.tables.astype(float), max(1.0, float(seating.tables.sum()))
-    sent = np.bincount(word, np.minimum(count, 1), n_words)
+    tables = np.minimum(count, 1)
+    discount, kinds = _discount((count == 1).sum(), (count == 2).sum()), np.bincount(word, tables)
+    root_discount = _discount((kinds == 1).sum(), (kinds == 2).sum())
+    total = np.zeros(len(count))
     for sweep in range(SWEEPS):
-        fresh = (seating.strength + seating.root_discount * seating.words) / (seating.strength + parent_total)
-        base = np.where(known, np.maximum(sent - seating.root_discount, 0) / (seating.strength + parent_total), min(fresh, 1.0))[word]
-        seats = _sample_tables(count, base, context, seating, tables, rng)
-        sent = np.bincount(word, seats, n_words)
-        if not seating.tables.any():
-            tables = np.minimum(np.bincount(context, seats, CONTEXTS) * scale, seating.customers)
-            parent_total = max(1.0, tables.sum())
+        base = np.maximum(np.bincount(word, tables) - root_discount, 0) / (STRENGTH + tables.sum())
+        new = (STRENGTH / columns + discount * np.bincount(before, tables)[before]) * base[word]
+        tables = _sample_tables(count, new, discount, rng)
         if sweep >= BURN_IN:
-            mass = seating.strength + seating.discount * tables[context]
-            total += (np.maximum(count - seating.discount * seats, 0) + mass * base) / (seating.strength + seating.customers[context])
-            kept += np.bincount(context, seats, CONTEXTS)
-    return total / (SWEEPS - BURN_IN), kept / (SWEEPS - BURN_IN)
+            total += tables
+    return total / (SWEEPS - BURN_IN)
+
+
+@dataclass
+class Model:
+    """What all restaurants share."""
+
+    discount: float
+    root_discount: float
+    tokens: int
+    words: int
+    tables: float
+
+    def base(self, tables: np.ndarray) -> np.ndarray:
+        """Probability of words in the parent restaurant, by their tables; without any, that of all unknown words."""
+        unknown = STRENGTH + self.root_discount * self.words
+        return np.where(tables > 0, tables - self.root_discount, unknown) / (STRENGTH + self.tables)
+
+    def chance(self, count: np.ndarray, tables: np.ndarray, customers: np.ndarray, all_tables: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """Probability of a word after another, by the pair's customers and tables and those of the restaurant."""
+        return (count - self.discount * tables + (STRENGTH + self.discount * all_tables) * base) / (STRENGTH + customers)
 
 
 def _coarse(x: np.ndarray) -> np.ndarray:
@@ -135,8 +156,15 @@ def _planes(x: np.ndarray) -> bytes:
     return np.ascontiguousarray(x.view(np.uint8).reshape(-1, 4).T).tobytes()
 
 
-def _from_planes(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).ravel()
+def _floats(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.float32).ravel()
+
+
+def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as a batch, with the columns of a Spark schema string."""
+    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    fields = [(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, (_, kind) in enumerate(fields)], names=[name for name, _ in fields])
 
 
 def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,110 +179,115 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     marked = docs.select(F.col(id).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     blocks = write_blocks(marked, {"ids": "id", "learned": "learned"}, "text", "model-blocks")
     size = blocks.agg(F.sum(F.length("body"))).first()[0] or 0
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
+    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CELL_BYTES))
+    columns = math.isqrt(cells)
+    grid = -(-cells // columns), columns
+    places = grid[0] * grid[1]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of each block, to their cells."""
         for batch in batches:
             for row in range(batch.num_rows):
-                words, before, first = _tokens(*unpack(batch["starts"][row], batch["body"][row]))
-                asked = _Asked.of(words, before, groups)
+                words, first = _tokens(*unpack(batch["starts"][row], batch["body"][row]))
+                pairs = _Pairs.of(words, grid)
                 learned = np.repeat(np.asarray(batch["learned"][row].as_py(), bool), np.diff(first))
-                count = np.bincount(asked.pair[learned], minlength=len(asked.word)).astype(np.uint32)
-                cuts = np.append(np.flatnonzero(np.diff(asked.group, prepend=-1)), len(asked.group))
-                out: dict[str, list] = {"grp": [], "block": [], "words": [], "sizes": [], "contexts": [], "counts": []}
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    new = np.flatnonzero(np.append(True, asked.word[a + 1 : b] != asked.word[a : b - 1]))
-                    out["grp"].append(int(asked.group[a]))
-                    out["block"].append(batch["block"][row].as_py())
-                    out["words"].append(packed(asked.word[a:b][new]))
-                    out["sizes"].append(np.diff(np.append(new, b - a)).astype(np.uint16).tobytes())
-                    out["contexts"].append(asked.context[a:b].astype(np.uint8).tobytes())
-                    out["counts"].append(count[a:b].tobytes())
-                yield pa.RecordBatch.from_pydict(out, schema=sent_schema)
-
-    kinds = [("grp", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("words", "sizes", "contexts", "counts"))]
-    sent_schema = pa.schema(kinds)
-    sent = "block long, words binary, sizes binary, contexts binary, counts binary"
-
-    def together(table: pa.Table) -> pa.Table:
-        """All that blocks ask of a group, as one row."""
-        lists = [pa.ListArray.from_arrays(pa.array([0, table.num_rows], pa.int32()), c.combine_chunks()) for c in table.columns[1:]]
-        return pa.table([table["grp"][:1], *lists], names=table.column_names)
-
-    path = work_dir(spark, "model-groups")
-    asked = blocks.select("block", "learned", "starts", "body").mapInArrow(send, f"grp long, {sent}")
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in map(str.split, sent.split(", ")))
-    asked.groupBy("grp").applyInArrow(together, f"grp long, {lists}").write.option("compression", "zstd").parquet(path)
-    asked = spark.read.parquet(path)
-
-    def by_group(work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    parts = {c: batch[c].slice(row, 1).flatten() for c in batch.schema.names[1:]}
-                    yield from work(pa.table({"grp": pa.array([batch["grp"][row].as_py()] * len(parts["block"]), pa.int64()), **parts})).to_batches()
-
-        return asked.mapInArrow(run, schema)
-
-    def gathered(table: pa.Table) -> tuple[np.ndarray, ...]:
-        """Of all blocks: the pair of each entry; and of the distinct pairs: number of the word, context and count."""
-        words = np.concatenate([np.repeat(unpacked(w), np.frombuffer(s, np.uint16)) for w, s in zip(table["words"].to_pylist(), table["sizes"].to_pylist())])
-        context = np.concatenate([np.frombuffer(x, np.uint8) for x in table["contexts"].to_pylist()])
-        count = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
-        number = np.unique(words, return_inverse=True)[1]
-        pairs, entry = np.unique(number * CONTEXTS + context, return_inverse=True)
-        return entry, pairs // CONTEXTS, pairs % CONTEXTS, np.bincount(entry, count, len(pairs)).astype(np.int64)
-
-    def totals(table: pa.Table) -> pa.Table:
-        _, word, context, count = gathered(table)
-        by_word = np.bincount(word, count)
-        kinds = np.bincount(word, count > 0)  # in how many contexts a word occurs: its least number of tables
-        rows = [np.bincount(context, count, CONTEXTS), np.bincount(context, count == 1, CONTEXTS), np.bincount(context, count == 2, CONTEXTS)]
-        words = [(by_word > 0).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
-        return pa.table([pa.array(range(CONTEXTS + 1), pa.int32()), *(pa.array(np.append(r, w).astype(np.int64)) for r, w in zip(rows, words))], names=["context", "n", "once", "twice"])
-
-    def seats(table: pa.Table) -> pa.Table:
-        _, word, context, count = gathered(table)
-        found = _predict(word, context, count, seating, int(table["grp"][0].as_py()))[1]
-        return pa.table([pa.array(range(CONTEXTS), pa.int32()), pa.array(found)], names=["context", "tables"])
-
-    def discount(once: float, twice: float) -> float:
-        return min(0.95, max(0.05, once / max(1.0, once + 2 * twice)))
-
-    sums = by_group(totals, "context int, n long, once long, twice long").groupBy("context").agg(*[F.sum(c) for c in ("n", "once", "twice")])
-    found = np.zeros((CONTEXTS + 1, 3))
-    for context, *values in sums.collect():  # one row for each context
-        found[context] = values
-    customers = found[:-1, 0]
-    seating = Seating(discount(*found[:-1, 1:].sum(0)), discount(*found[-1, 1:]), customers, np.zeros(CONTEXTS), int(customers.sum()), int(found[-1, 0]))
-    tables = np.zeros(CONTEXTS)
-    for context, value in by_group(seats, "context int, tables double").groupBy("context").agg(F.sum("tables")).collect():
-        tables[context] = value
-    seating = Seating(seating.discount, seating.root_discount, customers, tables, seating.tokens, seating.words)
-
-    def answer(table: pa.Table) -> pa.Table:
-        entry, word, context, count = gathered(table)
-        chance = _coarse(np.log10(_predict(word, context, count, seating, int(table["grp"][0].as_py()))[0]))
-        seen = np.bincount(word, count)[word]
-        cuts = np.cumsum([len(x) for x in table["contexts"].to_pylist()])[:-1]
-        return pa.table(
-            [table["grp"], table["block"], pa.array([_planes(x) for x in np.split(chance[entry], cuts)], pa.binary()), pa.array([_planes(x) for x in np.split(seen[entry].astype(np.uint32), cuts)], pa.binary())],
-            names=["grp", "block", "chance", "seen"],
-        )
+                count = np.bincount(pairs.number[learned], minlength=len(pairs.word))
+                out = []
+                for a, b in _cuts(pairs.cell):
+                    new = np.flatnonzero(np.append(True, pairs.before[a + 1 : b] != pairs.before[a : b - 1]))
+                    sizes = np.diff(np.append(new, b - a))
+                    out.append((int(pairs.cell[a]), batch["block"][row].as_py(), packed(pairs.before[a:b][new]), packed(sizes), packed(pairs.word[a:b]), packed(count[a:b])))
+                yield _rows(out, sent)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words of each block, to the places where their totals are summed."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, place, _ = _distinct(_tokens(*unpack(batch["starts"][row], batch["body"][row]))[0], places)
+                yield _rows([(int(place[a]), batch["block"][row].as_py(), packed(words[a:b])) for a, b in _cuts(place)], asked)
+
+    def seat(table: pa.Table) -> pa.Table:
+        """Of one cell: customers and tables of each pair, to the blocks that sent it, and its part of the totals."""
+        sizes = [unpacked(x).astype(np.int64) for x in table["sizes"].to_pylist()]
+        before = np.concatenate([np.repeat(unpacked(x), n) for x, n in zip(table["before"].to_pylist(), sizes)])
+        word = np.concatenate([unpacked(x) for x in table["words"].to_pylist()])
+        sent_count = np.concatenate([unpacked(x) for x in table["counts"].to_pylist()])
+        names, number = np.unique(np.concatenate([before, word]), return_inverse=True)
+        pairs, entry = np.unique(number[: len(word)] * len(names) + number[len(word) :], return_inverse=True)
+        before, word = pairs // len(names), pairs % len(names)
+        count = np.bincount(entry, sent_count, len(pairs)).astype(np.int64)
+        cell = int(table["place"][0].as_py())
+        tables = _coarse(_seat(before, word, count, columns, cell))
+        ends = np.cumsum([n.sum() for n in sizes])
+        out = [
+            (cell, block, None, packed(count[entry[a:b]]), _planes(tables[entry[a:b]]), None, 0, 0)
+            for block, a, b in zip(table["block"].to_pylist(), [0, *ends[:-1]], ends)
+        ]
+        customers, own, sent_up = (np.bincount(i, x, len(names)) for i, x in ((before, count), (before, tables), (word, tables)))
+        known = np.flatnonzero((own > 0) | (sent_up > 0))
+        place = _place(names[known], places)
+        order = np.argsort(place, kind="stable")
+        known, place = known[order], place[order]
+        for a, b in _cuts(place):
+            k = known[a:b]
+            out.append((int(place[a]), None, packed(names[k]), packed(customers[k].astype(np.int64)), _planes(_coarse(own[k])), _planes(_coarse(sent_up[k])), 0, 0))
+        out[0] = (*out[0][:-2], int((count == 1).sum()), int((count == 2).sum()))
+        return pa.Table.from_batches([_rows(out, seated)])
+
+    def tell(asked: pa.Table, parts: pa.Table) -> pa.Table:
+        """Of one place: the totals of the words that each block asked for."""
+        words = np.concatenate([np.zeros(0, np.uint64), *map(unpacked, parts["words"].to_pylist())])
+        names, number = np.unique(words, return_inverse=True)
+        columns = [np.concatenate([np.zeros(0), *(read(x) for x in parts[c].to_pylist())]) for c, read in (("customers", unpacked), ("tables", _floats), ("sent_up", _floats))]
+        customers, own, sent_up = (np.append(np.bincount(number, x, len(names)), 0) for x in columns)
+        out = []
+        for place, block, raw in zip(*(asked[c].to_pylist() for c in ("place", "block", "words"))):
+            wanted = unpacked(raw)
+            k = np.searchsorted(names, wanted)
+            k[np.append(names, np.uint64(0))[k] != wanted] = len(names)
+            out.append((place, block, packed(customers[k].astype(np.int64)), _planes(_coarse(own[k])), _planes(_coarse(sent_up[k])), 0, 0, 0, 0, 0.0))
+        if out:
+            sums = int(customers.sum()), int((customers > 0).sum()), int(((sent_up > 0) & (sent_up < 1.5)).sum()), int(((sent_up >= 1.5) & (sent_up < 2.5)).sum()), float(sent_up.sum())
+            out[0] = (*out[0][:5], *sums)
+        return pa.Table.from_batches([_rows(out, told)])
+
+    sent = "place long, block long, before binary, sizes binary, words binary, counts binary"
+    asked = "place long, block long, words binary"
+    seated = "place long, block long, words binary, customers binary, tables binary, sent_up binary, once long, twice long"
+    told = "place long, block long, customers binary, tables binary, sent_up binary, tokens long, known long, once long, twice long, all_tables double"
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = work_dir(spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    texts = blocks.select("block", "learned", "starts", "body")
+    pairs = kept(texts.mapInArrow(send, sent).groupBy("place").applyInArrow(seat, seated), "model-pairs")
+    parts = pairs.filter("block is null").select("place", "words", "customers", "tables", "sent_up")
+    words = kept(texts.mapInArrow(ask, asked).groupBy("place").cogroup(parts.groupBy("place")).applyInArrow(tell, told), "model-words")
+    once, twice = (x or 0 for x in pairs.agg(F.sum("once"), F.sum("twice")).first())
+    tokens, known, root_once, root_twice, tables = (x or 0 for x in words.agg(*[F.sum(c) for c in ("tokens", "known", "once", "twice", "all_tables")]).first())
+    model = Model(_discount(once, twice), _discount(root_once, root_twice), tokens, known, tables)
 
     def total(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, before, first = _tokens(*unpack(block["starts"][0], block["body"][0]))
-        pair = _Asked.of(words, before, groups).pair
-        answers = answers.sort_by("grp")
-        chance, seen = (np.concatenate([_from_planes(x).view(kind) for x in answers[c].to_pylist()])[pair].astype(np.float64) for c, kind in (("chance", np.float32), ("seen", np.uint32)))
-        base = np.log10((seen + 1) / (seating.tokens + 1 + seating.words))
+        tokens, first = _tokens(*unpack(block["starts"][0], block["body"][0]))
+        pair, word = _Pairs.of(tokens, grid).number, _distinct(tokens, places)[2]
+        before = np.append(word[-1], word[:-1])  # the last token is the end of a text
+        answers = answers.sort_by("place")
+        of_pairs, of_words = (answers.filter(x) for x in (pc.is_null(answers["sent_up"]), pc.is_valid(answers["sent_up"])))
+        count, customers = (np.concatenate([unpacked(x) for x in t["customers"].to_pylist()]).astype(np.float64) for t in (of_pairs, of_words))
+        tables, own, sent_up = (np.concatenate([_floats(x) for x in t[c].to_pylist()]).astype(np.float64) for t, c in ((of_pairs, "tables"), (of_words, "tables"), (of_words, "sent_up")))
+        chance = np.log10(model.chance(count[pair], tables[pair], customers[before], own[before], model.base(sent_up)[word]))
+        seen = customers[word]
+        base = np.log10((seen + 1) / (model.tokens + 1 + model.words))
         n = len(first) - 1
-        sums = [np.add.reduceat(x, first[:-1]) for x in (seen > 0, base, chance)]
+        sums = [np.add.reduceat(x, first[:-1]) for x in ((seen > 0).astype(np.int64), base, chance)]
         return pa.table(
-            [block["ids"].combine_chunks().flatten(), block["learned"].combine_chunks().flatten(), pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(n, seating.tokens)), pa.array(sums[1]), pa.array(sums[2])],
+            [block["ids"].combine_chunks().flatten(), block["learned"].combine_chunks().flatten(), pa.array(np.diff(first)), pa.array(sums[0]), pa.array(np.full(n, model.tokens)), pa.array(sums[1]), pa.array(sums[2])],
             names=schema.names,
         )
 
     schema = T.StructType([T.StructField("id", marked.schema["id"].dataType), T.StructField("learned", T.BooleanType()), *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")), *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
-    answers = by_group(answer, "grp long, block long, chance binary, seen binary")
+    columns_back = ["place", "block", "customers", "tables", "sent_up"]
+    answers = pairs.filter("block is not null").select(columns_back).unionAll(words.select(columns_back))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(total, schema).withColumnRenamed("id", id)

@@ -39,16 +39,32 @@ def test_counts_and_scores(spark):
     assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)  # three followers each, not sixteen words
 
 
+def test_every_word_has_its_own_followers(spark):
+    follow = np.random.default_rng(5).permutation(3000)
+
+    def walk(at):
+        out = []
+        for _ in range(40):
+            out.append(f"w{at}")
+            at = follow[at]
+        return " ".join(out)
+
+    df = spark.createDataFrame([(i, walk(i % 3000)) for i in range(3300)], "doc_id long, text string").repartition(3)
+    held = lm.score_texts(df, F.col("doc_id") < 3000).filter("not learned").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert held[0] / held[1] > -0.2  # the next word is all but certain, among 3,000
+
+
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
-    word, context = (x.ravel() for x in np.meshgrid(np.arange(60), np.arange(lm.CONTEXTS), indexing="ij"))
+    before, word = (x.ravel() for x in np.meshgrid(np.arange(256), np.arange(60), indexing="ij"))
     count = rng.poisson(0.4, len(word)) * (word < 50) * rng.integers(1, 4, len(word))
-    customers = np.bincount(context, count, lm.CONTEXTS)
-    first = lm.Seating(0.6, 0.5, customers, np.zeros(lm.CONTEXTS), int(customers.sum()), 50)
-    second = lm.Seating(0.6, 0.5, customers, lm._predict(word, context, count, first, 1)[1], int(customers.sum()), 50)
-    chance = lm._predict(word, context, count, second, 1)[0]
-    one = np.bincount(context, chance * (word <= 50), lm.CONTEXTS)  # word 50 stands for all unknown ones
-    assert abs(one - 1).max() < 0.03
+    tables = lm._seat(before, word, count, 1, 1)
+    assert (tables <= count).all() and (tables >= np.minimum(count, 1)).all()
+    customers, own, sent_up = np.bincount(before, count), np.bincount(before, tables), np.bincount(word, tables)
+    model = lm.Model(0.6, 0.5, int(count.sum()), 50, tables.sum())
+    chance = model.chance(count, tables, customers[before], own[before], model.base(sent_up)[word])
+    one = np.bincount(before, chance * (word <= 50))  # word 50 stands for all unknown ones
+    assert abs(one - 1).max() < 1e-9
 
 
 def test_nothing_learned_and_empty_table(spark):
