@@ -790,29 +790,6 @@ def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 3) -
     return spark.createDataFrame(rows, "model string, cv_accuracy double, test_accuracy double, auc double")
 
 
-def attrition_modelling_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile, test, select, fit and evaluate; one row per step with its headline number."""
-    df = employees(spark, base_dir)
-    out_root = work_dir(spark, "attrition-job")
-    dropped = drop_constant_columns(spark, base_dir).filter("dropped").count()
-    dependent = chi_square_vs_target(spark, base_dir).filter("dependent").count()
-    kept_chi = select_by_chi_square(spark, base_dir).filter("kept").count()
-    data, feats = model_table(df)
-    data = data.cache()
-    ens = bagged_predictions(data, feats, out_root)
-    ens.write.parquet(f"{out_root}/ensemble")
-    stored = spark.read.parquet(f"{out_root}/ensemble")
-    rows = [
-        ("dropped_columns", float(dropped)),
-        ("dependent_features", float(dependent)),
-        ("kept_by_chi_square", float(kept_chi)),
-        ("model_features", float(len(feats))),
-        ("ensemble_test_accuracy", _accuracy(stored)),
-        ("ensemble_test_auc", auc(stored, "attrition_flag", "p_pooled")),
-    ]
-    return spark.createDataFrame(rows, "step string, value double")
-
-
 # Tuned settings with their ranges; the ensemble weights are the softmax of one score per member.
 TUNED = {
     ("logistic", "log10_C"): (-2, 2),
@@ -835,19 +812,16 @@ def tuned_settings(x: np.ndarray, budget: int, rounds: int) -> tuple[dict, dict]
     return params, softmax_weights([v[m, "weight"] for m in MEMBERS], MEMBERS)
 
 
-def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
-    """Bayesian optimisation of member settings and softmax ensemble weights.
+def search_settings(data: DataFrame, feats: list[str], trials: int, k: int, rounds: int, seed: int) -> tuple[list[np.ndarray], list[float], int]:
+    """Points tried in the ranges of ``TUNED``, their k-fold accuracies on training rows, and the network's budget.
 
     Each trial fits the bagged ensemble on k - 1 folds and scores the held-out
     one, for every fold (mean accuracy); the network's training budget is
     chosen once, on training rows, and shared by all fits.  The first two trials
     are random; each later one maximises expected improvement under a
     Gaussian-process surrogate fitted to the trial table (a trials x parameters
-    problem).  The best trial is refitted on all training rows and reported last,
-    with its accuracy on the test rows.
+    problem).
     """
-    data, feats = model_table(employees(spark, base_dir))
-    data = data.cache()
     train = data.filter(~F.col("_test"))
     folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
     budget = early_stopping_budget(train, feats, 100, seed)
@@ -867,13 +841,83 @@ def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int =
     for t in range(len(xs), trials):
         xs.append(expected_improvement_next(np.array(xs), np.array(ys), bounds, rng))
         ys.append(trial(xs[-1], t))
+    return xs, ys, budget
+
+
+def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
+    """Bayesian optimisation of member settings and softmax ensemble weights.
+
+    The best trial is refitted on all training rows and reported last, with its
+    accuracy on the test rows.
+    """
+    data, feats = model_table(employees(spark, base_dir))
+    data = data.cache()
+    xs, ys, budget = search_settings(data, feats, trials, k, rounds, seed)
     best = int(np.argmax(ys))
-    final = accuracy(xs[best], train, data.filter(F.col("_test")), 300)
+    params, weights = tuned_settings(xs[best], budget, rounds)
+    final = _accuracy(bagged_model(data.filter(~F.col("_test")), feats, weights, params, 300).transform(data.filter(F.col("_test"))))
     tried = [(i, "trial", y, x) for i, (x, y) in enumerate(zip(xs, ys))] + [(trials, "refit_best", final, xs[best])]
     rows = [(i, kind, y, json.dumps({" ".join(name): round(float(v), 4) for name, v in zip(TUNED, x)})) for i, kind, y, x in tried]
     return spark.createDataFrame(rows, "trial int, kind string, accuracy double, settings string")
 
 
+def selected_features(df: DataFrame, components: int = 7, clusters: int = 10) -> tuple[DataFrame, list[str], dict[str, bool]]:
+    """Model table of transformed and engineered features that depend on attrition, its features, and which were kept.
+
+    Numerics are Yeo-Johnson transformed; principal components and the distance
+    to the nearest cluster centre are added, neither of which looks at the label.
+    A chi-square test on training rows then selects among these and the
+    categoricals; if it keeps none, all stay.
+    """
+    params = minmax_params(training(df), NUMERICS)
+    base = df.select(KEY, LABEL, "attrition_flag", is_test().alias("_test"), *CATEGORICALS, *min_max_columns(params))
+    data = yeo_johnson_passes(base, NUMERICS, ~F.col("_test"), passes=2)[0].cache()
+    train = data.filter(~F.col("_test"))
+    mean, _, comps = pca_fit(train, NUMERICS)
+    _, distance = nearest_centroid(NUMERICS, [list(c) for c in kmeans(train, NUMERICS, clusters).clusterCenters()])
+    engineered = [dot(NUMERICS, c, mean).alias(f"component_{i + 1}") for i, c in enumerate(comps[:components])] + [distance.alias("cluster_distance")]
+    data = data.select("*", *engineered).cache()
+    train = data.filter(~F.col("_test"))
+    numeric = [c for c in data.columns if c in NUMERICS or c not in base.columns]
+    ranges = minmax_params(train, numeric)
+    bins = train.select(LABEL, *CATEGORICALS, *[equal_width_bin(c, *ranges[c], BINS).alias(c) for c in numeric])
+    tests = {r["feature"]: r["p_value"] for r in chi_square_vs(bins, numeric + CATEGORICALS, LABEL).collect()}
+    kept = {c: tests.get(c) is not None and tests[c] < ALPHA for c in numeric + CATEGORICALS}
+    chosen = [c for c in kept if kept[c]] or list(kept)
+    lv = levels(train, CATEGORICALS, numeric_order=True)
+    dummies = [d for c in CATEGORICALS if c in chosen for d in one_hot(c, lv[c], drop=None)]
+    out = data.select(KEY, "attrition_flag", "_test", *min_max_columns({c: ranges[c] for c in numeric if c in chosen}), *dummies)
+    return out, [c for c in out.columns if c not in (KEY, "attrition_flag", "_test")], kept
+
+
+def attrition_modelling_job(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
+    """Profile, test, transform, engineer, select, tune, fit and evaluate; one row per step with its headline number.
+
+    The ensemble is fitted on the selected features, with the settings and weights of the best trial.
+    """
+    out_root = work_dir(spark, "attrition-job")
+    dropped = drop_constant_columns(spark, base_dir).filter("dropped").count()
+    dependent = chi_square_vs_target(spark, base_dir).filter("dependent").count()
+    data, feats, kept = selected_features(employees(spark, base_dir))
+    data = data.cache()
+    xs, ys, budget = search_settings(data, feats, trials, k, rounds, seed)
+    params, weights = tuned_settings(xs[int(np.argmax(ys))], budget, rounds)
+    ens = bagged_predictions(data, feats, out_root, weights=weights, params=params)
+    ens.write.parquet(f"{out_root}/ensemble")
+    stored = spark.read.parquet(f"{out_root}/ensemble")
+    rows = [
+        ("dropped_columns", float(dropped)),
+        ("dependent_features", float(dependent)),
+        ("engineered_features", float(len(kept) - len(NUMERICS + CATEGORICALS))),
+        ("kept_by_chi_square", float(sum(kept.values()))),
+        ("model_features", float(len(feats))),
+        ("tuned_cv_accuracy", max(ys)),
+        ("ensemble_test_accuracy", _accuracy(stored)),
+        ("ensemble_test_auc", auc(stored, "attrition_flag", "p_pooled")),
+    ]
+    return spark.createDataFrame(rows, "step string, value double")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
