@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import work_dir
 
 
+def least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A star for each connected component of the pairs: its members, and the least of them for each."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[: len(a)], ends[len(a) :]
+    least = np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[x], least[y])
+        after = least.copy()
+        np.minimum.at(after, least[x], low)
+        np.minimum.at(after, least[y], low)
+        after = after[after]
+        if (after == least).all() and (least[x] == least[y]).all():
+            return nodes, nodes[least]
+        least = after
+
+
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link the neighbours of each node to the least node around it: the larger ones, or the smaller ones."""
     both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

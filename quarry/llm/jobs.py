@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import mark_leaks
+from quarry.llm.filter_audit import audit_filters
+from quarry.llm.importance import sample_like
 from quarry.llm.language_model import score_texts
+from quarry.llm.lattice import near_duplicate_vectors
 from quarry.llm.mixing import mix, word_count
 from quarry.llm.quality import fit_quality, with_quality
 from quarry.llm.sharding import shard
@@ -90,3 +93,18 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every document under a Pitman-Yor model of the documents that are not held out."""
     scored = score_texts(table(spark, base_dir, "documents"), learn=~held_out(7))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs resemble those of the benchmark."""
+    return sample_like(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label that are linked by a cosine of at least 0.93."""
+    return near_duplicate_vectors(table(spark, base_dir, "embeddings"), cosine=0.93)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source, at every step of each order in which they can run."""
+    return audit_filters(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, least_linked
 from quarry.llm.words import LOWER
 from quarry.session import work_dir
 
@@ -72,22 +72,6 @@ def _block_keys(value: str, blocks: int, bits: int) -> list[str]:
     return keys
 
 
-def _least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A star for each connected component of the pairs: its members, and the least of them for each."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = ends[: len(a)], ends[len(a) :]
-    least = np.arange(len(nodes))
-    while True:
-        low = np.minimum(least[x], least[y])
-        after = least.copy()
-        np.minimum.at(after, least[x], low)
-        np.minimum.at(after, least[y], low)
-        after = after[after]
-        if (after == least).all() and (least[x] == least[y]).all():
-            return nodes, nodes[least]
-        least = after
-
-
 def _close(values: np.ndarray, cell: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints of the same cell (sorted) that differ in at most ``bits`` bits, as stars."""
     a, b, step = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
@@ -101,9 +85,9 @@ def _close(values: np.ndarray, cell: np.ndarray, bits: int) -> tuple[np.ndarray,
         b.append(values[near + step])
         held, step = held + len(near), step + 1
         if held > 1 << 20:  # a dense group: keep what links it, not every pair
-            node, root = _least_linked(np.concatenate(a), np.concatenate(b))
+            node, root = least_linked(np.concatenate(a), np.concatenate(b))
             a, b, held = [node], [root], 0
-    node, root = _least_linked(np.concatenate(a), np.concatenate(b))
+    node, root = least_linked(np.concatenate(a), np.concatenate(b))
     return node[node != root], root[node != root]
 
 
