@@ -10,6 +10,7 @@ by pandas UDFs on the result tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_p, corr_p, f_p
+from quarry.operators.contingency import cell_moments, pair_counts
 
 
 def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -88,22 +90,6 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
 # ---------------------------------------------------------------- contingency tables
 
 
-def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """(col_a, col_b, la, lb, n) for every pair of columns, in one pass.
-
-    Each row emits one entry per pair; the partial aggregation right after the
-    explode collapses them per task before the shuffle.  NULL levels are skipped.
-    """
-    entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("string").alias("la"), F.col(b).cast("string").alias("lb"))
-        for a, b in pairs
-    ]
-    cols = sorted({c for p in pairs for c in p})
-    ex = df.select(*cols).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    ex = ex.filter(F.col("la").isNotNull() & F.col("lb").isNotNull())
-    return ex.groupBy("col_a", "col_b", "la", "lb").agg(F.count("*").alias("n"))
-
-
 def chi_square_from_counts(counts: DataFrame, yates: bool = True) -> DataFrame:
     """Chi-square statistic, dof and p per (col_a, col_b) from its observed cells.
 
@@ -144,15 +130,8 @@ def chi_square_vs(df: DataFrame, features: Sequence[str], target: str) -> DataFr
 
 def level_moments(df: DataFrame, nums: Sequence[str], factors: Sequence[str]) -> DataFrame:
     """(numeric, factor, level, n, mean, m2) over rows with the numeric present; m2 = n var_pop."""
-    entries = [
-        F.struct(F.lit(x).alias("numeric_column"), F.lit(f).alias("factor"), F.col(f).cast("string").alias("level"), F.col(x).cast("double").alias("v"))
-        for x in nums
-        for f in factors
-    ]
-    ex = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter(F.col("v").isNotNull())
-    return ex.groupBy("numeric_column", "factor", "level").agg(
-        F.count("*").alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("*")).alias("m2")
-    )
+    cells = cell_moments(df, nums, [(f, f) for f in factors])
+    return cells.select("numeric_column", F.col("col_a").alias("factor"), F.col("la").alias("level"), "n", "mean", "m2")
 
 
 def anova_from_moments(m: DataFrame, keys: Sequence[str] = ("numeric_column", "factor")) -> DataFrame:
@@ -205,16 +184,10 @@ def anova_two_way_typeii(spark: SparkSession, df: DataFrame, nums: Sequence[str]
     aggregation; the models are fitted by weighted least squares on the cell
     table, which is sized by levels of the two factors.
     """
-    entries = [
-        F.struct(F.lit(x).alias("nc"), F.lit(b).alias("fb"), F.col(a).cast("string").alias("la"), F.col(b).cast("string").alias("lb"), F.col(x).cast("double").alias("v"))
-        for x in nums
-        for b in factors
-    ]
-    ex = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter(F.col("v").isNotNull())
-    cells = ex.groupBy("nc", "fb", "la", "lb").agg(F.count("*").alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("*")).alias("m2"))
+    cells = cell_moments(df, nums, [(a, b) for b in factors])
     grouped: dict[tuple, list] = {}
     for r in cells.collect():
-        grouped.setdefault((r["nc"], r["fb"]), []).append((r["la"], r["lb"], r["n"], r["mean"], r["m2"]))
+        grouped.setdefault((r["numeric_column"], r["col_b"]), []).append((r["la"], r["lb"], r["n"], r["mean"], r["m2"]))
     results = []
     for (nc, fb), cl in sorted(grouped.items()):
         la = sorted({c[0] for c in cl})
@@ -335,31 +308,156 @@ def prune_by_vif(g: np.ndarray, names: Sequence[str], threshold: float = 5.0) ->
 # ---------------------------------------------------------------- correspondence analysis
 
 
-def burt_inertias(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, float]:
-    """Principal inertias of the multiple correspondence analysis of ``cols``.
-
-    The Burt table (all level-pair counts, diagonal blocks included) comes from
-    one Spark aggregation; the inertias are the eigenvalues of
-    D_c^-1/2 (B / (n Q^2) - c c') D_c^-1/2, an L x L problem over levels.
-    """
+def burt_table(df: DataFrame, cols: Sequence[str]) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """The (column, level) pairs present, sorted, and the number of rows that have each two of them."""
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    counts = pair_counts(df, pairs).collect()
-    n = df.count()
-    q = len(cols)
+    counts = pair_counts(df, [(a, b) for i, a in enumerate(cols) for b in cols[i:]]).collect()
     levels = sorted({(r["col_a"], r["la"]) for r in counts if r["col_a"] == r["col_b"]})
     index = {lv: i for i, lv in enumerate(levels)}
-    size = len(levels)
-    b = np.zeros((size, size))
+    b = np.zeros((len(levels), len(levels)))
     for r in counts:
-        i, j = index[(r["col_a"], r["la"])], index[(r["col_b"], r["lb"])]
-        b[i, j] += r["n"]
-        if i != j or r["col_a"] != r["col_b"]:
-            b[j, i] = b[i, j] if r["col_a"] != r["col_b"] else b[i, j]
-    c = np.array([b[i, i] for i in range(size)]) / (n * q)
-    s = b / (n * q * q) - np.outer(c, c)
-    d = 1.0 / np.sqrt(c)
-    m = d[:, None] * s * d[None, :]
-    eig = np.sort(np.linalg.eigvalsh(m))[::-1]
-    eig = np.clip(eig, 0.0, None)
-    return eig, (size - q) / q
+        i, j = index[r["col_a"], r["la"]], index[r["col_b"], r["lb"]]
+        b[i, j] = b[j, i] = r["n"]
+    return levels, b
+
+
+@dataclass
+class Correspondence:
+    """A multiple correspondence analysis: one entry or row for each (column, level) of ``levels``."""
+
+    levels: list[tuple[str, str]]
+    inertias: np.ndarray
+    total: float
+    #: Weight of each level on each component: a row's coordinate is the mean weight of its levels.
+    weights: np.ndarray
+    #: Coordinates of the levels themselves.
+    coordinates: np.ndarray
+
+
+def correspondence(df: DataFrame, cols: Sequence[str]) -> Correspondence:
+    """Multiple correspondence analysis of the categorical ``cols``, largest inertia first.
+
+    The Burt table (all level-pair counts, diagonal blocks included) comes from
+    one Spark aggregation.  The inertias are the eigenvalues of
+    D_c^-1/2 (B / (n Q^2) - c c') D_c^-1/2, an L x L problem over levels, and its
+    eigenvectors give the coordinates of levels and rows.  A component's sign
+    makes its level coordinate of largest magnitude positive (of equal ones, the
+    first by column and level).
+    """
+    levels, b = burt_table(df, cols)
+    n, q = df.count(), len(cols)
+    mass = np.diag(b) / max(n * q, 1)
+    root = np.sqrt(mass)
+    values, vectors = np.linalg.eigh((b / max(n * q * q, 1) - np.outer(mass, mass)) / np.outer(root, root))
+    values, vectors = np.clip(values[::-1], 0.0, None), vectors[:, ::-1]
+    weights = vectors / root[:, None]
+    coordinates = weights * np.sqrt(values)
+    if len(levels):
+        size = np.abs(coordinates)
+        largest = (size >= size.max(0) * (1 - 1e-9)).argmax(0)
+        sign = np.where(coordinates[largest, np.arange(len(levels))] < 0, -1.0, 1.0)
+        weights, coordinates = weights * sign, coordinates * sign
+    return Correspondence(levels, values, (len(levels) - q) / q, weights, coordinates)
+
+
+def mean_weight(levels: Sequence[tuple[str, str]], weights: np.ndarray, cols: Sequence[str]) -> Column:
+    """The mean, over ``cols``, of the weight of the row's level; missing levels weigh 0."""
+    terms = []
+    for c in cols:
+        known = [x for (name, level), w in zip(levels, weights) if name == c for x in (F.lit(level), F.lit(float(w)))]
+        if known:
+            terms.append(F.coalesce(F.try_element_at(F.create_map(*known), F.col(c).cast("string")), F.lit(0.0)))
+    return sum(terms, F.lit(0.0)) / len(cols)
+
+
+@dataclass
+class CategoricalComponents:
+    """Principal components of categoricals that have one optimal number for each level."""
+
+    levels: list[tuple[str, str]]
+    #: The number that stands for each level; each column then has mean 0 and variance 1.
+    quantifications: np.ndarray
+    #: Correlation of each quantified column with each component.
+    loadings: np.ndarray
+    #: Weight of each level on each component: a row's score is the mean weight of its levels.
+    weights: np.ndarray
+    #: Share of variance left unexplained after each round.
+    losses: list[float]
+
+
+def categorical_components(df: DataFrame, cols: Sequence[str], k: int, tolerance: float = 1e-12, rounds: int = 5000) -> CategoricalComponents:
+    """Nominal principal components by alternating least squares.
+
+    In turn, each column's levels get the numbers (and the column its loadings) that fit the scores best, and the scores
+    are refitted to the quantified columns.  Scores are always sums of level weights, so both steps need only the table
+    of level pairs, which one Spark aggregation yields; rows are not read again.  Rows have no null levels.
+    """
+    cols = list(cols)
+    start = correspondence(df, cols)
+    levels, b = burt_table(df, cols)
+    n = float(np.diag(b).sum() / len(cols)) if levels else 0.0
+    k = min(k, int((start.inertias > 1e-9).sum()))
+    at = [np.array([i for i, (name, _) in enumerate(levels) if name == c], int) for c in cols]
+    quantified, loadings, weights = np.zeros(len(levels)), np.zeros((len(cols), k)), start.weights[:, :k]
+    losses: list[float] = []
+
+    def orthonormal(w: np.ndarray) -> np.ndarray:
+        w = w - np.diag(b) @ w / (n * len(cols))  # rounding would let the constant score grow back
+        values, vectors = np.linalg.eigh(w.T @ b @ w / n)
+        return w @ (vectors / np.sqrt(values)) @ vectors.T
+
+    while k and len(losses) < rounds and (len(losses) < 2 or losses[-2] - losses[-1] > tolerance):
+        weights = orthonormal(weights)
+        after = np.zeros_like(weights)
+        for j, own in enumerate(at):
+            size = np.sqrt(np.diag(b)[own])
+            # Mean scores on the column's levels, and the best single direction for them.
+            u, s, v = np.linalg.svd((b[own] @ weights) / size[:, None], full_matrices=False)
+            quantified[own] = u[:, 0] / size * np.sqrt(n)
+            loadings[j] = s[0] * v[0] / np.sqrt(n)
+            after[own] = np.outer(quantified[own], loadings[j])
+        losses.append(float(1 - (loadings**2).sum() / (len(cols) * k)))
+        scores, weights = weights, after
+    if k:
+        _, turn = np.linalg.eigh(loadings.T @ loadings)  # the component that explains most comes first
+        loadings, weights = loadings @ turn[:, ::-1], scores @ turn[:, ::-1]
+        sign = np.where(loadings[np.abs(loadings).argmax(0), np.arange(k)] < 0, -1.0, 1.0)
+        loadings, weights = loadings * sign, weights * sign
+    return CategoricalComponents(levels, quantified, loadings, weights * len(cols), losses)
+
+
+# ---------------------------------------------------------------- screening
+
+
+def drop_dependent(tests: Sequence[tuple[str, str, float]], order: Sequence[str]) -> dict[str, tuple[int, str, float]]:
+    """Drop one column of each strongly dependent pair: step, partner and statistic of each dropped column.
+
+    ``tests`` holds the strong pairs (earlier column, later column, statistic).  While both columns of a pair remain,
+    the pair with the largest statistic loses its later column; ties (up to rounding) go to the pair that comes first
+    in ``order``.
+    """
+    place = {c: i for i, c in enumerate(order)}
+    gone: dict[str, tuple[int, str, float]] = {}
+    for a, b, statistic in sorted(tests, key=lambda t: (-float(f"{t[2]:.10g}"), place[t[0]], place[t[1]])):
+        if a not in gone and b not in gone:
+            gone[b] = (len(gone) + 1, a, statistic)
+    return gone
+
+
+def dummy_correlations(df: DataFrame, nums: Sequence[str], dummies: DataFrame) -> DataFrame:
+    """n, r and p-value of each numeric with each 0/1 dummy of ``dummies`` (``column_name``, ``level``).
+
+    A dummy stays tied to the column it stands for, whatever its level's text holds.  Correlations follow from the
+    numeric's mean on the level and overall, so no dummy column is built.  Pairs with a constant side are left out.
+    """
+    columns = [r[0] for r in dummies.select("column_name").distinct().collect()]
+    moments = level_moments(df, nums, columns)
+    whole = moments.groupBy("numeric_column", "factor").agg(F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean"))
+    spread = moments.join(whole, ["numeric_column", "factor"]).groupBy("numeric_column", "factor", "_n", "_mean").agg(
+        F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("_m2")
+    )
+    share = F.col("n") / F.col("_n")
+    r = (F.col("mean") - F.col("_mean")) * F.sqrt(share / (1 - share)) / F.sqrt(F.col("_m2") / F.col("_n"))
+    found = moments.join(spread, ["numeric_column", "factor"]).where((F.col("n") < F.col("_n")) & (F.col("_m2") > 0))
+    found = found.select(F.col("factor").alias("column_name"), "level", "numeric_column", F.col("_n").alias("n"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"))
+    return found.join(dummies, ["column_name", "level"]).withColumn("p_value", corr_p(F.col("r"), F.col("n")))

@@ -37,7 +37,8 @@ from quarry.operators.metrics import auc, information_criteria, precision_recall
 from quarry.operators.models import assemble, boosted_trees, concurrently, fit_logistic, neural_network, p_one, random_forest
 from quarry.operators.profile import column_extremes, numeric_summary, value_counts
 from quarry.operators.sampling import bootstrap, contiguous_folds, upsample_minority
-from quarry.operators.stats import chi_square_vs, levene_pairs, pair_counts, spearman_pairs
+from quarry.operators.contingency import pair_counts
+from quarry.operators.stats import categorical_components, chi_square_vs, levene_pairs, mean_weight, spearman_pairs
 from quarry.operators.tuning import expected_improvement_next, softmax_weights
 from quarry.session import work_dir
 from quarry.tables import table
@@ -409,62 +410,22 @@ def combine_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def categorical_pca(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    """Nominal components of the categoricals from their Burt table.
+    """Principal components of the categoricals, each level standing for one optimally chosen number.
 
-    Level quantifications are the standard column coordinates of the indicator
-    matrix's correspondence analysis; object scores average the quantifications
-    of each employee's levels; loadings are the correlations of each quantified
-    variable with the scores.  Long output: (kind, variable, level, EmployeeNumber,
-    component, value).
+    Long output: (kind, variable, level, EmployeeNumber, component, value).  A 'quantification' is the number of a
+    level, a 'loading' the correlation of a quantified variable with a component, a 'score' an employee's place on it.
     """
     df = employees(spark, base_dir)
-    cols = CATEGORICALS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    counts = pair_counts(df, pairs).collect()
-    n = df.count()
-    q = len(cols)
-    lv = sorted({(r["col_a"], r["la"]) for r in counts if r["col_a"] == r["col_b"]})
-    index = {x: i for i, x in enumerate(lv)}
-    b = np.zeros((len(lv), len(lv)))
-    for r in counts:
-        i, j = index[(r["col_a"], r["la"])], index[(r["col_b"], r["lb"])]
-        b[i, j] = r["n"]
-        b[j, i] = r["n"]
-    c = np.diag(b) / (n * q)
-    s = b / (n * q * q) - np.outer(c, c)
-    d = 1.0 / np.sqrt(c)
-    vals, vecs = np.linalg.eigh(d[:, None] * s * d[None, :])
-    order = np.argsort(vals)[::-1][:k]
-    quant = (d[:, None] * vecs[:, order]) / 1.0
-    rows = []
-    for (col, level), i in index.items():
-        for comp in range(len(order)):
-            rows.append(("quantification", col, level, None, comp + 1, float(quant[i, comp])))
-    score_terms = []
-    for comp in range(len(order)):
-        terms = []
-        for col in cols:
-            m = F.create_map(*[x for (cc, level), i in index.items() if cc == col for x in (F.lit(level), F.lit(float(quant[i, comp])))])
-            terms.append(F.coalesce(F.try_element_at(m, F.col(col).cast("string")), F.lit(0.0)))
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        score_terms.append((total / q).alias(f"s{comp + 1}"))
-    scores = df.select(KEY, *[F.col(col).cast("string").alias(col) for col in cols], *score_terms).cache()
-    loading_aggs = []
-    for comp in range(len(order)):
-        for col in cols:
-            m = F.create_map(*[x for (cc, level), i in index.items() if cc == col for x in (F.lit(level), F.lit(float(quant[i, comp])))])
-            loading_aggs.append(_correlation(F.try_element_at(m, F.col(col)), F.col(f"s{comp + 1}")).alias(f"l_{comp}_{col}"))
-    lrow = scores.agg(*loading_aggs).first()
-    for comp in range(len(order)):
-        for col in cols:
-            v = lrow[f"l_{comp}_{col}"]
-            rows.append(("loading", col, None, None, comp + 1, None if v is None else float(v)))
-    fixed = spark.createDataFrame(rows, "kind string, variable string, level string, EmployeeNumber bigint, component int, value double")
-    obj = scores.select(KEY, F.explode(F.array(*[F.struct(F.lit(i + 1).alias("component"), F.col(f"s{i + 1}").alias("value")) for i in range(len(order))])).alias("e"))
-    obj = obj.select(F.lit("score").alias("kind"), F.lit(None).cast("string").alias("variable"), F.lit(None).cast("string").alias("level"), F.col(KEY).cast("bigint").alias(KEY), "e.component", "e.value")
-    return fixed.unionByName(obj)
+    found = categorical_components(df, CATEGORICALS, k)
+    rows = [("quantification", c, v, None, None, float(x)) for (c, v), x in zip(found.levels, found.quantifications)]
+    rows += [("loading", c, None, None, i + 1, float(x)) for c, row in zip(CATEGORICALS, found.loadings) for i, x in enumerate(row)]
+    out = spark.createDataFrame(rows, f"kind string, variable string, level string, {KEY} bigint, component int, value double")
+    if not found.loadings.size:
+        return out
+    scores = F.posexplode(F.array(*[mean_weight(found.levels, w, CATEGORICALS) for w in found.weights.T])).alias("at", "value")
+    none = F.lit(None).cast("string")
+    scored = df.select(F.lit("score").alias("kind"), none.alias("variable"), none.alias("level"), F.col(KEY).cast("bigint").alias(KEY), scores)
+    return out.unionByName(scored.withColumn("component", F.col("at") + 1).drop("at"))
 
 
 # ---------------------------------------------------------------- models

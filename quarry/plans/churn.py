@@ -8,22 +8,28 @@ regressions scored on reproducibly held-out customers.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_hex, hash_unit
 from quarry.operators.encoding import interactions, levels, min_max_columns, minmax_params, one_hot
 from quarry.operators.metrics import auc, threshold_sweep
-from quarry.operators.models import fit_logistic, p_one
+from quarry.operators.models import concurrently, fit_logistic, p_one
+from quarry.operators.newton import Fit, fit_logistics, probabilities
 from quarry.operators.profile import crosstab_long, group_means, histogram
 from quarry.operators.sampling import stratified_folds
 from quarry.operators.stats import (
     anova_one_way as anova_one_way_of,
     anova_two_way_typeii,
-    burt_inertias,
     chi_square_pairs as chi_square_pairs_of,
+    correspondence,
+    drop_dependent,
+    dummy_correlations,
     flag_correlations,
     gram_matrix,
+    mean_weight,
     pearson_pairs,
     prune_by_vif,
     vif_from_gram,
@@ -38,6 +44,8 @@ CATEGORICALS = [
     "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
     "Contract", "PaperlessBilling", "PaymentMethod",
 ]
+# One of each group of attributes that depend strongly on each other.
+INDEPENDENT = ["SeniorCitizen", "gender", "Partner", "MultipleLines", "Contract", "PaperlessBilling"]
 NUMERICS = ["tenure", "MonthlyCharges", "total_charges"]
 INTERACTION_PAIRS = [("tenure", "Contract"), ("MonthlyCharges", "InternetService"), ("tenure", "PaymentMethod")]
 SPLIT_SEED = 10
@@ -155,11 +163,50 @@ def vif_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mca_inertia(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    eig, total = burt_inertias(customers(spark, base_dir), CATEGORICALS + [LABEL])
-    rows = [(i + 1, float(eig[i]), float(eig[i] / total) if total else None) for i in range(min(k, len(eig)))]
+    found = correspondence(customers(spark, base_dir), CATEGORICALS + [LABEL])
+    rows = [(i + 1, float(v), float(v / found.total) if found.total else None) for i, v in enumerate(found.inertias[:k])]
     return spark.createDataFrame(rows, "component int, inertia double, share double")
 
 
+def mca_coordinates(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Customers and attribute levels on the first ``k`` components: levels near ``Churn_Yes`` go with leaving."""
+    df, cols = customers(spark, base_dir), CATEGORICALS + [LABEL]
+    found = correspondence(df, cols)
+    k = min(k, len(found.levels))
+    levels = [("level", f"{c}_{v}", i + 1, float(found.coordinates[j, i])) for j, (c, v) in enumerate(found.levels) for i in range(k)]
+    out = spark.createDataFrame(levels, "kind string, item string, component int, coordinate double")
+    if k:
+        places = F.posexplode(F.array(*[mean_weight(found.levels, found.weights[:, i], cols) for i in range(k)]))
+        rows = df.select(F.lit("customer").alias("kind"), F.col(KEY).alias("item"), places.alias("at", "coordinate"))
+        out = rows.select("kind", "item", (F.col("at") + 1).alias("component"), "coordinate").unionByName(out)
+    return out
+
+
+def prune_dependent_categories(spark: SparkSession, base_dir: str, least_statistic: float = 1000.0) -> DataFrame:
+    """Which categoricals to drop so that no two that stay are strongly dependent (significant, and a large statistic)."""
+    strong = (F.col("p_value") < ALPHA) & (F.round("statistic", 6) >= least_statistic)
+    tests = chi_square_pairs_of(customers(spark, base_dir), CATEGORICALS).where(strong).select("col_a", "col_b", "statistic").collect()
+    gone = drop_dependent([tuple(t) for t in tests], CATEGORICALS)
+    rows = [(c, c in gone, *gone.get(c, (None, None, None))) for c in CATEGORICALS]
+    return spark.createDataFrame(rows, "column_name string, dropped boolean, step int, partner string, statistic double")
+
+
+def dummy_levels(df: DataFrame) -> DataFrame:
+    """(column_name, level) of every dummy: the flag's 1, and all but the last level of the other categoricals."""
+    found = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in CATEGORICALS])).alias("e"))
+    found = found.select("e.*").where("level is not null").distinct()
+    last = found.groupBy("column_name").agg(F.max("level").alias("_last"))
+    flag = F.col("column_name") == "SeniorCitizen"
+    return found.join(last, "column_name").where((flag & (F.col("level") == "1")) | (~flag & (F.col("level") < F.col("_last")))).drop("_last")
+
+
+def interaction_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categoricals whose dummies correlate with tenure or monthly charges: pairs that deserve interaction features."""
+    df = customers(spark, base_dir)
+    tests = dummy_correlations(df, ["tenure", "MonthlyCharges"], dummy_levels(df)).where(F.col("p_value") <= ALPHA)
+    return tests.groupBy("column_name", "numeric_column").agg(F.count("*").cast("int").alias("n_dummies"), F.max(F.abs("r")).alias("max_abs_r"))
+
+
 def churn_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     df = customers(spark, base_dir)
     cols = [c for _, cs in one_hot_spec(df) for c in cs]
@@ -225,45 +272,88 @@ def prune_collinear(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, dropped boolean, step int, vif double")
 
 
-def churn_model_comparison(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """Three feature sets x three penalties: CV accuracy (k folds), test accuracy and AUC."""
-    base = customers(spark, base_dir)
-    full, feats_full = design(base)
-    inter, feats_inter = design(base, with_interactions=True)
-    pruned = prune_collinear(spark, base_dir).filter(~F.col("dropped")).select("feature").collect()
-    keep = [r[0] for r in pruned]
-    sets = {"all": (full, feats_full), "pruned": (full, [f for f in feats_full if f in keep]), "interactions": (inter, feats_inter)}
-    rows = []
-    for set_name, (data, feats) in sets.items():
-        data = data.withColumn("_test", is_test())
-        train = data.filter(~F.col("_test"))
-        test = data.filter(F.col("_test"))
-        folded = stratified_folds(train, "churn_flag", [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k)
-        for penalty in ["none", "l2", "l1"]:
-            oof = cross_validated(folded, feats, k, penalty)
-            cv = oof.agg(F.avg(((F.col("p_churn") > 0.5).cast("int") == F.col("churn_flag")).cast("double"))).first()[0]
-            model = fit_logistic(train, feats, "churn_flag", penalty)
-            scored = p_one(model, test, feats, "p_churn").cache()
-            acc = scored.agg(F.avg(((F.col("p_churn") > 0.5).cast("int") == F.col("churn_flag")).cast("double"))).first()[0]
-            rows.append((set_name, penalty, len(feats), float(cv), float(acc), auc(scored, "churn_flag", "p_churn")))
-    return spark.createDataFrame(rows, "feature_set string, penalty string, n_features int, cv_accuracy double, test_accuracy double, auc double")
+PENALTIES = ["none", "l2", "l1"]
+
+
+def churn_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every coefficient of nine models: three feature sets with three penalties.
+
+    'all' has every feature; 'remaining' keeps one of each group of dependent attributes and adds the interactions that
+    correlate with tenure or charges; 'dropped' has the attributes left out of it.  A coefficient that changes between
+    sets shows confounding.  ``objective`` is the mean training loss with its penalty.
+    """
+    df = customers(spark, base_dir)
+    data, feats = design(df)
+    dummies = {c: df.select(*cols).columns for c, cols in one_hot_spec(df)}
+    pairs = [tuple(r) for r in interaction_pairs(spark, base_dir).select("column_name", "numeric_column").orderBy("column_name", "numeric_column").collect()]
+    products = {f"{d}_{x}": F.col(f"`{d}`") * F.col(x) for c, x in pairs if c in INDEPENDENT for d in dummies[c]}
+    sets = {
+        "all": feats,
+        "remaining": ["tenure", "MonthlyCharges", *(d for c in INDEPENDENT for d in dummies[c]), *products],
+        "dropped": ["total_charges", *(d for c in CATEGORICALS if c not in INDEPENDENT for d in dummies[c])],
+    }
+    fits = {(name, penalty): Fit(cols, penalty) for name, cols in sets.items() for penalty in PENALTIES}
+    fit_logistics(data.where(~is_test()).withColumns(products), "churn_flag", list(fits.values()))
+    rows = [(name, penalty, c, float(w), float(f.objective)) for (name, penalty), f in fits.items() for c, w in zip([*f.features, "(intercept)"], f.weights)]
+    return spark.createDataFrame(rows, "feature_set string, penalty string, feature string, coefficient double, objective double")
+
+
+def compared_models(spark: SparkSession, base_dir: str, k: int = FOLDS) -> tuple[DataFrame, DataFrame, dict[tuple[str, str], int]]:
+    """Nine models (feature set, penalty), cross-validated over ``k`` stratified folds of the training customers.
+
+    Returns the training rows with their out-of-fold probabilities, the test rows with those of the models fitted on all
+    training rows (arrays called ``p``), and each model's place in them.
+    """
+    data, feats = design(customers(spark, base_dir), with_interactions=True)
+    _, plain = design(customers(spark, base_dir))
+    kept = {r[0] for r in prune_collinear(spark, base_dir).where("not dropped").select("feature").collect()}
+    sets = {"all": plain, "pruned": [f for f in plain if f in kept], "interactions": feats}
+    models = [(name, penalty) for name in sets for penalty in PENALTIES]
+    train = stratified_folds(data.where(~is_test()), "churn_flag", [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k)
+    whole = [Fit(sets[name], penalty) for name, penalty in models]
+    by_fold = [[Fit(sets[name], penalty, without=i) for i in range(k)] for name, penalty in models]
+    fit_logistics(train, "churn_flag", [*whole, *(f for m in by_fold for f in m)], fold="fold")
+    scored = train.select(KEY, "churn_flag", probabilities(feats, by_fold, "fold").alias("p"))
+    tested = data.where(is_test()).select(KEY, "churn_flag", probabilities(feats, whole).alias("p"))
+    return scored.cache(), tested.cache(), {m: i for i, m in enumerate(models)}
+
+
+def _accuracies(scored: DataFrame, models: int) -> list[float]:
+    right = [F.avg(((F.col("p")[i] > 0.5).cast("int") == F.col("churn_flag")).cast("double")) for i in range(models)]
+    return [float(x or 0.0) for x in scored.agg(*right).first()]
+
+
+def churn_model_comparison(spark: SparkSession, base_dir: str, k: int = FOLDS) -> DataFrame:
+    """Three feature sets x three penalties: cross-validated accuracy, test accuracy and AUC."""
+    scored, tested, models = compared_models(spark, base_dir, k)
+    cv, test = _accuracies(scored, len(models)), _accuracies(tested, len(models))
+    areas = concurrently([partial(auc, tested.select("churn_flag", F.col("p")[i].alias("p")), "churn_flag", "p") for i in models.values()])
+    rows = [(name, penalty, cv[i], test[i], areas[i]) for (name, penalty), i in models.items()]
+    return spark.createDataFrame(rows, "feature_set string, penalty string, cv_accuracy double, test_accuracy double, auc double")
 
 
 def churn_modelling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """End to end: screen, prune, add interactions, fit, cross-validate and pick a cut-off.
 
-    Returns one row per step with its headline number.
+    The model and its cut-off are chosen by out-of-fold predictions of training customers; the test customers only
+    measure the choice.  Returns one row per step with its headline number.
     """
     sig = significant_pairs(spark, base_dir).count()
     pruned = prune_collinear(spark, base_dir).filter(F.col("dropped")).count()
-    board = churn_model_comparison(spark, base_dir).orderBy(F.col("cv_accuracy").desc(), "feature_set", "penalty").first()
-    sweep = churn_threshold_sweep(spark, base_dir).orderBy(F.col("accuracy").desc(), "threshold").first()
+    scored, tested, models = compared_models(spark, base_dir)
+    cv = _accuracies(scored, len(models))
+    best = min(models, key=lambda m: (-cv[models[m]], m))
+    p0 = (1 - F.col("p")[models[best]]).alias("p0")
+    cut = threshold_sweep(scored.select("churn_flag", p0), "churn_flag", "p0", THRESHOLDS).orderBy(F.col("accuracy").desc(), "threshold").first()
+    final = threshold_sweep(tested.select("churn_flag", p0), "churn_flag", "p0", [cut["threshold"]]).first()
+    name = "/".join(best)
     rows = [
         ("significant_pairs", "count", float(sig)),
         ("collinear_dropped", "count", float(pruned)),
-        ("best_model", f"{board['feature_set']}/{board['penalty']}", float(board["cv_accuracy"])),
-        ("best_model_test_auc", f"{board['feature_set']}/{board['penalty']}", float(board["auc"])),
-        ("best_threshold", str(sweep["threshold"]), float(sweep["accuracy"])),
+        ("best_model", name, cv[models[best]]),
+        ("best_threshold", str(cut["threshold"]), float(cut["accuracy"])),
+        ("test_accuracy", name, float(final["accuracy"])),
+        ("test_auc", name, auc(tested.select("churn_flag", F.col("p")[models[best]].alias("p")), "churn_flag", "p")),
     ]
     return spark.createDataFrame(rows, "step string, detail string, value double")
 

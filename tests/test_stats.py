@@ -9,8 +9,12 @@ from quarry.functions.distributions import t_two_sided
 from quarry.operators.stats import (
     anova_two_way_typeii,
     average_ranks,
-    burt_inertias,
+    anova_one_way,
+    categorical_components,
     chi_square_pairs,
+    correspondence,
+    drop_dependent,
+    dummy_correlations,
     levene_pairs,
     pearson_pairs,
     prune_by_vif,
@@ -102,12 +106,76 @@ def test_two_way_anova_type_ii(spark):
     assert got["A:B"]["f"] == pytest.approx(((rss_ab - rss_full) / 2) / (rss_full / (len(v) - rk_full)))
 
 
-def test_mca_total_inertia(spark):
+def _indicators(columns):
+    """0/1 matrix with one column for each (column number, level), sorted."""
+    levels = sorted({(i, v) for i, c in enumerate(columns) for v in c})
+    return levels, np.array([[float(columns[i][r] == v) for i, v in levels] for r in range(len(columns[0]))])
+
+
+def test_correspondence_against_a_singular_value_decomposition(spark):
     _, _, _, a, b = _data(5)
-    df = spark.createDataFrame(list(zip(a.tolist(), b.tolist())), "a string, b string")
-    eig, total = burt_inertias(df, ["a", "b"])
-    assert total == pytest.approx((5 - 2) / 2)
-    assert eig.sum() == pytest.approx(total, rel=1e-9)
+    c = np.where(a == "p", b, "u_1")
+    df = spark.createDataFrame(list(zip(a.tolist(), b.tolist(), c.tolist())), "c0 string, c1 string, c2 string")
+    found = correspondence(df, ["c0", "c1", "c2"])
+    levels, z = _indicators([a, b, c])
+    p = z / z.sum()
+    rows, cols = p.sum(1), p.sum(0)
+    u, s, v = np.linalg.svd((p - np.outer(rows, cols)) / np.sqrt(np.outer(rows, cols)), full_matrices=False)
+    assert found.total == pytest.approx((len(levels) - 3) / 3)
+    assert found.inertias[: len(s)] == pytest.approx(s**2, abs=1e-12) and found.inertias.sum() == pytest.approx(found.total)
+    for k in range(2):
+        place, people = v[k] * s[k] / np.sqrt(cols), u[:, k] * s[k] / np.sqrt(rows)
+        sign = np.sign(place @ found.coordinates[:, k])
+        assert found.coordinates[:, k] == pytest.approx(sign * place, abs=1e-9)
+        assert z @ found.weights[:, k] / 3 == pytest.approx(sign * people, abs=1e-9)
+
+
+def test_categorical_components_against_quantified_data(spark):
+    rng = np.random.default_rng(8)
+    hidden = rng.normal(size=300)
+    cols = [np.digitize(hidden * w + rng.normal(size=300), edges).astype(str) for w, edges in ((1.5, [-1, 0, 1]), (-1, [0]), (1, [-0.5, 0.5]), (0, [-1, 1]))]
+    df = spark.createDataFrame(list(zip(*(c.tolist() for c in cols))), "c0 string, c1 string, c2 string, c3 string")
+    found = categorical_components(df, df.columns, 2)
+    assert all(b <= a + 1e-12 for a, b in zip(found.losses, found.losses[1:])) and found.losses[-1] < found.losses[0]
+    number = {(int(c[1]), v): x for (c, v), x in zip(found.levels, found.quantifications)}
+    x = np.array([[number[i, v] for v in c] for i, c in enumerate(cols)]).T
+    assert x.mean(0) == pytest.approx(0, abs=1e-9) and x.std(0) == pytest.approx(1)
+    # The components are those of an ordinary analysis of the quantified columns ...
+    values = np.linalg.eigvalsh(np.corrcoef(x.T))[::-1]
+    assert (found.loadings**2).sum(0) == pytest.approx(values[:2], abs=1e-4)
+    _, z = _indicators(cols)
+    scores = z @ found.weights / 4
+    assert scores.T @ scores / 300 == pytest.approx(np.eye(2), abs=1e-6)
+    assert x.T @ scores / 300 == pytest.approx(found.loadings, abs=1e-4)
+    # ... and no other numbers for the levels explain more.
+    for _ in range(200):
+        other = {k: v + 0.1 * rng.normal() for k, v in number.items()}
+        y = np.array([[other[i, v] for v in c] for i, c in enumerate(cols)]).T
+        assert np.linalg.eigvalsh(np.corrcoef(y.T))[-2:].sum() <= values[:2].sum() + 1e-6
+
+
+def test_one_dropped_of_each_dependent_pair():
+    strong = [("a", "b", 9.0), ("b", "c", 8.0), ("a", "d", 9.0), ("c", "e", 7.0), ("d", "e", 7.0)]
+    gone = drop_dependent(strong, "abcde")
+    assert gone == {"b": (1, "a", 9.0), "d": (2, "a", 9.0), "e": (3, "c", 7.0)}
+    assert not [t for t in strong if t[0] not in gone and t[1] not in gone]
+
+
+def test_dummies_stay_with_their_column(spark):
+    rng = np.random.default_rng(9)
+    a = rng.choice(["b_x", "x", None], size=200)
+    b = rng.choice(["x", "y"], size=200)
+    x = np.where(a == "x", 1.0, 0.0) + rng.normal(size=200)
+    df = spark.createDataFrame([(p, q, float(v), 2.0) for p, q, v in zip(a.tolist(), b.tolist(), x)], "a string, a_b string, x double, fixed double")
+    dummies = spark.createDataFrame([("a", "b_x"), ("a", "x"), ("a_b", "x")], "column_name string, level string")
+    got = {(r.column_name, r.level): r.r for r in dummy_correlations(df, ["x", "fixed"], dummies).collect()}
+    want = {("a", "b_x"): a == "b_x", ("a", "x"): a == "x", ("a_b", "x"): b == "x"}
+    assert got == {k: pytest.approx(np.corrcoef(v.astype(float), x)[0, 1]) for k, v in want.items()}
+
+
+def test_variance_within_equal_values_is_zero(spark):
+    df = spark.createDataFrame([(0.1 + i % 3, str(i % 3)) for i in range(90)], "x double, f string")
+    assert [r.f for r in anova_one_way(df, ["x"], ["f"]).collect()] == [None]
 
 
 def test_prune_by_vif_drops_exact_collinearity_first():
