@@ -12,30 +12,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Level lists are gathered to the driver; a column with more levels than this is
-# not categorical and is rejected instead of exhausting driver memory.
+from quarry.operators.joins import maybe_broadcast
+from quarry.operators.sampling import group_positions
+
+#: Wide encoders make one column per level; a column with more levels is coded with ``level_codes`` instead.
 MAX_LEVELS = 10_000
 
 
+def _level_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-null (column_name, level) pairs, levels as text; whole-number columns also have their ``value``."""
+    whole = {f.name for f in df.schema.fields if f.dataType.typeName() in ("byte", "short", "integer", "long")}
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"), (F.col(c) if c in whole else F.lit(None)).cast("long").alias("value")) for c in cols]
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("level is not null").distinct()
+
+
+def level_codes(fit: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, level, code): 0-based place of each level among the sorted ones of its column.
+
+    Whole numbers sort by value, text by code point.  The codes stay a table, so a column may have any number of levels.
+    """
+    placed = group_positions(_level_rows(fit, cols), ["column_name"], ["value", "level"], "code")
+    return placed.select("column_name", "level", F.col("code").cast("int"))
+
+
+def encode_labels(df: DataFrame, key: str, cols: Sequence[str], codes: DataFrame) -> DataFrame:
+    """(key, column_name, code) of every row and column; levels that ``codes`` lacks, and nulls, have no code."""
+    long = df.select(key, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(key, list(cols), "column_name", "level")
+    return long.join(maybe_broadcast(codes), ["column_name", "level"], "left").select(key, "column_name", "code")
+
+
 def levels(df: DataFrame, cols: Sequence[str], numeric_order: bool = False) -> dict[str, list[str]]:
     """Sorted distinct non-NULL levels of each column, as text.
 
-    Text sorts by code point; with ``numeric_order`` integer columns sort by value.
-    One aggregation collects every column's level set.
+    Text sorts by code point; with ``numeric_order`` whole-number columns sort by value.  A column with over
+    ``MAX_LEVELS`` levels is an error; no more than that many per column are gathered.
     """
-    cols = list(cols)
-    row = df.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in cols]).first() if cols else None
-    out = {}
-    for c in cols:
-        vals = row[c] or []
-        if len(vals) > MAX_LEVELS:
+    out: dict[str, list] = {c: [] for c in cols}
+    for r in _level_rows(df, cols).limit(len(out) * MAX_LEVELS + 1).collect() if out else []:
+        out[r["column_name"]].append((r["value"] if numeric_order and r["value"] is not None else 0, r["level"]))
+    for c, found in out.items():
+        if len(found) > MAX_LEVELS:
             raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
-        if not numeric_order:
-            vals = sorted(str(v) for v in vals)
-        else:
-            vals = [str(v) for v in sorted(vals)]
-        out[c] = vals
-    return out
+    return {c: [level for _, level in sorted(found)] for c, found in out.items()}
 
 
 def one_hot(col: str, lvls: Sequence[str], drop: str | None = "last", sep: str = "_") -> list[Column]:
@@ -94,12 +112,6 @@ def zscore_columns(params: Mapping[str, tuple[float, float]]) -> list[Column]:
     return out
 
 
-def label_codes(col: str, lvls: Sequence) -> Column:
-    """0-based position of the value in the fitted level list; unseen levels give NULL."""
-    mapping = F.create_map(*[x for i, v in enumerate(lvls) for x in (F.lit(str(v)), F.lit(i))])
-    return F.try_element_at(mapping, F.col(col).cast("string")).cast("int")
-
-
 def range_params(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     return minmax_params(df, cols)
 

@@ -6,11 +6,15 @@ only ever sees results sized by columns, levels or bins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.quantiles import exact_quantiles
+
 
 def _long(df: DataFrame, cols: Sequence[str], value: Column | None = None, name: str = "column_name", as_string: bool = False) -> DataFrame:
     """Unpivot ``cols`` into (column_name, value) rows, keeping the other columns."""
@@ -24,25 +28,16 @@ def _long(df: DataFrame, cols: Sequence[str], value: Column | None = None, name:
 
 
 def numeric_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """n, mean, sample std, min, quartiles (linear interpolation) and max per column.
-
-    ``percentile`` is exact; its buffer holds one count per distinct value, so
-    memory follows the number of distinct values, not rows.
-    """
+    """n, mean, sample std, min, quartiles (linear interpolation) and max per column, and per group of ``by``."""
+    by = list(by)
     long = _long(df.select(*by, *cols), cols)
-    grouped = long.groupBy(*by, "column_name")
-    agg = grouped.agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("value").alias("max"),
-    )
-    return agg.select(
-        *by, "column_name", "n", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    moments = long.groupBy(*by, "column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")
     )
+    keys = [*by, "column_name"]
+    quartiles = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75]).withColumnsRenamed({k: f"_{i}" for i, k in enumerate(keys)})
+    joined = moments.join(quartiles, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(keys)], "left")
+    return joined.select(*by, "column_name", "n", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -170,25 +165,41 @@ def calendar_mean(df: DataFrame, date: str, value: str, grain: str = "month") ->
     return df.groupBy(key).agg(F.avg(value).alias("mean"), F.count("*").alias("n"))
 
 
-def distribution_by_group(df: DataFrame, value: str, by: str, points: int = 50, bandwidth: float | None = None) -> DataFrame:
-    """Gaussian kernel density of ``value`` per group on an even grid (the data of a violin plot).
+def distribution_by_group(df: DataFrame, cols: Sequence[str], by: str, points: int = 50, bandwidth: float | None = None) -> DataFrame:
+    """Gaussian kernel densities per column and group on an even grid (the data of violin plots).
 
-    The grid spans the global range; the bandwidth defaults to Scott's rule per group.
-    Each row meets every grid point, then one aggregation per (group, point) sums
-    the kernel, so memory stays per group and point, never per row.
+    Returns (column_name, ``by`` as text, point, density).  The grid spans the column's whole range; the bandwidth
+    defaults to Scott's rule per group.  One pass finds ranges and spreads; in a second, each task adds up its rows'
+    kernels at the grid's points, and only these sums leave it.  A column without values gives no rows.
     """
-    import math
-
-    x = F.col(value).cast("double")
-    lo, hi = df.agg(F.min(x), F.max(x)).first()
-    if lo is None:
-        return df.sparkSession.createDataFrame([], f"`{by}` string, point double, density double")
-    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)] if hi > lo else [lo]
-    stats = df.groupBy(by).agg(F.count(x).alias("_n"), F.stddev_samp(x).alias("_sd"))
-    bw = F.lit(bandwidth) if bandwidth else F.coalesce(F.col("_sd"), F.lit(1.0)) * F.pow(F.col("_n").cast("double"), -0.2)
-    rows = df.select(F.col(by).cast("string").alias(by), x.alias("_x")).filter(F.col("_x").isNotNull())
-    rows = rows.join(F.broadcast(stats.select(F.col(by).cast("string").alias(by), "_n", bw.alias("_bw"))), by)
-    rows = rows.withColumn("point", F.explode(F.array(*[F.lit(float(g)) for g in grid])))
-    z = (F.col("point") - F.col("_x")) / F.col("_bw")
-    k = F.exp(-0.5 * z * z) / (F.col("_bw") * F.lit(math.sqrt(2 * math.pi)))
-    return rows.groupBy(by, "point").agg((F.sum(k) / F.first("_n")).alias("density"))
+    cols = list(cols)
+    x = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
+    rows = df.select(F.col(by).cast("string").alias("g"), *x).where("g is not null")
+    found = rows.groupBy("g").agg(*[f(f"x{i}").alias(f"{name}{i}") for i in range(len(cols)) for name, f in (("n", F.count), ("sd", F.stddev_samp), ("lo", F.min), ("hi", F.max))]).collect()
+    grids, widths = {}, {}
+    for i in range(len(cols)):
+        ends = [v for r in found for v in (r[f"lo{i}"], r[f"hi{i}"]) if v is not None]
+        if ends:
+            grids[i] = np.linspace(min(ends), max(ends), points) if max(ends) > min(ends) else np.array([min(ends)])
+        for r in found:
+            if r[f"n{i}"]:
+                widths[i, r["g"]] = bandwidth or (r[f"sd{i}"] or 1.0) * r[f"n{i}"] ** -0.2, r[f"n{i}"]
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {key: np.zeros(len(grids[key[0]])) for key in widths}
+        for batch in batches:
+            group = batch.column(0).dictionary_encode()
+            code = group.indices.to_numpy()
+            for k, name in enumerate(group.dictionary.to_pylist()):
+                mine = np.flatnonzero(code == k)
+                for i, grid in grids.items():
+                    value = batch.column(i + 1).take(pa.array(mine)).drop_null().to_numpy()
+                    if len(value):
+                        width, n = widths[i, name]
+                        z = (grid[:, None] - value) / width
+                        total[i, name] += np.exp(-0.5 * z * z).sum(1) / (n * width * np.sqrt(2 * np.pi))
+        for (i, name), density in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([cols[i]] * len(density)), pa.array([name] * len(density)), pa.array(grids[i]), pa.array(density)], names=["column_name", "g", "point", "density"])
+
+    out = rows.mapInArrow(kernels, "column_name string, g string, point double, density double")
+    return out.groupBy("column_name", F.col("g").alias(by), "point").agg(F.sum("density").alias("density"))

@@ -47,13 +47,12 @@ def group_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         g = tuple(r[c] for c in groups)
         offsets.append((r["_pid"], *g, running.get(g, 0), r["_first"]))
         running[g] = running.get(g, 0) + r["_n"]
-    schema = ", ".join(["_pid long"] + [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in groups] + ["_off long", "_first long"])
-    spark = df.sparkSession
-    ordered_cols = ["_pid", *groups, "_off", "_first"]
-    off_df = spark.createDataFrame([tuple(o) for o in offsets], schema).select(*ordered_cols)
-    joined = ordered.withColumn("_pid", pid).join(F.broadcast(off_df), ["_pid", *groups], "left")
+    types = dict(df.dtypes)
+    schema = ", ".join(["_pid long"] + [f"`_g{i}` {types[g]}" for i, g in enumerate(groups)] + ["_off long", "_first long"])
+    off_df = df.sparkSession.createDataFrame(offsets, schema)
+    same = [pid == F.col("_pid")] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
     pos = (F.col("_off") + local - F.col("_first")).cast("long")
-    return joined.select(*df.columns, pos.alias(name))
+    return ordered.join(F.broadcast(off_df), same, "left").select(*df.columns, pos.alias(name))
 
 
 def group_running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], suffix: str = "_before") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_p, corr_p, f_p
 from quarry.operators.contingency import cell_moments, pair_counts
+from quarry.operators.quantiles import exact_quantiles
 
 
 def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -221,8 +222,10 @@ def anova_two_way_typeii(spark: SparkSession, df: DataFrame, nums: Sequence[str]
 
 def levene_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Median-centred Levene test for each pair of columns taken as two samples."""
-    med = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in cols]).first()
-    z = df.select(*[F.abs(F.col(c).cast("double") - F.lit(float(med[c]) if med[c] is not None else None)).alias(c) for c in cols])
+    cols = list(cols)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    med = {r["_c"]: r["q0"] for r in exact_quantiles(values.unpivot([], cols, "_c", "_v"), ["_c"], "_v", [0.5]).collect()}
+    z = values.select(*[F.abs(F.col(c) - F.lit(med.get(c)).cast("double")).alias(c) for c in cols])
     # z moments per column, then each pair's one-way ANOVA from the two samples' moments.
     per = z.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), (F.var_pop(c) * F.count(c)).alias("m2")).alias(c) for c in cols])
     entries = []

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_hex, hash_unit
-from quarry.operators.encoding import equal_width_bin, label_codes, levels, min_max_columns, minmax_params, one_hot, zscore_columns, zscore_params
+from quarry.operators.encoding import encode_labels, equal_width_bin, level_codes, levels, min_max_columns, minmax_params, one_hot, zscore_columns, zscore_params
 from quarry.operators.ensemble import BaggedEnsemble, BaggedEnsembleModel, with_member_scores
 from quarry.operators.features import (
     fit_yeo_johnson,
@@ -35,12 +35,13 @@ from quarry.operators.features import (
 )
 from quarry.operators.metrics import auc, information_criteria, precision_recall_curve, roc_curve
 from quarry.operators.models import assemble, boosted_trees, concurrently, fit_logistic, neural_network, p_one, random_forest
-from quarry.operators.profile import column_extremes, numeric_summary, value_counts
+from quarry.operators.neighbours import neighbour_information
+from quarry.operators.profile import column_extremes, distribution_by_group, numeric_summary, value_counts
 from quarry.operators.sampling import bootstrap, contiguous_folds, upsample_minority
 from quarry.operators.contingency import pair_counts
 from quarry.operators.stats import categorical_components, chi_square_vs, levene_pairs, mean_weight, spearman_pairs
 from quarry.operators.tuning import expected_improvement_next, softmax_weights
-from quarry.session import work_dir
+from quarry.session import checkpoint_root, work_dir
 from quarry.tables import table
 
 KEY = "EmployeeNumber"
@@ -182,6 +183,13 @@ def mutual_information(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("dropped", F.col("mi") < MI_THRESHOLD)
 
 
+def neighbour_mutual_information(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mutual information of each numeric feature with attrition, from nearest neighbours instead of bins."""
+    checkpoint_root(spark)
+    found = neighbour_information(training(employees(spark, base_dir)), NUMERICS, LABEL, hash_unit(SPLIT_SEED, KEY))
+    return found.withColumn("dropped", F.col("mi") < MI_THRESHOLD)
+
+
 # ---------------------------------------------------------------- splits and resampling
 
 
@@ -217,8 +225,7 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     df = employees(spark, base_dir)
-    lv = levels(training(df), CATEGORICALS, numeric_order=True)
-    return _long(df, [label_codes(c, lv[c]).alias(c) for c in CATEGORICALS], "code")
+    return encode_labels(df, KEY, CATEGORICALS, level_codes(training(df), CATEGORICALS))
 
 
 def discretize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -979,11 +986,5 @@ def attrition_group_densities(spark: SparkSession, base_dir: str, points: int =
 
     The violin-plot data of the profiling step, computed as aggregates rather than drawn.
     """
-    from quarry.operators.profile import distribution_by_group
-
-    df = employees(spark, base_dir)
-    parts = [distribution_by_group(df, c, LABEL, points).select(F.lit(c).alias("column_name"), F.col(LABEL).alias("attrition"), "point", "density") for c in NUMERICS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = distribution_by_group(employees(spark, base_dir), NUMERICS, LABEL, points)
+    return out.select("column_name", F.col(LABEL).alias("attrition"), "point", "density")

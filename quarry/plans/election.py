@@ -56,7 +56,7 @@ def harmonise_county(key: Column | str, fixes: Mapping[str, str] = COUNTY_FIXES,
     county = F.regexp_extract(c, r"^[^,]*,(.*)$", 1)
     fixed = county
     for old, new in prefixes.items():
-        fixed = F.when(fixed.startswith(old), F.concat(F.lit(new), F.substring(fixed, len(old) + 1, 1 << 20))).otherwise(fixed)
+        fixed = F.when(fixed.startswith(old), F.concat(F.lit(new), fixed.substr(F.lit(len(old) + 1), F.length(fixed)))).otherwise(fixed)
     mapping = F.create_map(*[x for k, v in fixes.items() for x in (F.lit(k), F.lit(v))])
     fixed = F.coalesce(F.try_element_at(mapping, fixed), fixed)
     return F.when(F.instr(c, ",") > 0, F.concat(state, F.lit(","), fixed)).otherwise(c)
@@ -97,6 +97,37 @@ def state_totals(joined: DataFrame) -> DataFrame:
     )
 
 
+def leading_party(dem: str, gop: str) -> Column:
+    return F.when(F.col(dem) > F.col(gop), "dem").when(F.col(dem) < F.col(gop), "gop").when(F.col(dem) == F.col(gop), "tie")
+
+
+def flips(votes_2016: DataFrame, votes_2020: DataFrame) -> DataFrame:
+    """Margins, swing and winners of every state and county that voted in both years; ``flipped`` if the winners differ.
+
+    Both inputs have a harmonised ``state_county``.  A state's votes include counties that the other year lacks.
+    """
+    years = {2016: votes_2016, 2020: votes_2020}
+    levels = []
+    for level, area in (("county", F.col("state_county")), ("state", state_of("state_county"))):
+        sums = [df.groupBy(area.alias("area")).agg(*[F.sum(f"{c}_{y}").alias(f"{c}_{y}") for c in ("total", "dem", "gop")]) for y, df in years.items()]
+        levels.append(sums[0].join(sums[1], "area").withColumn("level", F.lit(level)))
+    margins = {f"margin_{y}": vote_margin(f"dem_{y}", f"gop_{y}", f"total_{y}") for y in years}
+    winners = {f"winner_{y}": leading_party(f"dem_{y}", f"gop_{y}") for y in years}
+    out = levels[0].unionByName(levels[1]).withColumns(margins | winners)
+    return out.select(
+        "level", "area", *margins, (F.col("margin_2020") - F.col("margin_2016")).alias("swing"), *winners,
+        (F.col("winner_2016") != F.col("winner_2020")).alias("flipped"),
+    )
+
+
+def election_flip_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States and counties whose leading party changed between the elections, and how far the vote swung."""
+    v2020 = table(spark, base_dir, "county_votes_2020").select(
+        harmonise_county("state_county").alias("state_county"), "dem_2020", "gop_2020", (F.col("gop_2020") + F.col("dem_2020") + F.col("others_2020")).alias("total_2020")
+    )
+    return flips(votes_2016_by_key(table(spark, base_dir, "county_votes_2016"), table(spark, base_dir, "county_fips")), v2020)
+
+
 def margins_on_vertices(joined: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each county's (dem - gop) / total per year on its polygon vertices, long by year."""
     m = joined.select(
@@ -265,3 +296,20 @@ RESULTS_PAGE_URLS_SQL = """
 SELECT DISTINCT region, 'https://results.example.invalid/politics/' || replace(region, ' ', '-') || '-results' AS url
 FROM county_shapes
 """
+
+ELECTION_FLIP_REPORT_SQL = """
+WITH a AS (SELECT polyname AS k, total_2016 AS t, dem_2016 AS d, gop_2016 AS g FROM county_votes_2016 JOIN county_fips ON TRY_CAST(fips_code AS INTEGER) = fips),
+b AS (
+  SELECT split_part(state_county, ',', 1) || ',' || CASE WHEN c = 'dekalb' THEN 'de kalb' ELSE regexp_replace(c, '^st\\. ', 'st ') END AS k,
+         gop_2020 + dem_2020 + others_2020 AS t, dem_2020 AS d, gop_2020 AS g
+  FROM (SELECT *, substr(state_county, strpos(state_county, ',') + 1) AS c FROM county_votes_2020)),
+x AS (SELECT 'county' AS level, k AS area, t, d, g FROM a UNION ALL SELECT 'state', split_part(k, ',', 1), t, d, g FROM a),
+y AS (SELECT 'county' AS level, k AS area, t, d, g FROM b UNION ALL SELECT 'state', split_part(k, ',', 1), t, d, g FROM b),
+p AS (SELECT level, area, sum(t) AS t, sum(d) AS d, sum(g) AS g FROM x GROUP BY ALL),
+q AS (SELECT level, area, sum(t) AS t, sum(d) AS d, sum(g) AS g FROM y GROUP BY ALL),
+m AS (SELECT level, area, (p.d - p.g) / nullif(p.t, 0) AS margin_2016, (q.d - q.g) / nullif(q.t, 0) AS margin_2020,
+             CASE WHEN p.d > p.g THEN 'dem' WHEN p.d < p.g THEN 'gop' ELSE 'tie' END AS winner_2016,
+             CASE WHEN q.d > q.g THEN 'dem' WHEN q.d < q.g THEN 'gop' ELSE 'tie' END AS winner_2020
+      FROM p JOIN q USING (level, area))
+SELECT level, area, margin_2016, margin_2020, margin_2020 - margin_2016 AS swing, winner_2016, winner_2020, winner_2016 <> winner_2020 AS flipped FROM m
+"""

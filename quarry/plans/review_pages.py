@@ -73,23 +73,46 @@ def alignment(lists: DataFrame) -> DataFrame:
     )
 
 
-def manifest(pages: DataFrame, per_page: int = REVIEWS_PER_PAGE) -> DataFrame:
-    """All review-page URLs of each product, from the count on its first page.
+def banner_count(banner: str) -> F.Column:
+    """The number of reviews that a page's banner states: its last all-digit token, commas removed; else NULL."""
+    text = F.coalesce(F.try_element_at(banner, F.lit(1)), F.lit(""))
+    tokens = F.transform(F.split(F.trim(text), r"\s+"), lambda t: F.replace(t, F.lit(","), F.lit("")))
+    digits = F.filter(tokens, lambda t: t.rlike(r"^[0-9]+$"))
+    return F.when(F.size(digits) > 0, F.element_at(digits, -1).cast("long"))
 
-    n is the last all-digit token (commas removed) of the banner; pages 1 to
-    n // per_page + 1 are listed.
-    """
+
+def manifest(pages: DataFrame, per_page: int = REVIEWS_PER_PAGE) -> DataFrame:
+    """All review-page URLs of each product, from the count on its first page: pages 1 to n // per_page + 1."""
     first = pages.filter(F.col("url").endswith("pageNumber=1"))
     lists = select_text(first, {"banner": REVIEW_SELECTORS["banner"]}, keep=("page_id", "url"))
-    toks = F.transform(F.split(F.trim(F.coalesce(F.try_element_at("banner", F.lit(1)), F.lit(""))), r"\s+"), lambda t: F.replace(t, F.lit(","), F.lit("")))
-    digits = F.filter(toks, lambda t: t.rlike(r"^[0-9]+$"))
-    n = F.when(F.size(digits) > 0, F.element_at(digits, -1).cast("long"))
-    base = lists.select(F.substring_index("url", "?", 1).alias("product_url"), n.alias("n")).filter(F.col("n").isNotNull())
+    base = lists.select(F.substring_index("url", "?", 1).alias("product_url"), banner_count("banner").alias("n")).filter(F.col("n").isNotNull())
     pages_out = base.select("product_url", F.explode(F.sequence(F.lit(1).cast("long"), F.floor(F.col("n") / per_page).cast("long") + 1)).alias("page_number"))
     out = pages_out.select("product_url", F.col("page_number").cast("int").alias("page_number")).distinct()
     return out.withColumn("url", F.concat("product_url", F.lit("?pageNumber="), F.col("page_number").cast("string")))
 
 
+def product_ratings(pages: DataFrame) -> DataFrame:
+    """Mean rating of each product, and whether all reviews that its banners announce were read.
+
+    Of a page stored more than once only the latest copy counts.  The copies are chosen before any page is parsed.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_last")).select("url", "_last.page_id", "_last.fetched_at")
+    chosen = pages.join(latest, ["url", "page_id", "fetched_at"]).dropDuplicates(["url", "page_id", "fetched_at"])
+    stars = F.transform("ratings", lambda r: F.regexp_extract(F.trim(F.translate(r, "\t\r\n", "   ")), r"^([0-9]+(?:\.[0-9]+)?) out of 5 stars$", 1).try_cast("double"))
+    known = F.filter(stars, lambda x: x.isNotNull())
+    read = review_lists(chosen).select(
+        F.substring_index("url", "?", 1).alias("product_url"), banner_count("banner").alias("expected"),
+        F.size(known).cast("long").alias("n"), F.aggregate(known, F.lit(0.0), lambda a, x: a + x).alias("total"),
+    )
+    out = read.groupBy("product_url").agg(F.count("*").alias("n_pages"), F.sum("n").alias("n_reviews"), F.sum("total").alias("_total"), F.max("expected").alias("expected_reviews"))
+    complete = F.coalesce(F.col("n_reviews") == F.col("expected_reviews"), F.lit(False))
+    return out.select("product_url", "n_pages", "n_reviews", F.try_divide("_total", "n_reviews").alias("mean_stars"), "expected_reviews", complete.alias("complete"))
+
+
+def product_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_ratings(table(spark, base_dir, "review_pages"))
+
+
 def review_page_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest(table(spark, base_dir, "review_pages"))
 

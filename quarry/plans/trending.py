@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import file_prefix, not_sentinel, percent_half_up, ratio_percent, utc_date
+from quarry.operators.impute import fill_usual
 from quarry.operators.joins import maybe_broadcast
 from quarry.operators.ranking import (
     duplicate_rows_counted,
@@ -251,6 +252,36 @@ def peak_per_month(clean: DataFrame) -> DataFrame:
     ).orderBy("country", "year_month", "video_id", "trending_date")
 
 
+def trend_runs_of(rows: DataFrame) -> DataFrame:
+    """Unbroken series of trending days of each video in each country, numbered from its first.
+
+    A video has at most one value a day (its highest view count), so all days of a video fit in one window.
+    """
+    from pyspark.sql import Window
+
+    video = ["country", "video_id"]
+    days = valid_rows(rows).repartition(*[F.col(c) for c in video]).groupBy(*video, "trending_date").agg(F.max("view_count").alias("views"))
+    by_day = Window.partitionBy(*video).orderBy("trending_date")
+    days = days.withColumn("_run", F.date_sub("trending_date", F.row_number().over(by_day)))  # the same date throughout a run
+    runs = days.groupBy(*video, "_run").agg(
+        F.min("trending_date").alias("first_day"), F.max("trending_date").alias("last_day"), F.count("*").cast("int").alias("n_days"),
+        F.min_by("views", "trending_date").alias("first_views"), F.max_by("views", "trending_date").alias("last_views"), F.max("views").alias("peak_views"),
+    )
+    number = F.row_number().over(Window.partitionBy(*video).orderBy("first_day"))
+    return runs.select(*video, number.alias("run_no"), "first_day", "last_day", "n_days", "first_views", "last_views", "peak_views")
+
+
+def trending_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long videos stay on each country's list, whether they return, and how their views grow meanwhile."""
+    return trend_runs_of(table(spark, base_dir, "trending_rows"))
+
+
+def missing_channel_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trending rows without a channel title, with the title that the same channel bears most often."""
+    rows = table(spark, base_dir, "trending_rows").select("video_id", "trending_date", "country", "channelid", null_if_token("channeltitle").alias("filled_title"))
+    return fill_usual(rows, rows.where("filled_title is null"), ["channelid"], "filled_title")
+
+
 def category_videos(clean: DataFrame) -> DataFrame:
     """Distinct (country, category_title, video_id), stored once so that reports on it do not repeat the deduplication."""
     out = work_dir(clean.sparkSession, "category-videos")
@@ -686,3 +717,21 @@ FROM clean
 
 
 TRENDING_LAKEHOUSE_BUILD_SQL = _build_oracle_sql()
+
+TRENDING_RUNS_SQL = """
+WITH d AS (
+  SELECT country, video_id, trending_date, max(view_count) AS views FROM trending_rows
+  WHERE video_id IS NOT NULL AND video_id NOT IN ('#NAME?', '\\N', 'NULL', 'NUL', '') GROUP BY ALL),
+g AS (SELECT *, trending_date - CAST(row_number() OVER (PARTITION BY country, video_id ORDER BY trending_date) AS INTEGER) AS run FROM d)
+SELECT country, video_id, CAST(row_number() OVER (PARTITION BY country, video_id ORDER BY min(trending_date)) AS INTEGER) AS run_no,
+       min(trending_date) AS first_day, max(trending_date) AS last_day, CAST(count(*) AS INTEGER) AS n_days,
+       arg_min(views, trending_date) AS first_views, arg_max(views, trending_date) AS last_views, max(views) AS peak_views
+FROM g GROUP BY country, video_id, run
+"""
+
+MISSING_CHANNEL_TITLES_SQL = """
+WITH t AS (SELECT *, CASE WHEN channeltitle NOT IN ('\\N', 'NULL', 'NUL', '') THEN channeltitle END AS shown FROM trending_rows),
+c AS (SELECT channelid, shown, count(*) AS n FROM t WHERE shown IS NOT NULL GROUP BY ALL),
+u AS (SELECT channelid, shown FROM c QUALIFY row_number() OVER (PARTITION BY channelid ORDER BY n DESC, encode(shown)) = 1)
+SELECT video_id, trending_date, country, t.channelid, u.shown AS filled_title FROM t LEFT JOIN u ON u.channelid = t.channelid WHERE t.shown IS NULL
+"""

@@ -43,17 +43,18 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column | str], index_nam
     return path
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str, tag: str = "v") -> DataFrame:
     """Create or replace table ``name`` under ``root`` from a query that may read it.
 
     Spark cannot overwrite a Parquet path it is reading, so each replacement is a
     new version folder; the pointer file names the current one and readers use
     :func:`read_table`.  Old versions are left for the caller's retention policy.
+    ``tag`` starts the version's name (see :func:`current_version`).
     """
     import os
     import uuid
 
-    version = f"v-{uuid.uuid4().hex[:12]}"
+    version = f"{tag}-{uuid.uuid4().hex[:12]}"
     target = os.path.join(root, name, version)
     df.write.mode("errorifexists").parquet(target)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "_CURRENT"))
@@ -64,13 +65,23 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> D
     return spark.read.parquet(target)
 
 
+def current_version(spark: SparkSession, root: str, name: str) -> str:
+    """Folder name of a table's current version."""
+    import os
+
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "_CURRENT"))
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a table written by :func:`replace_table`."""
     import os
 
-    pointer = os.path.join(root, name, "_CURRENT")
-    version = spark.read.text(pointer).first()[0].strip()
-    return spark.read.parquet(os.path.join(root, name, version))
+    return spark.read.parquet(os.path.join(root, name, current_version(spark, root, name)))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import clean_text, compound_key, date_parts, key_part, parse_grouped_number, percent_half_up, softmax, vote_margin
 from quarry.operators.cleaning import cast_positional, constant_columns, drop_sentinel, fill_from_column, recode, with_surrogate_key
+from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.profile import distribution_by_group, duplicate_keys, histogram, null_profile, singleton_values
 from quarry.operators.reshape import flatten_json, remove_rows, to_long
 
@@ -50,8 +52,10 @@ def test_profile(spark):
 
 def test_density_matches_direct_kernel_sum(spark):
     rows = [(float(i % 7), "a" if i % 2 else "b") for i in range(200)]
-    df = spark.createDataFrame(rows, "x double, g string")
-    d = distribution_by_group(df, "x", "g", points=25, bandwidth=0.5).collect()
+    df = spark.createDataFrame(rows, "x double, g string").selectExpr("*", "-x as y", "double(null) as none").repartition(3)
+    both = distribution_by_group(df, ["x", "y", "none"], "g", points=25, bandwidth=0.5).collect()
+    d = [r for r in both if r["column_name"] == "x"]
+    assert sorted((r["g"], -r["point"], round(r["density"], 9)) for r in both if r["column_name"] == "y") == sorted((r["g"], r["point"], round(r["density"], 9)) for r in d)
     for r in d:
         xs = [x for x, g in rows if g == r["g"]]
         expected = sum(math.exp(-0.5 * ((r["point"] - x) / 0.5) ** 2) for x in xs) / (len(xs) * 0.5 * math.sqrt(2 * math.pi))
@@ -59,6 +63,17 @@ def test_density_matches_direct_kernel_sum(spark):
     assert len(d) == 50
 
 
+def test_quantiles_against_numpy(spark):
+    rng = np.random.default_rng(3)
+    rows = [(rng.choice(["a", "b", None]), None if rng.random() < 0.1 else float(rng.choice([rng.integers(0, 9), rng.normal()]))) for _ in range(400)] + [("one", 2.5), ("none", None)]
+    df = spark.createDataFrame([(None if g is None else str(g), x) for g, x in rows], "g string, x double").repartition(6)
+    shares = [0, 0.1, 0.5, 0.77, 1]
+    got = {r.g: r[1:] for r in exact_quantiles(df, ["g"], "x", shares).collect()}
+    want = {g: [x for h, x in rows if h == g and x is not None] for g in ("a", "b", None, "one")}
+    assert got == {g: pytest.approx(np.quantile(x, shares)) for g, x in want.items()}
+    assert exact_quantiles(df, [], "x", [0.5]).first().q0 == pytest.approx(np.median([x for _, x in rows if x is not None]))
+
+
 def test_scalars(spark):
     df = spark.createDataFrame([("\nNew York 100% in\n", "1,234", 0, 3)], "t string, n string, a int, b int")
     r = df.select(

@@ -28,6 +28,9 @@ CASES = {
     "category_row_ranks": (trending.category_row_ranks, trending.CATEGORY_ROW_RANKS_SQL),
     "category_video_ranks": (trending.category_video_ranks, trending.CATEGORY_VIDEO_RANKS_SQL),
     "category_channel_ratio": (trending.category_channel_ratio, trending.CATEGORY_CHANNEL_RATIO_SQL),
+    "trending_runs": (trending.trending_runs, trending.TRENDING_RUNS_SQL),
+    "missing_channel_titles": (trending.missing_channel_titles, trending.MISSING_CHANNEL_TITLES_SQL),
+    "election_flip_report": (election.election_flip_report, election.ELECTION_FLIP_REPORT_SQL),
     "review_star_counts": (reviews.review_star_counts, reviews.REVIEW_STAR_COUNTS_SQL),
     "review_numeric_summary": (reviews.review_numeric_summary, reviews.REVIEW_NUMERIC_SUMMARY_SQL),
     "text_length_vote_trend": (reviews.text_length_vote_trend, reviews.TEXT_LENGTH_VOTE_TREND_SQL),
@@ -74,7 +77,7 @@ def test_matches_reference_sql(spark, name):
     assert_matches(query(spark, base), sql, base) >= 0
 
 
-@pytest.mark.parametrize("name", ["country_category_leaders", "trending_duplicates", "stage_row_counts", "monthly_top_video", "top_channel_by_videos", "star_naive_bayes", "review_term_counts", "churn_crosstab"])
+@pytest.mark.parametrize("name", ["country_category_leaders", "trending_runs", "missing_channel_titles", "election_flip_report", "trending_duplicates", "stage_row_counts", "monthly_top_video", "top_channel_by_videos", "star_naive_bayes", "review_term_counts", "churn_crosstab"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     query, sql = CASES[name]
     base = os.path.join(data_root(), "odd")

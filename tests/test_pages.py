@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from quarry.operators.pages import extract_texts, parse_selector, select_text
-from quarry.plans.review_pages import aligned_reviews, alignment, manifest, review_lists
+from quarry.plans.review_pages import aligned_reviews, alignment, manifest, product_ratings, review_lists
 
 PAGE = """<html><head><script>var x = '</p><span class="a">not text</span>';</script></head>
 <body><div class="box"><span class="a b">one &amp; <b>bold</b></span>
@@ -71,3 +73,22 @@ def test_select_text_keeps_rows_without_matches(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>"), (2, None)], "page_id long, html string")
     out = {r["page_id"]: r["hits"] for r in select_text(pages, {"hits": "span"}).collect()}
     assert out == {1: [], 2: []}
+
+
+def test_product_ratings_use_the_latest_copy_of_each_page(spark):
+    def page(stars, banner="Showing 1-2 of 1,003 reviews"):  # made-up markup
+        ratings = "".join(f'<i class="review-rating">{s}</i>' for s in ["5.0 out of 5 stars"] * 2 + stars)
+        return f'<div id="filter-info-section">{banner}</div>{ratings}'
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, "s/a?pageNumber=1", page(["1.0 out of 5 stars"]), day),
+        (2, "s/a?pageNumber=1", page(["4.0 out of 5 stars", "\n 3.0 out of 5 stars "]), day),
+        (3, "s/a?pageNumber=2", page(["2.0 out of 5 stars", "no stars"], "Showing 3 of 3 reviews"), day),
+        (3, "s/a?pageNumber=2", page(["2.0 out of 5 stars", "no stars"], "Showing 3 of 3 reviews"), day),
+        (4, "s/b", page([], "none"), day),
+        (5, "s/c?x", page(["5.0 out of 5 stars"], "1 review"), day),
+    ]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, fetched_at timestamp")
+    got = {r.product_url: tuple(r)[1:] for r in product_ratings(df).collect()}
+    assert got == {"s/a": (2, 3, 3.0, 1003, False), "s/b": (1, 0, None, None, False), "s/c": (1, 1, 5.0, 1, True)}

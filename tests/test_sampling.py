@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import hash_unit
+from quarry.operators.encoding import encode_labels, level_codes, levels
 from quarry.operators.sampling import bootstrap, contiguous_folds, group_positions, stratified_folds, upsample_minority
 from quarry.sources.sinks import with_row_index
 
@@ -92,3 +93,13 @@ def test_running_sums_match_brute_force_across_partitions(spark):
         before = [(w, x) for g2, v2, w, x in rows if g2 == g and v2 > v]
         assert got[(g, v)][0] == sum(w for w, _ in before)
         assert got[(g, v)][1] == pytest.approx(sum(x for _, x in before))
+
+
+def test_codes_of_a_column_with_many_levels(spark):
+    df = spark.range(60_000).selectExpr("id", "cast(id * 7 % 50021 as string) as text", "id % 13 as number")
+    codes = level_codes(df, ["text", "number"])
+    got = {(r.id, r.column_name): r.code for r in encode_labels(df.where("id < 300"), "id", ["text", "number"], codes).collect()}
+    order = {v: i for i, v in enumerate(sorted({str(i * 7 % 50021) for i in range(60_000)}))}
+    assert got == {(i, "text"): order[str(i * 7 % 50021)] for i in range(300)} | {(i, "number"): i % 13 for i in range(300)}
+    with pytest.raises(ValueError):
+        levels(df, ["text"])

@@ -8,7 +8,7 @@ import tempfile
 
 
 from quarry.plans.trending import category_lookup_from_docs
-from quarry.streaming.review_stats import business_stats, run_review_stats
+from quarry.streaming.review_stats import TABLE, business_stats, merge_batch, run_review_stats
 from quarry.streaming.trending_ingest import read_target, run_trending_ingest
 
 TRENDING_SCHEMA = (
@@ -77,7 +77,7 @@ def test_review_stats_count_each_review_once(spark):
     ]
     _write_batches(spark, root, batches[:1], schema)
     stype = spark.createDataFrame([], schema).schema
-    run_review_stats(spark, f"{root}/src", stype, f"{root}/deltas", f"{root}/ckpt")
+    run_review_stats(spark, f"{root}/src", stype, f"{root}/tables", f"{root}/ckpt")
     for i, rows in enumerate(batches[1:], start=1):
         _write_batches(spark, f"{root}/x{i}", [rows], schema)
         src = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/x{i}/src/batch-0.parquet")
@@ -85,9 +85,23 @@ def test_review_stats_count_each_review_once(spark):
         dest = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/src/batch-{i}.parquet")
         fs.rename(src, dest)
         fs.setTimes(dest, 1_600_000_000_000 + i * 1000, -1)
-        run_review_stats(spark, f"{root}/src", stype, f"{root}/deltas", f"{root}/ckpt")
-    got = {r["business_id"]: r for r in business_stats(spark, f"{root}/deltas").collect()}
+        run_review_stats(spark, f"{root}/src", stype, f"{root}/tables", f"{root}/ckpt")
+    got = {r["business_id"]: r for r in business_stats(spark, f"{root}/tables").collect()}
     assert got["b1"]["n_reviews"] == 3 and abs(got["b1"]["mean_stars"] - 3.0) < 1e-12
     assert got["b1"]["last_date"] == d + dt.timedelta(days=9)
     assert got["b2"]["n_reviews"] == 1
     assert os.path.isdir(f"{root}/ckpt")
+    # One table is read, and a batch that comes again after a stop adds nothing.
+    again = spark.createDataFrame(batches[2], schema)
+    assert merge_batch(again, 2, f"{root}/tables") is None
+    assert {r["business_id"]: r for r in business_stats(spark, f"{root}/tables").collect()} == got
+    assert len([v for v in os.listdir(f"{root}/tables/{TABLE}") if v.startswith("batch-")]) == 3
+
+
+def test_old_versions_of_a_run_are_removed(spark):
+    root = tempfile.mkdtemp(prefix="quarry-reviews-")
+    schema = "review_id string, business_id string, stars int, date date"
+    _write_batches(spark, root, [[(f"r{i}", "b", i, dt.date(2020, 1, 1))] for i in range(1, 6)], schema)
+    run_review_stats(spark, f"{root}/src", spark.createDataFrame([], schema).schema, f"{root}/tables", f"{root}/ckpt")
+    assert [(r.n_reviews, r.mean_stars) for r in business_stats(spark, f"{root}/tables").collect()] == [(5, 3.0)]
+    assert len([v for v in os.listdir(f"{root}/tables/{TABLE}") if v.startswith("batch-")]) == 2
