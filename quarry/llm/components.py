@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps grows with the logarithm of the nodes).  Every step is written to the shared checkpoint folder.
     """
     spark = edges.sparkSession
-    edges, before = edges.select("a", "b").where("a <> b").distinct(), None
+    path, before = work_dir(spark, "component-links"), None
+    edges.select("a", "b").where("a <> b").distinct().write.parquet(path)  # each step reads the links several times
+    edges = spark.read.parquet(path)
     while True:
         path = work_dir(spark, "component-links")
         _star(_star(edges, large=True), large=False).where("a <> b").distinct().write.parquet(path)

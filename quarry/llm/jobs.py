@@ -23,6 +23,10 @@ from quarry.session import work_dir
 from quarry.tables import table
 
 
+#: Documents with a lower score are junk.
+LEAST_QUALITY = 0.7
+
+
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without passages of 35 or more words that the corpus holds elsewhere, as a digest of what is left."""
     out = remove_repeats(table(spark, base_dir, "documents"))
@@ -62,10 +66,10 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents in 16 even shards along a Hilbert curve over language, source and length."""
+    """Documents in 16 even shards along a Hilbert curve over language, source and length; equal texts lie together."""
     text = F.coalesce("text", F.lit(""))
-    rows = table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
-    out = shard(rows, by=["lang", "source", "size"], within=["text_crc32", "doc_id"])
+    rows = table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"), "lang", "source")
+    out = shard(rows, by=["lang", "source", "size"], within=["doc_id"], together="same")
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
@@ -78,7 +82,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, from a network fitted on labelled documents that are not held out."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     network = fit_quality(docs, table(spark, base_dir, "labels").where(~held_out(4)))
-    return with_quality(docs, network).select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return with_quality(docs, network).select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

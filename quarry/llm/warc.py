@@ -31,6 +31,8 @@ BLOCK_ROWS = 3000
 MOST_BLOCKS = 50_000
 #: Payloads from this size on are stored once; equal ones refer to the first.
 LEAST_REVISIT = 100
+#: Bytes of an archive file that one task reads in a row.
+STRETCH = 4 << 20
 
 
 def url_key(url: Column | str) -> Column:
@@ -125,9 +127,11 @@ def _indexed(captures: DataFrame, root: str) -> Archive:
 def look_up(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:
     """Where the captures of ``urls`` lie: ``key``, ``root``, ``file``, ``start`` and ``size`` for each capture.
 
-    URLs with the same key count once; those without a capture give no row.
+    URLs with the same key count once; those without a capture give no row.  Only index blocks that may hold a wanted key
+    are read.
     """
-    places = urls.sparkSession.sparkContext.broadcast(archive.directory)
+    spark = urls.sparkSession
+    places = spark.sparkContext.broadcast(archive.directory)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directory = places.value
@@ -148,13 +152,19 @@ def look_up(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:
         kinds = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
         return pa.table([pa.array(c, k) for c, k in zip(found, kinds)], names=["key", "root", "file", "start", "size"])
 
-    wanted = urls.select(url_key(url).alias("key")).distinct().mapInArrow(search, "block long, key string")
-    return archive.blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(read, "key string, root string, file string, start long, size long")
+    path = work_dir(spark, "wanted-keys")
+    urls.select(url_key(url).alias("key")).distinct().mapInArrow(search, "block long, key string").write.parquet(path)
+    wanted = spark.read.parquet(path)
+    named = F.broadcast(wanted.select("block").distinct())  # no more than the directory has
+    return archive.blocks.join(named, "block", "left_semi").groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(read, "key string, root string, file string, start long, size long")
 
 
-def read_records(captures: DataFrame) -> DataFrame:
+def read_records(captures: DataFrame, tasks: int | None = None) -> DataFrame:
     """Read the records at the places that :func:`look_up` found; only their byte ranges are read.
 
+    ``tasks`` share the work, stretches of ``STRETCH`` bytes of a file at a time; by default as many as the session has
+    shuffle partitions.
+
     Returns ``page`` (the id as text), ``record_type``, ``refers_to`` (for revisits), ``payload`` (as stored: empty for
     revisits), ``payload_bytes`` and ``payload_digest`` (SHA-256), both of the full payload.  A damaged record is an error.
     """
@@ -178,5 +188,6 @@ def read_records(captures: DataFrame) -> DataFrame:
         if source:
             source.close()
 
-    ordered = captures.select("root", "file", "start", "size").repartition("file").sortWithinPartitions("file", "start")
+    tasks = tasks or int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = captures.select("root", "file", "start", "size").repartition(tasks, "file", F.floor(F.col("start") / STRETCH)).sortWithinPartitions("file", "start")
     return ordered.mapInArrow(fetch, "page string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string")

@@ -35,3 +35,21 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert 22 not in ids(cut) and item not in next(r.text for r in cut.collect() if r.doc_id == 23)
     assert set(ids(stages["source mixing"](spark, docs, base))) <= set(range(24))
     assert len(ids(stages["sharding"](spark, docs, base))) == len(rows)
+
+
+def test_different_texts_with_one_id_or_none_all_count(spark):
+    rnd = random.Random(5)
+    a, b, c, d = (" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(50)) for _ in range(4))
+    rows = [(None, a), (None, b), (7, c), (7, d), (None, c), (7, c), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = dict(corpus_pipeline.STAGES)["near-duplicates"](spark, docs, "")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [(None, a), (None, b), (7, c), (3, d)]))
+
+
+def test_stages_on_an_empty_table(spark, tmp_path):
+    base = str(tmp_path)
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{base}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{base}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{base}/labels.parquet")
+    assert corpus_pipeline.run(spark, base).count() == 0

@@ -32,3 +32,18 @@ def test_even_gapless_shards_that_prune(spark):
     few = shard(df.limit(3), ["size"], ["doc_id"]).collect()
     assert len({r.shard for r in few}) == 3 and {r.slot for r in few} == {0}
     assert shard(df.limit(0), ["size", "lang"], ["doc_id"]).count() == 0
+
+
+def test_long_common_beginnings_and_equal_rows(spark):
+    rnd = random.Random(2)
+    hosts = [f"https://www.example.org/archive/{k}" for k in "abcdefgh"]
+    rows = [(i, rnd.choice(hosts), f"text {i}") for i in range(1600)] + [(2000 + i, rnd.choice(hosts), f"copy {i % 90}") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    got = shard(df, ["source"], ["doc_id"], together="text").collect()
+    held = {k: {r.source for r in got if r.shard == k and r.text.startswith("text")} for k in range(16)}
+    assert max(map(len, held.values())) <= 3  # a reader of one source skips most shards
+    groups = {}
+    for r in got:
+        groups.setdefault(r.text, []).append(r.shard)
+    split = [g for g in groups.values() if len(set(g)) > 1]
+    assert len(split) <= 15 and all(max(g) - min(g) == 1 for g in split)

@@ -37,3 +37,13 @@ def test_empty_table_and_keys(spark):
     assert warc.read_records(warc.look_up(warc.write_archive(none), none)).count() == 0
     urls = spark.createDataFrame([("http://me@Blog.Example.com:80/A?b#c",), ("http://x.org",), (None,)], "url string")
     assert [r[0] for r in urls.select(warc.url_key("url")).collect()] == ["com,example,blog)/A?b", "org,x)", ""]
+
+
+def test_reading_is_shared_and_repeated_rows_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(warc, "STRETCH", 1000)
+    rows = [(i, f"http://a.org/{i}", f"page {i} " * 50) for i in range(60)] + [(0, "http://a.org/0", "page 0 " * 50)] * 2
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    records = warc.read_records(warc.look_up(warc.write_archive(df), df), tasks=6)
+    shares = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 62 and len(shares) > 3
+    assert [r.record_type for r in records.where("page = '0'").collect()] == ["response"] * 3
