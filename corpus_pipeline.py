@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import mark_leaks
-from quarry.llm.jobs import held_out
+from quarry.llm.jobs import LEAST_QUALITY, held_out
 from quarry.llm.mixing import mix, word_count
 from quarry.llm.quality import fit_quality, with_quality
 from quarry.llm.sharding import shard
@@ -18,10 +18,6 @@ from quarry.llm.simhash import near_duplicate_groups
 from quarry.session import work_dir
 from quarry.tables import table
 
-#: Documents that score lower are junk.
-LEAST_QUALITY = 0.5
-
-
 def drop_junk(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents that a network fitted on the labelled ones does not take for junk."""
     network = fit_quality(table(spark, base_dir, "documents"), table(spark, base_dir, "labels").where(~held_out(4)))
@@ -29,10 +25,14 @@ def drop_junk(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-copies; repeated rows of it count as copies."""
-    groups = near_duplicate_groups(docs, shingle=4, bits=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-copies: the one with the least id, null ids last.
+
+    Documents are told apart by id and text, so that different texts under one id, or without an id, all count.
+    """
+    docs = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(docs, id="_row", shingle=4, bits=4)
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return docs.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def cut_test_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def cut_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``: 16 even shards that readers can skip by language, source or length."""
-    return shard(docs, by=["lang", "source", "n_chars"], within=[F.xxhash64("text"), "doc_id"])
+    return shard(docs.withColumn("_same", F.xxhash64("text")), by=["lang", "source", "n_chars"], within=["doc_id"], together="_same").drop("_same")
 
 
 STAGES = [
