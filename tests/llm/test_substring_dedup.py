@@ -3,9 +3,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from quarry.llm import substring_dedup
+from quarry.llm.blocks import write_blocks
 from quarry.llm.substring_dedup import remove_repeats
+from quarry.llm.words import text_bytes, word_bounds, word_hashes
 
 
 def brute(texts, n):
@@ -39,6 +44,27 @@ def test_passages_are_maximal(spark):
     assert got == {1: [(1, 13)], 2: [(0, 12)]}
 
 
+def test_touching_passages_of_different_texts_stay_apart(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(8)) for x in "ab")
+    df = spark.createDataFrame([(1, f"x {a} {b} y"), (2, f"{a} u"), (3, f"v {b}")], "doc_id int, text string")
+    got = {r.doc_id: ([tuple(s) for s in r.repeats], r.n_removed) for r in remove_repeats(df, min_words=5).collect()}
+    assert got == {1: ([(1, 9), (9, 17)], 16), 2: ([(0, 8)], 8), 3: ([(1, 9)], 8)}
+
+
+def test_a_common_opening_spreads_over_groups(spark):
+    opening = " ".join(f"open{i}" for i in range(20))
+    texts = [f"{opening} " + " ".join(f"w{i * 40 + j}" for j in range(20)) for i in range(1500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blocks = write_blocks(df, {"ids": "doc_id"}, "text", "test-blocks")
+    crowded = substring_dedup._crowded_groups(blocks, 35, 64)
+    data, at = text_bytes(pa.array(texts))
+    starts, ends, first = word_bounds(data, at)
+    _, group, _ = substring_dedup._suffixes(word_hashes(data, starts, ends), first, 35, 64, crowded)
+    held = np.bincount(group, minlength=64)
+    assert held.sum() == 1500 * 6 and held.max() < 5 * held.mean()
+    assert all(r.n_removed == 0 for r in remove_repeats(df).collect())
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
