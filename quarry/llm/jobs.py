@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every document under a Pitman-Yor model of the documents that are not held out."""
     scored = score_texts(table(spark, base_dir, "documents"), learn=~held_out(7))
-    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
 def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:

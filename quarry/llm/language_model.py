@@ -26,8 +26,8 @@ from quarry.llm.blocks import packed, unpack, unpacked, write_blocks
 from quarry.llm.words import LOWER, word_bounds, word_hashes
 from quarry.session import work_dir
 
-#: Bytes of packed text whose pairs make a cell.
-CELL_BYTES = 8 << 20
+#: Bytes of text whose pairs make a cell, and the fewest cells: both follow from the texts alone, as scores do.
+CELL_BYTES, LEAST_CELLS = 24 << 20, 64
 SWEEPS, BURN_IN = 8, 3
 STRENGTH = 1.0
 #: 48 bits tell words apart: of a billion words, four in a million share theirs.  The zeros take no room when packed.
@@ -171,15 +171,15 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     """Log10 probability of every text under a model learned from the rows where ``learn`` is true.
 
     Returns the id, ``learned``, ``n_tokens`` (words between white space, with A-Z as a-z, and one end of text),
-    ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``.  Words
-    never seen in learning count as one unknown word in both.  A null text is empty: it has its end only.  A null
+    ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (add-one unigrams), ``score`` and
+    ``perplexity`` (of a token, under the model).  Results do not depend on how the work is spread.  Words never seen in learning count as one unknown word in both.  A null text is empty: it has its end only.  A null
     in ``learn`` is false; repeated rows count each time; if nothing is learned, every word is unknown.
     """
     spark = docs.sparkSession
     marked = docs.select(F.col(id).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     blocks = write_blocks(marked, {"ids": "id", "learned": "learned"}, "text", "model-blocks")
-    size = blocks.agg(F.sum(F.length("body"))).first()[0] or 0
-    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CELL_BYTES))
+    size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = max(LEAST_CELLS, -(-size // CELL_BYTES))
     columns = math.isqrt(cells)
     grid = -(-cells // columns), columns
     places = grid[0] * grid[1]
@@ -290,4 +290,4 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     schema = T.StructType([T.StructField("id", marked.schema["id"].dataType), T.StructField("learned", T.BooleanType()), *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")), *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
     columns_back = ["place", "block", "customers", "tables", "sent_up"]
     answers = pairs.filter("block is not null").select(columns_back).unionAll(words.select(columns_back))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(total, schema).withColumnRenamed("id", id)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(total, schema).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).withColumnRenamed("id", id)

@@ -54,6 +54,20 @@ def test_every_word_has_its_own_followers(spark):
     assert held[0] / held[1] > -0.2  # the next word is all but certain, among 3,000
 
 
+def test_scores_do_not_follow_the_cluster(spark):
+    rnd = random.Random(1)
+    rows = [(i, " ".join(f"w{int(rnd.expovariate(0.05))}" for _ in range(80))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for tasks, partitions in ((2, 3), (7, 150)):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append({r.doc_id: (r.score, r.perplexity) for r in lm.score_texts(df.repartition(tasks), F.col("doc_id") % 7 != 2).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    for i, (score, perplexity) in found[0].items():
+        assert math.isclose(score, found[1][i][0], rel_tol=1e-5) and math.isclose(perplexity, 10 ** (-score / 81))
+
+
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
     before, word = (x.ravel() for x in np.meshgrid(np.arange(256), np.arange(60), indexing="ij"))
