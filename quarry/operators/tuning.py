@@ -8,7 +8,7 @@ Gaussian-process surrogate is a few small numpy solves on the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -21,6 +21,33 @@ def softmax_weights(raw: Sequence[float], names: Sequence[str]) -> dict[str, flo
     return {n: float(v) for n, v in zip(names, w)}
 
 
+def shrunk(bounds: np.ndarray, best: np.ndarray, share: float) -> np.ndarray:
+    """Ranges of ``share`` of their width around the best point, moved where needed to stay inside ``bounds``."""
+    width = (bounds[:, 1] - bounds[:, 0]) * share
+    low = np.clip(best - width / 2, bounds[:, 0], bounds[:, 1] - width)
+    return np.column_stack([low, low + width])
+
+
+def search(score: Callable[[list[np.ndarray]], list[float]], bounds: np.ndarray, stages: int, each: int, seed: int = 0, share: float = 0.5) -> tuple[list[np.ndarray], list[float]]:
+    """Points tried and their scores, higher being better.
+
+    The first stage tries ``each`` random points.  Every later one searches ranges that are ``share`` as wide as before,
+    around the best point so far: first where the most improvement is expected, then at random, so that the points of a
+    stage can be scored side by side.
+    """
+    rng = np.random.default_rng(seed)
+    xs, ys, ranges = [], [], bounds
+    for stage in range(stages):
+        if stage:
+            ranges = shrunk(bounds, xs[int(np.argmax(ys))], share**stage)
+        new = [rng.uniform(ranges[:, 0], ranges[:, 1]) for _ in range(each)]
+        if stage:
+            new[0] = expected_improvement_next(np.array(xs), np.array(ys), ranges, rng)
+        xs += new
+        ys += score(new)
+    return xs, ys
+
+
 def _kernel(a: np.ndarray, b: np.ndarray, length: float) -> np.ndarray:
     d = ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2)
     return np.exp(-0.5 * d / (length * length))
@@ -42,11 +69,12 @@ def expected_improvement_next(xs: np.ndarray, ys: np.ndarray, bounds: np.ndarray
     mu_y, sd_y = ys.mean(), ys.std() or 1.0
     y = (ys - mu_y) / sd_y
     k = _kernel(z, z, length) + noise * np.eye(len(z))
-    alpha = np.linalg.solve(k, y)
+    inverse = np.linalg.inv(k)
     cand = rng.random((candidates, len(bounds)))
     ks = _kernel(cand, z, length)
-    mean = ks @ alpha
-    var = np.clip(1.0 - np.einsum("ij,ji->i", ks, np.linalg.solve(k, ks.T)), 1e-12, None)
+    # Plain sums: large threaded products can stall in a process that has started the JVM.
+    mean = np.einsum("ij,jk,k->i", ks, inverse, y)
+    var = np.clip(1.0 - np.einsum("ij,jk,ik->i", ks, inverse, ks), 1e-12, None)
     sd = np.sqrt(var)
     best = y.max()
     gap = mean - best

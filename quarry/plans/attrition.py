@@ -33,14 +33,16 @@ from quarry.operators.features import (
     total_sum_of_squares,
     yeo_johnson_passes,
 )
+from quarry.operators.itemsets import association_rules as association_rules_of
 from quarry.operators.metrics import auc, information_criteria, precision_recall_curve, roc_curve
 from quarry.operators.models import assemble, boosted_trees, concurrently, fit_logistic, neural_network, p_one, random_forest
+from quarry.operators.newton import Fit, fit_logistics
 from quarry.operators.neighbours import neighbour_information
 from quarry.operators.profile import column_extremes, distribution_by_group, numeric_summary, value_counts
 from quarry.operators.sampling import bootstrap, contiguous_folds, upsample_minority
 from quarry.operators.contingency import pair_counts
 from quarry.operators.stats import categorical_components, chi_square_vs, levene_pairs, mean_weight, spearman_pairs
-from quarry.operators.tuning import expected_improvement_next, softmax_weights
+from quarry.operators.tuning import search, softmax_weights
 from quarry.session import checkpoint_root, work_dir
 from quarry.tables import table
 
@@ -351,22 +353,9 @@ def attribute_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return transactions(employees(spark, base_dir))
 
 
-def rules_of(tx: DataFrame, support: float = 0.1, confidence: float = 0.3, lift: float = 3.0, max_len: int = 5) -> DataFrame:
-    """FP-growth rules with one-item consequents, filtered on lift and itemset length."""
-    from pyspark.ml.fpm import FPGrowth
-
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(tx)
-    r = model.associationRules
-    r = r.filter((F.col("lift") >= lift) & (F.size("antecedent") + 1 <= max_len) & (F.size("antecedent") >= 1))
-    return r.select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        F.col("support").cast("double").alias("support"), F.col("confidence").cast("double").alias("confidence"),
-        F.col("lift").cast("double").alias("lift"),
-    )
-
-
 def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules_of(transactions(employees(spark, base_dir)))
+    """Rules among attribute levels that hold for a tenth of the employees and at least triple the odds."""
+    return association_rules_of(transactions(employees(spark, base_dir)), "items", support=0.1, confidence=0.3, lift=3.0, longest=5)
 
 
 def groups_of(rules: DataFrame) -> DataFrame:
@@ -446,10 +435,15 @@ def fit_gaussian_nb(train: DataFrame, feats: list[str]):
     features) are the model; scoring is one expression per row without a shuffle.
     Missing feature values are left out of both.
     """
-    moments = [f(F.col(c).cast("double")).alias(f"{n}{i}") for i, c in enumerate(feats) for n, f in (("mu", F.avg), ("var", F.var_pop))]
+    moments = [f(F.col(c).cast("double")).alias(f"{n}{i}") for i, c in enumerate(feats) for n, f in (("n", F.count), ("mu", F.avg), ("var", F.var_pop))]
     per_class = {r["attrition_flag"]: r for r in train.groupBy("attrition_flag").agg(F.count("*").alias("n"), *moments).collect()}
-    spread = train.agg(*[F.var_pop(F.col(c).cast("double")) for c in feats]).first()
-    eps = 1e-9 * max((v for v in spread if v is not None), default=0.0)
+    spread = []
+    for i in range(len(feats)):  # the variance over all rows follows from those of the classes
+        parts = [(r[f"n{i}"], r[f"mu{i}"], r[f"var{i}"]) for r in per_class.values() if r[f"n{i}"]]
+        n = sum(p[0] for p in parts)
+        mean = sum(p[0] * p[1] for p in parts) / max(n, 1)
+        spread.append(sum(p[0] * (p[2] + (p[1] - mean) ** 2) for p in parts) / max(n, 1))
+    eps = 1e-9 * max(spread, default=0.0)
     total = sum(r["n"] for r in per_class.values())
 
     def log_joint(cls: int) -> Column:
@@ -600,31 +594,34 @@ def attrition_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -
     return out.withColumn("predicted", (F.col("p_yes") > 0.5).cast("int"))
 
 
-def recursive_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
-    data, feats = model_table(employees(spark, base_dir))
-    train = data.filter(~F.col("_test")).cache()
-    remaining = list(feats)
-    order = []
+def elimination_order(train: DataFrame, feats: list[str], label: str) -> list[str]:
+    """Features in the order in which refitted logistic models drop them: the smallest coefficient goes each time."""
+    remaining, order, start = list(feats), [], None
     while len(remaining) > 1:
-        model = fit_logistic(train, remaining, "attrition_flag")
-        coefs = np.abs(model.coefficients.toArray())
-        weakest = int(np.argmin(coefs))
+        fit = Fit(remaining, start=start)  # the last model is a good guess for the next
+        fit_logistics(train, label, [fit])
+        weakest = int(np.argmin(np.abs(fit.weights[:-1])))
         order.append(remaining.pop(weakest))
-    order.append(remaining[0])
-    ranks = [(f, len(order) - i) for i, f in enumerate(order)]
-    return spark.createDataFrame(ranks, "feature string, rank int")
+        start = np.delete(fit.weights, weakest)
+    return order + remaining
+
+
+def recursive_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank 1 for the model feature that is dropped last."""
+    data, feats = model_table(employees(spark, base_dir))
+    order = elimination_order(data.filter(~F.col("_test")).cache(), feats, "attrition_flag")
+    return spark.createDataFrame([(f, len(order) - i) for i, f in enumerate(order)], "feature string, rank int")
 
 
 def importances_of(train: DataFrame, feats: list[str], seed: int = 7) -> dict[str, np.ndarray]:
     """Random forest and boosted-tree importances and |L1 logistic coefficients|."""
     data = assemble(train, feats).withColumn("_y", F.col("attrition_flag").cast("double")).cache()
-    rf = random_forest("_y", seed=seed, trees=100, depth=10).fit(data)
-    gbt = boosted_trees("_y", seed=seed, rounds=30, depth=4).fit(data)
-    l1 = fit_logistic(train, feats, "attrition_flag", "l1")
+    l1 = Fit(feats, "l1")
+    forest, boosted, _ = concurrently([partial(random_forest("_y", seed=seed).fit, data), partial(boosted_trees("_y", seed=seed).fit, data), partial(fit_logistics, train, "attrition_flag", [l1])])
     return {
-        "random_forest": rf.featureImportances.toArray(),
-        "boosted_trees": gbt.featureImportances.toArray(),
-        "l1_logistic": np.abs(l1.coefficients.toArray()),
+        "random_forest": forest.featureImportances.toArray(),
+        "boosted_trees": boosted.featureImportances.toArray(),
+        "l1_logistic": np.abs(l1.weights[:-1]),
     }
 
 
@@ -658,10 +655,10 @@ def noise_baseline_of(data: DataFrame, feats: list[str], rounds: int = 5) -> dic
     """Mean importance each voter gives fresh noise columns, over ``rounds`` rounds."""
     train = data.filter(~F.col("_test"))
     totals: dict[str, list[float]] = {}
-    for r in range(rounds):
-        noisy = train.select("*", *noise_columns(r))
-        noise = [c for c in noisy.columns if c.startswith("noise_")]
-        imp = importances_of(noisy, feats + noise, seed=r)
+    noisy_rows = [train.select("*", *noise_columns(r)) for r in range(rounds)]
+    noise = [c for c in train.select(*noise_columns(0)).columns]
+    found = concurrently([partial(importances_of, noisy, feats + noise, r) for r, noisy in enumerate(noisy_rows)])
+    for noisy, imp in zip(noisy_rows, found):
         for voter, v in imp.items():
             totals.setdefault(voter, []).extend(v[len(feats):].tolist())
         binned_noise = equal_width_bins(noisy, noise, 10)
@@ -676,13 +673,13 @@ def equal_width_bins(df: DataFrame, cols: list[str], bins: int) -> DataFrame:
     return df.select("attrition_flag", *[equal_width_bin(c, *params[c], bins).alias(c) for c in cols])
 
 
-def noise_baseline(spark: SparkSession, base_dir: str, rounds: int = 2) -> DataFrame:
+def noise_baseline(spark: SparkSession, base_dir: str, rounds: int = 5) -> DataFrame:
     data, feats = model_table(employees(spark, base_dir))
     base = noise_baseline_of(data.cache(), feats, rounds)
     return spark.createDataFrame(sorted(base.items()), "voter string, baseline double")
 
 
-def vote_features(spark: SparkSession, base_dir: str, rounds: int = 2) -> DataFrame:
+def vote_features(spark: SparkSession, base_dir: str, rounds: int = 5) -> DataFrame:
     """Keep a feature when at least three of four voters rate it above 0.3 x their noise baseline."""
     df = employees(spark, base_dir)
     data, feats = model_table(df)
@@ -723,16 +720,16 @@ def ensemble_rules() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+def attrition_model_comparison(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Five members and four ensembles: k-fold CV accuracy, test accuracy and AUC.
 
-    The network's training budget is chosen once, on training rows, and shared by its fits.
+    The network trains for a fixed number of steps, so that nothing is chosen from held-out rows.
     """
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
     train = data.filter(~F.col("_test"))
     folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
-    params = {"neural_network": {"max_iter": early_stopping_budget(train, feats, 100, 7)}}
+    params = {"neural_network": {"max_iter": 100}}
     # Part k is the held-out test set, scored by members fitted on all training rows.
     parts = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)) for f in range(k)]
     parts.append((train, data.filter(F.col("_test"))))
@@ -765,54 +762,46 @@ TUNED = {
     ("boosted_trees", "depth"): (2, 6),
     ("boosted_trees", "rate"): (0.05, 0.5),
     ("neural_network", "hidden"): (20, 150),
+    ("neural_network", "steps"): (50, 400),
 } | {(m, "weight"): (-2, 2) for m in MEMBERS}
 
 
-def tuned_settings(x: np.ndarray, budget: int, rounds: int) -> tuple[dict, dict]:
+def tuned_settings(x: np.ndarray, rounds: int) -> tuple[dict, dict]:
     """Member parameters and ensemble weights of one point in the ranges of ``TUNED``."""
     v = dict(zip(TUNED, map(float, x)))
     params = {
         "logistic": {"C": 10 ** v["logistic", "log10_C"]},
         "random_forest": {"trees": round(v["random_forest", "trees"])},
         "boosted_trees": {"rounds": rounds, "depth": round(v["boosted_trees", "depth"]), "rate": v["boosted_trees", "rate"]},
-        "neural_network": {"hidden": round(v["neural_network", "hidden"]), "max_iter": budget},
+        "neural_network": {"hidden": round(v["neural_network", "hidden"]), "max_iter": round(v["neural_network", "steps"])},
     }
     return params, softmax_weights([v[m, "weight"] for m in MEMBERS], MEMBERS)
 
 
-def search_settings(data: DataFrame, feats: list[str], trials: int, k: int, rounds: int, seed: int) -> tuple[list[np.ndarray], list[float], int]:
-    """Points tried in the ranges of ``TUNED``, their k-fold accuracies on training rows, and the network's budget.
+def search_settings(data: DataFrame, feats: list[str], stages: int, k: int, rounds: int, seed: int) -> tuple[list[np.ndarray], list[float]]:
+    """Points tried in the ranges of ``TUNED`` and their k-fold accuracies on training rows.
 
-    Each trial fits the bagged ensemble on k - 1 folds and scores the held-out
-    one, for every fold (mean accuracy); the network's training budget is
-    chosen once, on training rows, and shared by all fits.  The first two trials
-    are random; each later one maximises expected improvement under a
-    Gaussian-process surrogate fitted to the trial table (a trials x parameters
-    problem).
+    Each trial fits the bagged ensemble on k - 1 folds and scores the held-out one, for every fold (mean accuracy);
+    nothing else is chosen from the rows that score it.  Two trials make a stage, and each stage searches half the
+    range of the one before, around the best point.
     """
     train = data.filter(~F.col("_test"))
     folded = contiguous_folds(train, [hash_hex(SPLIT_SEED, KEY), F.col(KEY)], k).cache()
-    budget = early_stopping_budget(train, feats, 100, seed)
-    bounds = np.array(list(TUNED.values()), dtype=float)
-    rng = np.random.default_rng(seed)
 
-    def accuracy(x: np.ndarray, fit_rows: DataFrame, held_out: DataFrame, fit_seed: int) -> float:
-        params, weights = tuned_settings(x, budget, rounds)
-        return _accuracy(bagged_model(fit_rows, feats, weights, params, fit_seed).transform(held_out))
+    def accuracy(x: np.ndarray, f: int, fit_seed: int) -> float:
+        params, weights = tuned_settings(x, rounds)
+        return _accuracy(bagged_model(folded.filter(F.col("fold") != f), feats, weights, params, fit_seed).transform(folded.filter(F.col("fold") == f)))
 
-    def trial(x: np.ndarray, t: int) -> float:
-        folds = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f)) for f in range(k)]
-        return float(np.mean(concurrently([partial(accuracy, x, a, b, 200 + t) for a, b in folds])))
+    def score(points: list[np.ndarray]) -> list[float]:
+        found = concurrently([partial(accuracy, x, f, 200 + f) for x in points for f in range(k)])
+        return [float(np.mean(found[i * k : (i + 1) * k])) for i in range(len(points))]
 
-    xs = [rng.uniform(bounds[:, 0], bounds[:, 1]) for _ in range(min(2, trials))]
-    ys = concurrently([partial(trial, x, t) for t, x in enumerate(xs)])
-    for t in range(len(xs), trials):
-        xs.append(expected_improvement_next(np.array(xs), np.array(ys), bounds, rng))
-        ys.append(trial(xs[-1], t))
-    return xs, ys, budget
+    found = search(score, np.array(list(TUNED.values()), dtype=float), stages, 2, seed)
+    folded.unpersist()
+    return found
 
 
-def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
+def tune_ensemble(spark: SparkSession, base_dir: str, stages: int = 3, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
     """Bayesian optimisation of member settings and softmax ensemble weights.
 
     The best trial is refitted on all training rows and reported last, with its
@@ -820,11 +809,11 @@ def tune_ensemble(spark: SparkSession, base_dir: str, trials: int = 6, k: int =
     """
     data, feats = model_table(employees(spark, base_dir))
     data = data.cache()
-    xs, ys, budget = search_settings(data, feats, trials, k, rounds, seed)
+    xs, ys = search_settings(data, feats, stages, k, rounds, seed)
     best = int(np.argmax(ys))
-    params, weights = tuned_settings(xs[best], budget, rounds)
+    params, weights = tuned_settings(xs[best], rounds)
     final = _accuracy(bagged_model(data.filter(~F.col("_test")), feats, weights, params, 300).transform(data.filter(F.col("_test"))))
-    tried = [(i, "trial", y, x) for i, (x, y) in enumerate(zip(xs, ys))] + [(trials, "refit_best", final, xs[best])]
+    tried = [(i, "trial", y, x) for i, (x, y) in enumerate(zip(xs, ys))] + [(len(xs), "refit_best", final, xs[best])]
     rows = [(i, kind, y, json.dumps({" ".join(name): round(float(v), 4) for name, v in zip(TUNED, x)})) for i, kind, y, x in tried]
     return spark.createDataFrame(rows, "trial int, kind string, accuracy double, settings string")
 
@@ -858,7 +847,7 @@ def selected_features(df: DataFrame, components: int = 7, clusters: int = 10) ->
     return out, [c for c in out.columns if c not in (KEY, "attrition_flag", "_test")], kept
 
 
-def attrition_modelling_job(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
+def attrition_modelling_job(spark: SparkSession, base_dir: str, stages: int = 3, k: int = 2, rounds: int = 20, seed: int = 0) -> DataFrame:
     """Profile, test, transform, engineer, select, tune, fit and evaluate; one row per step with its headline number.
 
     The ensemble is fitted on the selected features, with the settings and weights of the best trial.
@@ -868,8 +857,8 @@ def attrition_modelling_job(spark: SparkSession, base_dir: str, trials: int = 6,
     dependent = chi_square_vs_target(spark, base_dir).filter("dependent").count()
     data, feats, kept = selected_features(employees(spark, base_dir))
     data = data.cache()
-    xs, ys, budget = search_settings(data, feats, trials, k, rounds, seed)
-    params, weights = tuned_settings(xs[int(np.argmax(ys))], budget, rounds)
+    xs, ys = search_settings(data, feats, stages, k, rounds, seed)
+    params, weights = tuned_settings(xs[int(np.argmax(ys))], rounds)
     ens = bagged_predictions(data, feats, out_root, weights=weights, params=params)
     ens.write.parquet(f"{out_root}/ensemble")
     stored = spark.read.parquet(f"{out_root}/ensemble")

@@ -225,8 +225,10 @@ def results_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def results_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of all pages stacked; also written as a header CSV with a 1-based row number."""
-    rows = extract_results(table(spark, base_dir, "results_pages"))
-    write_csv(rows, work_dir(spark, "results-2020") + "/csv", ["page_id", "state_county"], "row", start=1)
+    out_root = work_dir(spark, "results-2020")
+    extract_results(table(spark, base_dir, "results_pages")).write.parquet(f"{out_root}/rows")  # pages are parsed once
+    rows = spark.read.parquet(f"{out_root}/rows")
+    write_csv(rows, f"{out_root}/csv", ["page_id", "state_county"], "row", start=1)
     return rows
 
 

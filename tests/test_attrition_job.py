@@ -26,10 +26,10 @@ def test_job_fits_the_selected_features_with_the_best_settings(spark, sf_mid, mo
 
     monkeypatch.setattr(attrition, "employees", lambda *args: df)
     monkeypatch.setattr(attrition, "selected_features", selected)
-    monkeypatch.setattr(attrition, "search_settings", lambda *args: (points, [0.6, 0.8], 50))
+    monkeypatch.setattr(attrition, "search_settings", lambda *args: (points, [0.6, 0.8]))
     monkeypatch.setattr(attrition, "bagged_predictions", predictions)
     steps = {r["step"]: r["value"] for r in attrition.attrition_modelling_job(spark, sf_mid).collect()}
-    assert (fitted["params"], fitted["weights"]) == attrition.tuned_settings(points[1], 50, 20)
+    assert (fitted["params"], fitted["weights"]) == attrition.tuned_settings(points[1], 20)
 
     _, feats, kept = fitted["selected"]
     assert feats == fitted["feats"] and steps["kept_by_chi_square"] == sum(kept.values())

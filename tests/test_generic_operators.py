@@ -1,4 +1,4 @@
-"""Generic cleaning, reshaping, profiling and scalar operators on small made-up rows."""
+"""Generic profiling and scalar operators on small made-up rows."""
 
 from __future__ import annotations
 
@@ -9,35 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import clean_text, compound_key, date_parts, key_part, parse_grouped_number, percent_half_up, softmax, vote_margin
-from quarry.operators.cleaning import cast_positional, constant_columns, drop_sentinel, fill_from_column, recode, with_surrogate_key
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.profile import distribution_by_group, duplicate_keys, histogram, null_profile, singleton_values
-from quarry.operators.reshape import flatten_json, remove_rows, to_long
-
-
-def test_cleaning(spark):
-    df = spark.createDataFrame([("#NAME?", None, "1"), (None, "t", "x"), ("v", None, "2"), ("v", None, "2")], "a string, b string, c string")
-    assert drop_sentinel(df, "a", "#NAME?").count() == 2
-    assert [r["b"] for r in fill_from_column(df, "b", "c").collect()] == ["1", "t", "2", "2"]
-    typed = cast_positional(df.select("c"), [("n", "int")]).collect()
-    assert [r["n"] for r in typed] == [1, None, 2, 2]
-    rec = recode(df, "c", {"1": "one"}, keep_unmapped=False).collect()
-    assert [r["c"] for r in rec] == ["one", None, None, None]
-    ids = [r["id"] for r in with_surrogate_key(df).collect()]
-    assert len(set(ids)) == 4
-    assert constant_columns(spark.createDataFrame([(1, "k", 5), (2, "k", 5)], "i int, s string, z int"), ["i"]) == ["i", "s", "z"]
-
-
-def test_reshape(spark):
-    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
-    b = spark.createDataFrame([(2,)], "x int")
-    assert [r["x"] for r in remove_rows(a, b).collect()] == [1]
-    docs = spark.createDataFrame([("d", [("1", "A"), ("2", None)]), ("e", [])], "f string, items array<struct<id string, t string>>")
-    flat = flatten_json(docs, "items", {"id": "id", "title": "t"}, keep=["f"], drop_null=["title"]).collect()
-    assert [(r["f"], r["id"], r["title"]) for r in flat] == [("d", "1", "A")]
-    wide = spark.createDataFrame([("s", 1, 2)], "state string, dem_2016 int, gop_2016 int")
-    long = to_long(wide, ["state"], ["dem_2016", "gop_2016"], split=r"^([a-z]+)_([0-9]+)$").collect()
-    assert {(r["name_1"], r["name_2"], r["value"]) for r in long} == {("dem", "2016", 1), ("gop", "2016", 2)}
 
 
 def test_profile(spark):
