@@ -596,13 +596,10 @@ def attrition_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -
 
 def elimination_order(train: DataFrame, feats: list[str], label: str) -> list[str]:
     """Features in the order in which refitted logistic models drop them: the smallest coefficient goes each time."""
-    remaining, order, start = list(feats), [], None
+    remaining, order = list(feats), []
     while len(remaining) > 1:
-        fit = Fit(remaining, start=start)  # the last model is a good guess for the next
-        fit_logistics(train, label, [fit])
-        weakest = int(np.argmin(np.abs(fit.weights[:-1])))
-        order.append(remaining.pop(weakest))
-        start = np.delete(fit.weights, weakest)
+        model = fit_logistic(train, remaining, label)
+        order.append(remaining.pop(int(np.argmin(np.abs(model.coefficients.toArray())))))
     return order + remaining
 
 
