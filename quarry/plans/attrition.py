@@ -364,7 +364,7 @@ def groups_of(rules: DataFrame) -> DataFrame:
     An itemset has at most ``max_len`` items, so its variable pairs are bounded by
     that parameter; they are formed with array functions on each row.
     """
-    var = lambda item: F.regexp_extract(item, r"^(.*)_[^_]*$", 1)
+    var = lambda item: F.regexp_extract(item, r"^(.*)_[^_]*$", 1)
     sets = rules.select(
         F.md5(F.concat_ws("\u0001", F.concat_ws("\u0002", "antecedent"), "consequent")).alias("_rule"),
         F.array_distinct(F.transform(F.concat("antecedent", F.array("consequent")), var)).alias("vars"),
