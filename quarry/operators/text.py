@@ -30,11 +30,16 @@ def term_counts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, token, n) for each distinct document and token it contains.
 
     Copies of a document (same id) count once: documents are first reduced to
-    one row per id, and the token aggregation reuses that hash partitioning.
+    one row per id.  Its sorted tokens are then counted within the row, so a
+    task never holds a table of the tokens of many documents.
     """
-    one = docs.groupBy(doc_id).agg(F.first(text).alias("_text"))
-    toks = one.select(doc_id, F.explode(tokens("_text")).alias("token"))
-    return toks.groupBy(doc_id, "token").agg(F.count("*").cast("int").alias("n"))
+    one = docs.groupBy(doc_id).agg(F.first(text).alias("_text")).select(doc_id, F.array_sort(tokens("_text")).alias("_words"))
+    one = one.filter(F.size("_words") > 0)
+    # Where each token's run ends in the sorted array, counted from 1.
+    ends = F.filter(F.sequence(F.lit(1), F.size("_words")), lambda i: ~F.get("_words", i).eqNullSafe(F.get("_words", i - 1)))
+    runs = one.withColumn("_ends", ends).select(doc_id, "_words", "_ends", F.posexplode("_ends").alias("_at", "_end"))
+    n = F.col("_end") - F.coalesce(F.get("_ends", F.col("_at") - 1), F.lit(0))
+    return runs.select(doc_id, F.get("_words", F.col("_end") - 1).alias("token"), n.cast("int").alias("n"))
 
 
 class NaiveBayesTable:
