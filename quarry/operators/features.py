@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,6 +195,68 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1, max_iter:
     return KMeans(featuresCol="_x", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(data)
 
 
+def _spread_points(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` of the different ``points``, each drawn by its squared distance to those before it (k-means++)."""
+    chosen, gap = [int(rng.integers(len(points)))], np.full(len(points), np.inf)
+    while len(chosen) < k:
+        gap = np.minimum(gap, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+        chosen.append(int(rng.choice(len(points), p=gap / gap.sum())))
+    return points[chosen]
+
+
+def kmeans_of_sizes(df: DataFrame, cols: Sequence[str], sizes: Sequence[int], seed: int = 1, start_from: int = 5000) -> dict[int, tuple[np.ndarray, float]]:
+    """Centres and within-cluster sum of squares for each number of clusters in ``sizes``.
+
+    All clusterings share one pass over the rows for each step, and each goes on until its centres stay where they are.
+    They start at points drawn from ``start_from`` different rows; every step takes all rows.  A centre that no row is
+    nearest to moves to the row farthest from its own centre.  Rows that miss a value are left out, and ``sizes`` may not
+    exceed the number of different rows.
+    """
+    cols, rng = list(cols), np.random.default_rng(seed)
+    points = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("x")).where(~F.exists("x", F.isnull)).cache()
+    first = points.distinct().orderBy(F.xxhash64("x"), "x").limit(max(start_from, *sizes, 1)).collect()
+    first = np.array([r["x"] for r in first]).reshape(-1, len(cols))
+    centers = {k: _spread_points(first, k, rng) for k in sizes}
+    found: dict[int, tuple[np.ndarray, float]] = {}
+    while len(found) < len(centers):
+        tried = {k: c for k, c in centers.items() if k not in found}
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = {k: np.zeros((k, len(cols) + 1)) for k in tried}
+            cost, far = dict.fromkeys(tried, 0.0), {k: (-1.0, np.zeros(len(cols))) for k in tried}
+            for batch in batches:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, len(cols))
+                for k, c in tried.items() if len(x) else ():
+                    near = ((c**2).sum(axis=1) - 2 * x @ c.T).argmin(axis=1)
+                    gap = ((x - c[near]) ** 2).sum(axis=1)
+                    total[k] += np.column_stack([np.bincount(near, w, k) for w in (None, *x.T)])
+                    cost[k] += gap.sum()
+                    far[k] = max(far[k], (float(gap.max()), x[gap.argmax()]), key=lambda f: f[0])
+            yield pa.RecordBatch.from_pydict({
+                "k": pa.array(list(tried), pa.int32()), "total": [t.tobytes() for t in total.values()], "cost": list(cost.values()),
+                "gap": [g for g, _ in far.values()], "far": [x.tobytes() for _, x in far.values()],
+            })
+
+        def together(parts: pa.Table) -> pa.Table:
+            k = parts["k"][0].as_py()
+            total = sum(np.frombuffer(t) for t in sorted(parts["total"].to_pylist()))  # in one order, so that equal clusters give equal sums
+            top = int(np.argmax(parts["gap"].to_numpy()))
+            return pa.table({"k": pa.array([k], pa.int32()), "total": [total.tobytes()], "cost": [float(parts["cost"].to_numpy().sum())], "far": [parts["far"][top].as_py()]})
+
+        steps = points.mapInArrow(sums, "k int, total binary, cost double, gap double, far binary")
+        for k, total, cost, far in steps.groupBy("k").applyInArrow(together, "k int, total binary, cost double, far binary").collect():
+            table = np.frombuffer(total).reshape(k, -1)
+            moved = table[:, 1:] / np.maximum(table[:, :1], 1)
+            empty = np.flatnonzero(table[:, 0] == 0)
+            moved[empty] = centers[k][empty]
+            moved[empty[:1]] = np.frombuffer(far)
+            if np.abs(moved - centers[k]).max() <= 1e-12:
+                found[k] = (moved, cost)
+            centers[k] = moved
+    points.unpersist()
+    return found
+
+
 def nearest_centroid(cols: Sequence[str], centers: Sequence[Sequence[float]]) -> tuple[Column, Column]:
     """(index of the nearest centre, Euclidean distance to it) as column expressions."""
     d2 = []

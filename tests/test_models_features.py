@@ -12,6 +12,7 @@ from quarry.operators.features import (
     fit_yeo_johnson,
     isolation_forest,
     kmeans,
+    kmeans_of_sizes,
     lda_direction,
     pca_fit,
     total_sum_of_squares,
@@ -146,3 +147,23 @@ def test_isolation_forest_finds_planted_outlier(spark):
     assert out[400]["label"] == -1
     assert out[400]["score"] == max(r["score"] for r in out.values())
     assert sum(1 for r in out.values() if r["label"] == -1) < 0.2 * len(out)
+
+
+def test_kmeans_of_several_sizes_ends_at_fixed_points(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(80, 2)) + c for c in ([0, 0], [6, 6], [0, 7])] + [np.zeros((30, 2))])
+    df = spark.createDataFrame([*[tuple(map(float, r)) for r in x], (None, 1.0)], "a double, b double").repartition(5)
+    found = kmeans_of_sizes(df, ["a", "b"], [1, 2, 3, 12, 40])
+    assert sorted(found) == [1, 2, 3, 12, 40]
+    for k, (centers, cost) in found.items():
+        gaps = ((x[:, None, :] - centers[None]) ** 2).sum(2)
+        near = gaps.argmin(axis=1)
+        assert cost == pytest.approx(gaps.min(axis=1).sum())
+        assert np.array([x[near == i].mean(axis=0) for i in range(k)]) == pytest.approx(centers, abs=1e-9)
+    assert found[1][1] == pytest.approx(((x - x.mean(0)) ** 2).sum())
+
+
+def test_kmeans_with_a_centre_for_every_point(spark):
+    df = spark.createDataFrame([(float(i % 4),) for i in range(20)], "a double")
+    centers, cost = kmeans_of_sizes(df, ["a"], [4])[4]
+    assert sorted(centers.ravel()) == [0, 1, 2, 3] and cost == 0
