@@ -252,15 +252,20 @@ def peak_per_month(clean: DataFrame) -> DataFrame:
     ).orderBy("country", "year_month", "video_id", "trending_date")
 
 
+ROWS_PER_TASK = 500_000
+
+
 def trend_runs_of(rows: DataFrame) -> DataFrame:
     """Unbroken series of trending days of each video in each country, numbered from its first.
 
-    A video has at most one value a day (its highest view count), so all days of a video fit in one window.
+    A video has at most one value a day (its highest view count), so all days of a video fit in one window.  A task sorts
+    and groups the same rows several times over, so its share of them is kept small.
     """
     from pyspark.sql import Window
 
     video = ["country", "video_id"]
-    days = valid_rows(rows).repartition(*[F.col(c) for c in video]).groupBy(*video, "trending_date").agg(F.max("view_count").alias("views"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    days = valid_rows(rows).repartition(tasks, *video).groupBy(*video, "trending_date").agg(F.max("view_count").alias("views"))
     by_day = Window.partitionBy(*video).orderBy("trending_date")
     days = days.withColumn("_run", F.date_sub("trending_date", F.row_number().over(by_day)))  # the same date throughout a run
     runs = days.groupBy(*video, "_run").agg(

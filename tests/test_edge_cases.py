@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.distributions import corr_p
 from quarry.operators.features import fit_yeo_johnson
 from quarry.operators.text import class_token_ratios
+from quarry.plans import trending
 from quarry.plans.review_pages import manifest
 from quarry.plans.trending import TRENDING_COLUMNS, TRENDING_FILES, trending_duplicates
 from quarry.sources.staged import list_staged_files
@@ -52,3 +53,11 @@ def test_duplicates_of_ids_that_look_like_null_tokens_count(spark, sf_small, tmp
     rows = row.withColumn("video_id", F.explode(F.array(*map(F.lit, ["NULL", "NULL", "#NAME?", "#NAME?"]))))
     rows.write.parquet(str(tmp_path / "trending_rows.parquet"))
     assert [r.video_id for r in trending_duplicates(spark, str(tmp_path)).collect()] == ["NULL"]
+
+
+def test_trend_runs_of_large_tables_use_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trending, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("concat('v', id div 4) video_id", "if(id div 4 % 2 = 0, 'US', 'GB') country", "date_add(date'2021-01-01', int(id % 4)) trending_date", "id view_count")
+    runs = trending.trend_runs_of(rows)
+    assert runs.rdd.getNumPartitions() == 40
+    assert {r.n_days for r in runs.collect()} == {4} and runs.count() == 100
