@@ -2,9 +2,9 @@
 
 Each operator fits on a Spark aggregate (moments, Gram or scatter matrices,
 per-lambda variances) whose size is set by the number of columns, then applies
-the fitted numbers as column expressions.  Isolation trees and the Nystrom
-kernel map are the two places where per-row Python runs, in Arrow batches on
-the executors.
+the fitted numbers as column expressions.  Isolation trees, the Nystrom kernel
+map and the steps of :func:`kmeans_of_sizes` are the places where per-row Python
+runs, in Arrow batches on the executors.
 """
 
 from __future__ import annotations
